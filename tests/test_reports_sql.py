@@ -2,6 +2,7 @@
 
 import pytest
 
+from trendhouse.plans import history as H
 from trendhouse.plans import reports as R
 from tests.compare import assert_same, duck
 
@@ -42,3 +43,21 @@ CASES = [
 def test_report_matches_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+
+
+HISTORY_CASES = [
+    (H.scd2_channel_initial_job, H.SCD2_CHANNEL_INITIAL_SQL),
+    (H.channel_rename_events_job, H.CHANNEL_RENAME_EVENTS_SQL),
+    (H.current_channel_names_job, H.CURRENT_CHANNEL_NAMES_SQL),
+    (H.channel_name_as_of_job, H.CHANNEL_NAME_AS_OF_SQL),
+    (H.channel_version_activity_job, H.CHANNEL_VERSION_ACTIVITY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", HISTORY_CASES, ids=[c[0].__name__ for c in HISTORY_CASES])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_history_matches_sql(spark, request, scale, job, sql):
+    folder = request.getfixturevalue(scale)
+    assert_same(job(spark, folder), duck(folder), sql)

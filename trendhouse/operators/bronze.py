@@ -171,7 +171,8 @@ def bronze_documents(responses: DataFrame, categories: DataFrame, countries: Dat
         "definition", "caption", "view_count", "like_count", "comment_count",
         F.parse_json("item").alias("raw_api_response"))
     nested = (records.groupBy("country_code", "date").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("_r"), video.alias("_v"))))
+        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("_r"), video.alias("_v"))),
+                     lambda a, b: F.signum(a["_r"] - b["_r"]).cast("int"))
         .alias("_vs")))
     docs = chosen.select("country_code", "date", "_ts_text").join(
         nested, ["country_code", "date"], "left")

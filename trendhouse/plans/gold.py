@@ -43,19 +43,27 @@ from trendhouse.sources.store import Warehouse, remove_own_folder
 DEFAULT_REGION = "MENA"
 
 
-def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGION) -> None:
-    """Insert the batch's unseen members into the four insert-only dimensions."""
-    wh.replace_gold("dim_video", dims.insert_new_members(
-        wh.read_gold("dim_video"), dims.video_members(batch), "video_id", "video_key",
-        GOLD_DIM_COLUMNS["dim_video"]))
-    wh.replace_gold("dim_category", dims.insert_new_members(
-        wh.read_gold("dim_category"), dims.category_members(batch), "category_id",
-        "category_key", GOLD_DIM_COLUMNS["dim_category"]))
-    wh.replace_gold("dim_country", dims.insert_new_members(
-        wh.read_gold("dim_country"), dims.country_members(batch, region), "country_code",
-        "country_key", GOLD_DIM_COLUMNS["dim_country"]))
-    wh.replace_gold("dim_date", dims.insert_new_dates(
-        wh.read_gold("dim_date"), dims.date_members(batch), GOLD_DIM_COLUMNS["dim_date"]))
+INSERT_ONLY = ("dim_video", "dim_category", "dim_country", "dim_date")
+
+
+def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGION,
+                    tables: tuple[str, ...] = INSERT_ONLY) -> None:
+    """Insert the batch's unseen members into the insert-only dimensions."""
+    if "dim_video" in tables:
+        wh.replace_gold("dim_video", dims.insert_new_members(
+            wh.read_gold("dim_video"), dims.video_members(batch), "video_id", "video_key",
+            GOLD_DIM_COLUMNS["dim_video"]))
+    if "dim_category" in tables:
+        wh.replace_gold("dim_category", dims.insert_new_members(
+            wh.read_gold("dim_category"), dims.category_members(batch), "category_id",
+            "category_key", GOLD_DIM_COLUMNS["dim_category"]))
+    if "dim_country" in tables:
+        wh.replace_gold("dim_country", dims.insert_new_members(
+            wh.read_gold("dim_country"), dims.country_members(batch, region), "country_code",
+            "country_key", GOLD_DIM_COLUMNS["dim_country"]))
+    if "dim_date" in tables:
+        wh.replace_gold("dim_date", dims.insert_new_dates(
+            wh.read_gold("dim_date"), dims.date_members(batch), GOLD_DIM_COLUMNS["dim_date"]))
 
 
 def batch_dates(batch: DataFrame) -> list[dt.date]:
@@ -146,6 +154,25 @@ def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGI
     return load_dates
 
 
+def load_fact(wh: Warehouse, silver: DataFrame, dates: list[dt.date] | None = None) -> list[dt.date]:
+    """Replace the fact rows of ``dates`` from Silver, using the stored dimensions.
+
+    ``dates`` defaults to every distinct non-NULL date of ``silver``.  Only
+    rows of the listed dates are resolved; a listed date that resolves to no
+    row is cleared, and every other stored date is left untouched.
+    """
+    batch = dedup_observations(silver)
+    load_dates = dates if dates is not None else batch_dates(batch)
+    spark = wh.spark
+    dates_df = spark.createDataFrame([(d,) for d in load_dates], "ingestion_date date")
+    rows = build_fact_rows(
+        batch.join(F.broadcast(dates_df), "ingestion_date", "left_semi"),
+        wh.read_gold("dim_video"), wh.read_gold("dim_category"), wh.read_gold("dim_country"),
+        wh.read_gold("dim_channel"))
+    wh.write_fact_dates(rows, load_dates)
+    return load_dates
+
+
 def gold_natural_view(wh: Warehouse) -> DataFrame:
     """Stored fact rows with natural keys beside their surrogate keys."""
     return fact_with_natural_keys(

@@ -32,7 +32,7 @@ def category_chart_share_job(spark: SparkSession, folder: str) -> DataFrame:
 
 CATEGORY_CHART_SHARE_SQL = _with_s("""
 r AS (SELECT * FROM s WHERE category_id IS NOT NULL AND ingestion_date IS NOT NULL),
-names AS (SELECT category_id, arg_min(category_name, (ingestion_date, country_code, rank,
+names AS (SELECT category_id, arg_min_null(category_name, (ingestion_date, country_code, rank,
             video_id IS NULL, video_id)) AS category_name FROM r GROUP BY category_id),
 per AS (SELECT country_code, category_id, count(*) AS appearances, min(rank) AS best_rank
         FROM r GROUP BY ALL)
