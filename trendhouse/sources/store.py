@@ -180,18 +180,18 @@ class Warehouse:
         return f"`{self.database}`.`{FACT_TABLE}`"
 
     def _register_fact(self) -> None:
-        if self._fact_registered:
-            return
+        """Register the fact folder as a partitioned table and sync its partitions."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                         for f in schemas.FACT_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.fact_table_name()} ({cols}) "
-                  f"USING parquet PARTITIONED BY (ingestion_date) "
-                  f"LOCATION '{self.gold_path(FACT_TABLE)}'")
+        if not self._fact_registered:
+            self._create_database()
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                             for f in schemas.FACT_SCHEMA.fields)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.fact_table_name()} ({cols}) "
+                      f"USING parquet PARTITIONED BY (ingestion_date) "
+                      f"LOCATION '{self.gold_path(FACT_TABLE)}'")
+            self._fact_registered = True
         if path_exists(spark, self.gold_path(FACT_TABLE)):
             spark.sql(f"ALTER TABLE {self.fact_table_name()} RECOVER PARTITIONS")
-        self._fact_registered = True
 
     def read_fact(self) -> DataFrame:
         return (read_or_empty(self.spark, self.gold_path(FACT_TABLE), schemas.FACT_SCHEMA)
@@ -202,30 +202,38 @@ class Warehouse:
 
         ``rows`` are the new fact rows.  ``dates`` lists every date being
         loaded; a listed date without rows is cleared.  Rows are written with
-        dynamic partition overwrite, so untouched dates are never rewritten.
+        dynamic partition overwrite, so untouched dates are never rewritten;
+        the dates actually written are gathered during the same write.
         """
-        self._register_fact()
         seen = Observation(f"fact_dates_{uuid.uuid4().hex[:8]}")
         out = (rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FACT_SCHEMA.fields])
                .repartition("ingestion_date")
                .observe(seen, F.collect_set("ingestion_date").alias("dates")))
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.fact_table_name(), overwrite=True))
-        if dates:
-            written = set(seen.get.get("dates") or [])
-            cols = ", ".join(f"`{c}`" for c in schemas.FACT_COLUMNS if c != "ingestion_date")
-            for d in sorted(set(dates) - written):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.fact_table_name()} "
-                    f"PARTITION (ingestion_date = DATE'{d.isoformat()}') "
-                    f"SELECT {cols} FROM {self.fact_table_name()} WHERE false")
+         .partitionBy("ingestion_date")
+         .parquet(self.gold_path(FACT_TABLE)))
+        emptied = sorted(set(dates or []) - set(seen.get.get("dates") or []))
+        if not emptied:
+            return
+        self._register_fact()
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in schemas.FACT_SCHEMA.fields if f.name != "ingestion_date")
+        for d in emptied:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.fact_table_name()} "
+                f"PARTITION (ingestion_date = DATE'{d.isoformat()}') "
+                f"SELECT {nothing} WHERE false")
 
     # -- catalog -----------------------------------------------------------
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+                       f"LOCATION '{self.root}/_catalog'")
+
     def register_tables(self) -> list[str]:
         """Expose each stored layer to SQL as ``<database>.<table>``."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self._create_database()
         names = []
         if path_exists(spark, self.silver_path):
             self._register_path("silver", self.silver_path, schemas.SILVER_SCHEMA,
