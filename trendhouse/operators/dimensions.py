@@ -58,14 +58,22 @@ def date_members(silver: DataFrame) -> DataFrame:
 
 
 def insert_new_members(existing: DataFrame, members: DataFrame, natural_key: str,
-                       surrogate_key: str, columns: list[str]) -> DataFrame:
-    """Stored rows unchanged plus unseen members keyed after the stored maximum."""
-    unseen = members.join(existing.select(natural_key), natural_key, "left_anti")
-    keyed = assign_dense_keys(unseen, [natural_key], surrogate_key, max_key(existing, surrogate_key))
-    return existing.select(*columns).unionByName(keyed.select(*columns))
+                       surrogate_key: str, columns: list[str]) -> tuple[DataFrame, int]:
+    """Stored rows unchanged plus unseen members keyed after the stored maximum.
+
+    Returns the new table and the number of members added; when none were
+    added the stored table can be left as it is.
+    """
+    unseen = members.join(existing.select(natural_key), natural_key, "left_anti").persist()
+    added = unseen.count()
+    keyed = assign_dense_keys(unseen, [natural_key], surrogate_key,
+                              max_key(existing, surrogate_key), count=added)
+    return existing.select(*columns).unionByName(keyed.select(*columns)), added
 
 
-def insert_new_dates(existing: DataFrame, members: DataFrame, columns: list[str]) -> DataFrame:
+def insert_new_dates(existing: DataFrame, members: DataFrame,
+                     columns: list[str]) -> tuple[DataFrame, int]:
     """Stored dates unchanged plus observed dates not stored yet."""
-    unseen = members.join(existing.select("full_date"), "full_date", "left_anti")
-    return existing.select(*columns).unionByName(unseen.select(*columns))
+    unseen = members.join(existing.select("full_date"), "full_date", "left_anti").persist()
+    added = unseen.count()
+    return existing.select(*columns).unionByName(unseen.select(*columns)), added

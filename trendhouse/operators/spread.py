@@ -1,18 +1,18 @@
 """How videos spread between countries: pairwise chart overlap and a PageRank.
 
 Both questions compare every pair of countries.  Instead of emitting one
-row per pair of countries inside each video's group, each video (or video
-and day) becomes one row with one column per country, and a single
-aggregation sums the pair conditions across all rows.  The country list is
-read from the data; country codes are ISO alpha-2, so it has at most
-26 x 26 entries.
+row per pair of countries inside each video's group, every (video,
+country) row carries the small array of the video's other countries, and
+one aggregation per country counts how often each code occurs in it.  The
+country list is read from the data; country codes are ISO alpha-2, so it
+has at most 26 x 26 entries and each array at most that many.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendhouse.operators.reports import _present, video_first_dates
@@ -27,49 +27,72 @@ def _country_list(rows: DataFrame) -> list[str]:
     return codes
 
 
+def _per_country_counts(rows: DataFrame, group: list[str], others: F.Column,
+                        codes: list[str]) -> DataFrame:
+    """For each row's country, count rows whose ``others`` array holds each code."""
+    return rows.groupBy(*group).agg(
+        *[F.sum(F.array_contains(others, c).cast("int")).alias(f"c{i}") for i, c in enumerate(codes)])
+
+
+def _unpivot(df: DataFrame, keys: list[str], codes: list[str], name: str) -> DataFrame:
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias(name), F.col(f"c{i}").alias("n"))
+                                for i, c in enumerate(codes)]))
+    return df.select(*keys, cells.alias("_x")).select(*keys, "_x.*")
+
+
 def country_chart_overlap(s: DataFrame) -> DataFrame:
-    """Mean daily Jaccard overlap of the video sets of each pair of countries."""
-    rows = _present(s, "video_id", "ingestion_date")
+    """Mean daily Jaccard overlap of the video sets of each pair of countries.
+
+    Each (video, day, country) row carries the other countries that video
+    charted in that day (at most one entry per country); summing, per day
+    and country, whether each code appears gives the intersections without
+    emitting a row per pair.
+    """
+    rows = (_present(s, "video_id", "ingestion_date")
+            .select("video_id", "ingestion_date", "country_code").distinct())
     codes = _country_list(rows)
     spark = s.sparkSession
     if len(codes) < 2:
         return spark.createDataFrame([], "country_a string, country_b string, shared_dates bigint, "
                                          "mean_jaccard double, common_entries bigint")
-    flags = rows.groupBy("video_id", "ingestion_date").agg(
-        *[F.max((F.col("country_code") == c).cast("int")).alias(f"f{i}") for i, c in enumerate(codes)])
-    pairs = [(i, j) for i in range(len(codes)) for j in range(i + 1, len(codes))]
-    per_day = flags.groupBy("ingestion_date").agg(
-        *[F.sum(f"f{i}").alias(f"n{i}") for i in range(len(codes))],
-        *[F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"x{i}_{j}") for i, j in pairs])
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(codes[i]).alias("a"), F.lit(codes[j]).alias("b"),
-                 F.col(f"n{i}").alias("na"), F.col(f"n{j}").alias("nb"),
-                 F.col(f"x{i}_{j}").alias("x")) for i, j in pairs]))
-    long = per_day.select(cells.alias("c")).select("c.*").filter((F.col("na") > 0) & (F.col("nb") > 0))
+    w = Window.partitionBy("video_id", "ingestion_date")
+    tagged = rows.withColumn("_others", F.collect_set("country_code").over(w))
+    inter = _unpivot(_per_country_counts(tagged, ["ingestion_date", "country_code"],
+                                         F.col("_others"), codes),
+                     ["ingestion_date", "country_code"], codes, "country_b")
+    sizes = rows.groupBy("ingestion_date", "country_code").agg(F.count(F.lit(1)).alias("na"))
+    sizes_b = sizes.select("ingestion_date", F.col("country_code").alias("country_b"),
+                           F.col("na").alias("nb"))
+    pairs = (inter.withColumnRenamed("country_code", "country_a").withColumnRenamed("n", "x")
+             .filter(F.col("country_a") < F.col("country_b"))
+             .join(sizes.withColumnRenamed("country_code", "country_a"), ["ingestion_date", "country_a"])
+             .join(sizes_b, ["ingestion_date", "country_b"]))
     jac = F.col("x").cast("double") / (F.col("na") + F.col("nb") - F.col("x")).cast("double")
-    return (long.groupBy(F.col("a").alias("country_a"), F.col("b").alias("country_b")).agg(
+    return (pairs.groupBy("country_a", "country_b").agg(
         F.count(F.lit(1)).alias("shared_dates"), F.avg(jac).alias("mean_jaccard"),
         F.sum("x").cast("bigint").alias("common_entries")))
 
 
 def spread_edges(s: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Edges a -> b weighted by videos whose first date in a precedes that in b."""
+    """Edges a -> b weighted by videos whose first date in a precedes that in b.
+
+    Each (video, country b) row carries the countries where the video
+    charted strictly earlier (at most one entry per country), and a
+    per-country aggregate counts how often each code appears.
+    """
     firsts = video_first_dates(s)
     codes = _country_list(firsts)
-    wide = firsts.groupBy("video_id").agg(
-        *[F.min(F.when(F.col("country_code") == c, F.col("first_date"))).alias(f"d{i}")
-          for i, c in enumerate(codes)])
-    pairs = [(i, j) for i in range(len(codes)) for j in range(len(codes)) if i != j]
-    totals = wide.agg(*[F.sum((F.col(f"d{i}") < F.col(f"d{j}")).cast("int")).alias(f"w{i}_{j}")
-                        for i, j in pairs])
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(codes[i]).alias("src"), F.lit(codes[j]).alias("dst"),
-                 F.coalesce(F.col(f"w{i}_{j}"), F.lit(0)).cast("bigint").alias("weight"))
-        for i, j in pairs])) if pairs else None
-    if cells is None:
-        edges = s.sparkSession.createDataFrame([], "src string, dst string, weight bigint")
-    else:
-        edges = totals.select(cells.alias("e")).select("e.*").filter(F.col("weight") > 0)
+    if not codes:
+        return s.sparkSession.createDataFrame([], "src string, dst string, weight bigint"), codes
+    w = Window.partitionBy("video_id")
+    tagged = firsts.withColumn("_all", F.collect_list(F.struct("first_date", "country_code")).over(w))
+    earlier = F.transform(F.filter("_all", lambda x: x["first_date"] < F.col("first_date")),
+                          lambda x: x["country_code"])
+    counts = _per_country_counts(tagged.withColumn("_earlier", earlier), ["country_code"],
+                                 F.col("_earlier"), codes)
+    edges = (_unpivot(counts, ["country_code"], codes, "src")
+             .select("src", F.col("country_code").alias("dst"), F.col("n").cast("bigint").alias("weight"))
+             .filter(F.col("weight") > 0))
     return edges, codes
 
 

@@ -37,7 +37,7 @@ from trendhouse.operators.scd2 import (
     channel_days, day_version_keys, merge_channel_history,
 )
 from trendhouse.schemas import FACT_COLUMNS, GOLD_DIM_COLUMNS
-from trendhouse.sources.store import Warehouse, remove_own_folder
+from trendhouse.sources.store import Warehouse, path_exists, remove_own_folder
 
 # Region label stamped on every country of the country dimension.
 DEFAULT_REGION = "MENA"
@@ -49,21 +49,23 @@ INSERT_ONLY = ("dim_video", "dim_category", "dim_country", "dim_date")
 def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGION,
                     tables: tuple[str, ...] = INSERT_ONLY) -> None:
     """Insert the batch's unseen members into the insert-only dimensions."""
-    if "dim_video" in tables:
-        wh.replace_gold("dim_video", dims.insert_new_members(
+    loads = {
+        "dim_video": lambda: dims.insert_new_members(
             wh.read_gold("dim_video"), dims.video_members(batch), "video_id", "video_key",
-            GOLD_DIM_COLUMNS["dim_video"]))
-    if "dim_category" in tables:
-        wh.replace_gold("dim_category", dims.insert_new_members(
+            GOLD_DIM_COLUMNS["dim_video"]),
+        "dim_category": lambda: dims.insert_new_members(
             wh.read_gold("dim_category"), dims.category_members(batch), "category_id",
-            "category_key", GOLD_DIM_COLUMNS["dim_category"]))
-    if "dim_country" in tables:
-        wh.replace_gold("dim_country", dims.insert_new_members(
+            "category_key", GOLD_DIM_COLUMNS["dim_category"]),
+        "dim_country": lambda: dims.insert_new_members(
             wh.read_gold("dim_country"), dims.country_members(batch, region), "country_code",
-            "country_key", GOLD_DIM_COLUMNS["dim_country"]))
-    if "dim_date" in tables:
-        wh.replace_gold("dim_date", dims.insert_new_dates(
-            wh.read_gold("dim_date"), dims.date_members(batch), GOLD_DIM_COLUMNS["dim_date"]))
+            "country_key", GOLD_DIM_COLUMNS["dim_country"]),
+        "dim_date": lambda: dims.insert_new_dates(
+            wh.read_gold("dim_date"), dims.date_members(batch), GOLD_DIM_COLUMNS["dim_date"]),
+    }
+    for table in tables:
+        rows, added = loads[table]()
+        if added or not path_exists(wh.spark, wh.gold_path(table)):
+            wh.replace_gold(table, rows)
 
 
 def batch_dates(batch: DataFrame) -> list[dt.date]:

@@ -53,8 +53,9 @@ def load_dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
     wh = Warehouse(spark, new_run_folder(spark, "dim-date"))
     obs = read_observations(spark, folder)
-    return wh.replace_gold("dim_date", dims.insert_new_dates(
-        wh.read_gold("dim_date"), dims.date_members(obs), GOLD_DIM_COLUMNS["dim_date"]))
+    rows, _ = dims.insert_new_dates(wh.read_gold("dim_date"), dims.date_members(obs),
+                                    GOLD_DIM_COLUMNS["dim_date"])
+    return wh.replace_gold("dim_date", rows)
 
 
 LOAD_DIM_DATE_SQL = """

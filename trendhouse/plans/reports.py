@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendhouse.operators import reports, spread
+from trendhouse.operators import longevity, reports, spread
 from trendhouse.plans.common import DEDUP_SQL, deduplicated_observations
 from trendhouse.sources.tables import read_chart_countries, read_observations
 
@@ -410,3 +410,7 @@ FROM j GROUP BY ca, cb""")
 
 def country_spread_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     return spread.country_spread_rank(deduplicated_observations(spark, folder))
+
+
+def predict_chart_longevity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return longevity.predict_chart_longevity(deduplicated_observations(spark, folder))

@@ -76,8 +76,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 class Warehouse:
     """The stored layers of one warehouse root and the writers for them."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 files_per_partition: int = 1):
+        """``files_per_partition`` spreads each stored day (or country and
+        day) over that many write tasks and files; raise it so that one
+        day's rows divided by it fit comfortably in one task (a few
+        hundred MB per file)."""
         self.spark = spark
+        self.files_per_partition = max(1, int(files_per_partition))
         self.root = root.rstrip("/")
         self.database = database or f"trendhouse_{uuid.uuid4().hex[:10]}"
         self._fact_registered = False
@@ -127,11 +133,18 @@ class Warehouse:
                 .option("multiLine", "true" if multiline else "false")
                 .json(self.bronze_path))
 
+    def _spread(self, df: DataFrame, partitions: list[str], spread_by: list[str]) -> DataFrame:
+        """Shuffle rows so each stored partition is written by a bounded set of tasks."""
+        cols = [F.col(c) for c in partitions]
+        if self.files_per_partition > 1:
+            cols.append(F.pmod(F.xxhash64(*spread_by), F.lit(self.files_per_partition)))
+        return df.repartition(*cols)
+
     # -- Silver ------------------------------------------------------------
     def write_silver(self, silver: DataFrame) -> None:
         """Replace only the (country_code, ingestion_date) partitions present."""
-        (silver.select(*schemas.SILVER_COLUMNS)
-         .repartition(*schemas.SILVER_PARTITIONS)
+        (self._spread(silver.select(*schemas.SILVER_COLUMNS), schemas.SILVER_PARTITIONS,
+                      ["video_id"])
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*schemas.SILVER_PARTITIONS)
@@ -206,8 +219,8 @@ class Warehouse:
         the dates actually written are gathered during the same write.
         """
         seen = Observation(f"fact_dates_{uuid.uuid4().hex[:8]}")
-        out = (rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FACT_SCHEMA.fields])
-               .repartition("ingestion_date")
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FACT_SCHEMA.fields])
+        out = (self._spread(typed, ["ingestion_date"], ["video_key", "country_key"])
                .observe(seen, F.collect_set("ingestion_date").alias("dates")))
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
