@@ -80,12 +80,12 @@ def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days
     stored_ids = history.select("channel_id").distinct().withColumn("_known", F.lit(True))
     old_keys = history.select("channel_id", "valid_from", "channel_key")
     matched = (rebuilt.join(old_keys, ["channel_id", "valid_from"], "left")
-               .join(stored_ids, "channel_id", "left"))
+               .join(stored_ids, "channel_id", "left")).persist()
     keep = matched.filter(F.col("channel_key").isNotNull())
-    fresh = matched.filter(F.col("channel_key").isNull()).drop("channel_key")
-    fresh = assign_dense_keys(
-        fresh.withColumn("_new_channel", F.col("_known").isNull()),
-        ["_new_channel", "channel_id", "valid_from"], "channel_key", max_key(history, "channel_key"))
+    fresh = (matched.filter(F.col("channel_key").isNull()).drop("channel_key")
+             .withColumn("_new_channel", F.col("_known").isNull()).persist())
+    fresh = assign_dense_keys(fresh, ["_new_channel", "channel_id", "valid_from"], "channel_key",
+                              max_key(history, "channel_key"))
     untouched = history.join(touched, "channel_id", "left_anti")
     merged = (untouched.select(*HISTORY_COLUMNS)
               .unionByName(keep.select(*HISTORY_COLUMNS))

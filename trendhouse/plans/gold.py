@@ -89,7 +89,8 @@ def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date]
     history = wh.read_staged("dim_channel", history_stage)
     all_days = wh.read_staged("channel_days", days_stage)
 
-    if write_fact:
+    first_load = not path_exists(spark, wh.gold_path("dim_channel"))
+    if write_fact and not first_load:
         # Other dates whose version changed: compare the version valid on each
         # untouched day of a touched channel before and after the merge.
         other_days = (all_days.join(touched, "channel_id", "left_semi")
@@ -103,6 +104,7 @@ def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date]
                          .select("day").distinct().collect())
         if changed:
             reresolve_channel_keys(wh, stored_history, history, all_days, changed)
+    if write_fact:
         video = wh.read_gold("dim_video")
         category = wh.read_gold("dim_category")
         country = wh.read_gold("dim_country")

@@ -24,12 +24,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (JSON documents, wide text).
+_SPREAD = {"observations", "chart_responses", "bronze_docs"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when a table arrives as fewer files than cores.
+
+    A large table already has many file splits and is returned as it is; a
+    table read as fewer partitions than the default parallelism is spread
+    round-robin, so per-row work such as JSON parsing runs in parallel.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table of ``folder`` with its declared schema."""
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if name in _SPREAD else df
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
