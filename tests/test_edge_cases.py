@@ -261,3 +261,28 @@ def test_corrupt_dimension_is_not_rewritten(spark):
     with pytest.raises(Exception):
         load_gold_batch(wh, silver(spark, [obs_row(video_id="v9", ingestion_date=D(2024, 1, 2))]))
     assert sorted(os.listdir(folder)) == before
+
+
+def test_audit_counts_broken_tables(spark):
+    from trendhouse.operators.audit import audit_gold
+
+    rows = [obs_row(video_id=v, ingestion_date=D(2024, 1, d)) for v in ["a", "b"] for d in (1, 2)]
+    wh = warehouse(spark)
+    load_gold_batch(wh, silver(spark, rows))
+    clean = {r.check_name: r.violations for r in audit_gold(wh).collect()}
+    assert set(clean.values()) == {0} and len(clean) == 7
+    # Deliberately broken copies: one repeated fact row, one repeated video key
+    # and a second open version of the channel overlapping the first.
+    wh.read_fact().limit(1).write.mode("append").partitionBy("ingestion_date").parquet(
+        wh.gold_path("fact_video_trending"))
+    wh.replace_gold("dim_video", wh.read_gold("dim_video").unionByName(
+        wh.read_gold("dim_video").limit(1)))
+    extra = wh.read_gold("dim_channel").withColumn("channel_key", F.lit(99).cast("bigint")) \
+        .withColumn("valid_from", F.lit(D(2024, 1, 2)))
+    wh.replace_gold("dim_channel", wh.read_gold("dim_channel").unionByName(extra))
+    broken = {r.check_name: r.violations for r in audit_gold(wh).collect()}
+    assert broken["fact_grain_duplicates"] == 1
+    assert broken["dimension_duplicate_keys"] == 1
+    assert broken["channel_multiple_current"] == 1
+    assert broken["channel_overlaps"] == 1
+    assert broken["fact_version_mismatch"] == 0

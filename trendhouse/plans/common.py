@@ -15,7 +15,7 @@ def deduplicated_observations(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_observations(read_observations(spark, folder))
 
 
-# DuckDB form of the same deduplication, used by the reference SQL of the
+# DuckDB form of the same deduplication, used by the DuckDB statements of the
 # report queries; ``observations`` is the table registered as a view.
 DEDUP_SQL = """
 s AS (

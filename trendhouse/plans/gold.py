@@ -25,12 +25,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.operators import dimensions as dims
-from trendhouse.operators.checks import require_columns, require_dates
+from trendhouse.operators.checks import require_columns
 from trendhouse.operators.dedup import dedup_observations
 from trendhouse.operators.facts import build_fact_rows, fact_with_natural_keys
 from trendhouse.operators.scd2 import (
@@ -74,10 +75,26 @@ def batch_dates(batch: DataFrame) -> list[dt.date]:
                   .filter(F.col("ingestion_date").isNotNull()).distinct().collect())
 
 
-def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
-                           write_fact: bool = True) -> None:
-    """Merge the batch into the channel history and load the fact dates."""
+class StagedHistory:
+    """A merged channel history written to staging but not yet published."""
+
+    def __init__(self, stored_history, dates_df, new_days_batch, touched, history_stage,
+                 days_stage, history, all_days, first_load):
+        self.stored_history = stored_history
+        self.dates_df = dates_df
+        self.new_days_batch = new_days_batch
+        self.touched = touched
+        self.history_stage = history_stage
+        self.days_stage = days_stage
+        self.history = history
+        self.all_days = all_days
+        self.first_load = first_load
+
+
+def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date]) -> StagedHistory:
+    """Merge the batch's channel days into the stored history and stage the result."""
     spark = wh.spark
+    first_load = not path_exists(spark, wh.gold_path("dim_channel"))
     stored_history = wh.read_gold("dim_channel")
     stored_days = wh.read_gold("channel_days")
     dates_df = spark.createDataFrame([(d,) for d in dates], "day date")
@@ -86,33 +103,42 @@ def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date]
         stored_history, stored_days, new_days_batch, dates_df)
     history_stage = wh.stage_gold("dim_channel", merged)
     days_stage = wh.stage_gold("channel_days", new_days)
-    history = wh.read_staged("dim_channel", history_stage)
-    all_days = wh.read_staged("channel_days", days_stage)
+    return StagedHistory(stored_history, dates_df, new_days_batch, touched, history_stage,
+                         days_stage, wh.read_staged("dim_channel", history_stage),
+                         wh.read_staged("channel_days", days_stage), first_load)
 
-    first_load = not path_exists(spark, wh.gold_path("dim_channel"))
-    if write_fact and not first_load:
+
+def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
+                             staged: StagedHistory, write_fact: bool = True) -> None:
+    """Load the fact dates against the staged history, then publish the history."""
+    if write_fact and not staged.first_load:
         # Other dates whose version changed: compare the version valid on each
         # untouched day of a touched channel before and after the merge.
-        other_days = (all_days.join(touched, "channel_id", "left_semi")
-                      .join(dates_df, "day", "left_anti").select("channel_id", "day"))
-        before = day_version_keys(other_days, stored_history).select(
+        other_days = (staged.all_days.join(staged.touched, "channel_id", "left_semi")
+                      .join(staged.dates_df, "day", "left_anti").select("channel_id", "day"))
+        before = day_version_keys(other_days, staged.stored_history).select(
             "channel_id", "day", F.col("channel_key").alias("_old"))
-        after = day_version_keys(other_days, history).select(
+        after = day_version_keys(other_days, staged.history).select(
             "channel_id", "day", F.col("channel_key").alias("_new"))
         changed = sorted(r[0] for r in before.join(after, ["channel_id", "day"], "full")
                          .filter(~F.col("_old").eqNullSafe(F.col("_new")))
                          .select("day").distinct().collect())
         if changed:
-            reresolve_channel_keys(wh, stored_history, history, all_days, changed)
+            reresolve_channel_keys(wh, staged.stored_history, staged.history, staged.all_days,
+                                   changed)
     if write_fact:
-        video = wh.read_gold("dim_video")
-        category = wh.read_gold("dim_category")
-        country = wh.read_gold("dim_country")
-        rows = build_fact_rows(batch, video, category, country, history, new_days_batch)
+        rows = build_fact_rows(batch, wh.read_gold("dim_video"), wh.read_gold("dim_category"),
+                               wh.read_gold("dim_country"), staged.history,
+                               staged.new_days_batch)
         wh.write_fact_dates(rows, dates)
+    wh.publish_gold("dim_channel", staged.history_stage)
+    wh.publish_gold("channel_days", staged.days_stage)
+
 
-    wh.publish_gold("dim_channel", history_stage)
-    wh.publish_gold("channel_days", days_stage)
+def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
+                           write_fact: bool = True) -> None:
+    """Merge the batch into the channel history and load the fact dates."""
+    finish_channels_and_fact(wh, batch, dates, stage_channel_history(wh, batch, dates), write_fact)
 
 
 def reresolve_channel_keys(wh: Warehouse, old_history: DataFrame, new_history: DataFrame,
@@ -144,15 +170,25 @@ def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGI
                     dates: list[dt.date] | None = None) -> list[dt.date]:
     """Load one Silver batch into Gold; returns the fact dates it replaced.
 
-    ``dates`` defaults to every distinct non-NULL date of the batch.
+    ``dates`` defaults to every distinct non-NULL date of the batch.  The
+    four insert-only dimensions and the staging of the channel history do
+    not depend on each other, so they run as concurrent Spark jobs; the
+    fact is loaded once all of them are stored.
     """
     require_columns(silver)
-    require_dates(silver)
     batch = dedup_observations(silver).persist()
     try:
-        load_dates = dates if dates is not None else batch_dates(batch)
-        load_dimensions(wh, batch, region)
-        load_channels_and_fact(wh, batch, load_dates)
+        present = batch_dates(batch)
+        if not present:
+            raise ValueError("Silver has no row with a non-null ingestion_date")
+        load_dates = dates if dates is not None else present
+        with ThreadPoolExecutor(max_workers=len(INSERT_ONLY) + 1) as pool:
+            loads = [pool.submit(load_dimensions, wh, batch, region, (t,)) for t in INSERT_ONLY]
+            history = pool.submit(stage_channel_history, wh, batch, load_dates)
+            for job in loads:
+                job.result()
+            staged = history.result()
+        finish_channels_and_fact(wh, batch, load_dates, staged)
     finally:
         batch.unpersist()
     return load_dates
