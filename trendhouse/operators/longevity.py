@@ -50,7 +50,7 @@ def first_day_examples(s: DataFrame) -> DataFrame:
 
 def predict_chart_longevity(s: DataFrame, max_iter: int = 30, seed: int = 7) -> DataFrame:
     """Predicted and actual first-run days per (video, country), with the holdout flag."""
-    examples = first_day_examples(s).persist()
+    examples = first_day_examples(s)
     stages = [
         StringIndexer(inputCols=["country_code", "category"], outputCols=["_ci", "_ki"],
                       handleInvalid="keep"),

@@ -64,12 +64,13 @@ def versions_from_days(days: DataFrame) -> DataFrame:
 
 
 def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days: DataFrame,
-                          batch_dates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+                          batch_dates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, list]:
     """Merge a batch into the stored history.
 
     ``batch_dates`` (one column ``day``) lists every date the batch carries;
     stored channel days on those dates are replaced by ``batch_days``.
-    Returns (new history, new channel days, affected channel ids).
+    Returns (new history, new channel days, affected channel ids, cached
+    frames to unpersist once the new history is stored).
     """
     kept_days = stored_days.join(batch_dates, "day", "left_anti")
     new_days = kept_days.select(*DAY_COLUMNS).unionByName(batch_days.select(*DAY_COLUMNS))
@@ -82,15 +83,15 @@ def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days
     matched = (rebuilt.join(old_keys, ["channel_id", "valid_from"], "left")
                .join(stored_ids, "channel_id", "left")).persist()
     keep = matched.filter(F.col("channel_key").isNotNull())
-    fresh = (matched.filter(F.col("channel_key").isNull()).drop("channel_key")
-             .withColumn("_new_channel", F.col("_known").isNull()).persist())
-    fresh = assign_dense_keys(fresh, ["_new_channel", "channel_id", "valid_from"], "channel_key",
-                              max_key(history, "channel_key"))
+    fresh_members = (matched.filter(F.col("channel_key").isNull()).drop("channel_key")
+                     .withColumn("_new_channel", F.col("_known").isNull()).persist())
+    fresh = assign_dense_keys(fresh_members, ["_new_channel", "channel_id", "valid_from"],
+                              "channel_key", max_key(history, "channel_key"))
     untouched = history.join(touched, "channel_id", "left_anti")
     merged = (untouched.select(*HISTORY_COLUMNS)
               .unionByName(keep.select(*HISTORY_COLUMNS))
               .unionByName(fresh.select(*HISTORY_COLUMNS)))
-    return merged, new_days, touched
+    return merged, new_days, touched, [matched, fresh_members]
 
 
 def day_version_keys(days: DataFrame, history: DataFrame) -> DataFrame:
@@ -110,16 +111,16 @@ def day_version_keys(days: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def initial_history(silver_dedup: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First channel history from deduplicated Silver: (history, channel days)."""
-    spark = silver_dedup.sparkSession
+    """First channel history from deduplicated Silver: (history, channel days).
+
+    With nothing stored every version is new, so keys simply run 1..n in
+    (channel_id, valid_from) order, the order a merge into an empty history
+    would give.
+    """
     days = channel_days(silver_dedup)
-    empty_history = spark.createDataFrame([], "channel_key bigint, channel_id string, "
-                                              "channel_name string, valid_from date, "
-                                              "valid_to date, is_current boolean")
-    empty_days = spark.createDataFrame([], days.schema)
-    dates = days.select("day").distinct()
-    history, new_days, _ = merge_channel_history(empty_history, empty_days, days, dates)
-    return history, new_days
+    versions = versions_from_days(days)
+    history = assign_dense_keys(versions, ["channel_id", "valid_from"], "channel_key")
+    return history.select(*HISTORY_COLUMNS), days
 
 
 def rename_events(history: DataFrame) -> DataFrame:

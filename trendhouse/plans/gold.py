@@ -64,9 +64,10 @@ def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGIO
             wh.read_gold("dim_date"), dims.date_members(batch), GOLD_DIM_COLUMNS["dim_date"]),
     }
     for table in tables:
-        rows, added = loads[table]()
+        rows, added, cached = loads[table]()
         if added or not path_exists(wh.spark, wh.gold_path(table)):
             wh.replace_gold(table, rows)
+        cached.unpersist()
 
 
 def batch_dates(batch: DataFrame) -> list[dt.date]:
@@ -99,10 +100,12 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     stored_days = wh.read_gold("channel_days")
     dates_df = spark.createDataFrame([(d,) for d in dates], "day date")
     new_days_batch = channel_days(batch)
-    merged, new_days, touched = merge_channel_history(
+    merged, new_days, touched, cached = merge_channel_history(
         stored_history, stored_days, new_days_batch, dates_df)
     history_stage = wh.stage_gold("dim_channel", merged)
     days_stage = wh.stage_gold("channel_days", new_days)
+    for df in cached:
+        df.unpersist()
     return StagedHistory(stored_history, dates_df, new_days_batch, touched, history_stage,
                          days_stage, wh.read_staged("dim_channel", history_stage),
                          wh.read_staged("channel_days", days_stage), first_load)

@@ -53,9 +53,11 @@ def load_dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
     wh = Warehouse(spark, new_run_folder(spark, "dim-date"))
     obs = read_observations(spark, folder)
-    rows, _ = dims.insert_new_dates(wh.read_gold("dim_date"), dims.date_members(obs),
-                                    GOLD_DIM_COLUMNS["dim_date"])
-    return wh.replace_gold("dim_date", rows)
+    rows, _, cached = dims.insert_new_dates(wh.read_gold("dim_date"), dims.date_members(obs),
+                                            GOLD_DIM_COLUMNS["dim_date"])
+    stored = wh.replace_gold("dim_date", rows)
+    cached.unpersist()
+    return stored
 
 
 LOAD_DIM_DATE_SQL = """

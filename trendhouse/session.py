@@ -50,13 +50,16 @@ def prepare_session(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir``.  Only when the session has none (a
-    local run) is a private temporary folder created and registered as the
-    checkpoint folder, so later ``checkpoint()`` calls work too.
+    Reads ``spark.checkpoint.dir``.  Only a local-mode session without one
+    gets a private temporary folder (registered as the checkpoint folder, so
+    later ``checkpoint()`` calls work too); on a cluster the setting is
+    required, because executors cannot see a folder on the driver machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[app] = tempfile.mkdtemp(prefix="trendhouse-")
