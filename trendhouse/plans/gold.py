@@ -35,7 +35,7 @@ from trendhouse.operators.checks import require_columns
 from trendhouse.operators.dedup import dedup_observations
 from trendhouse.operators.facts import build_fact_rows, fact_with_natural_keys
 from trendhouse.operators.scd2 import (
-    channel_days, day_version_keys, merge_channel_history,
+    DAY_COLUMNS, channel_days, day_version_keys, merge_channel_history,
 )
 from trendhouse.schemas import FACT_COLUMNS, GOLD_DIM_COLUMNS
 from trendhouse.sources.store import Warehouse, path_exists, remove_own_folder
@@ -80,7 +80,7 @@ class StagedHistory:
     """A merged channel history written to staging but not yet published."""
 
     def __init__(self, stored_history, dates_df, new_days_batch, touched, history_stage,
-                 days_stage, history, all_days, first_load):
+                 days_stage, history, all_days, first_load, dates):
         self.stored_history = stored_history
         self.dates_df = dates_df
         self.new_days_batch = new_days_batch
@@ -90,6 +90,7 @@ class StagedHistory:
         self.history = history
         self.all_days = all_days
         self.first_load = first_load
+        self.dates = dates
 
 
 def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date]) -> StagedHistory:
@@ -103,12 +104,15 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     merged, new_days, touched, cached = merge_channel_history(
         stored_history, stored_days, new_days_batch, dates_df)
     history_stage = wh.stage_gold("dim_channel", merged)
-    days_stage = wh.stage_gold("channel_days", new_days)
+    days_stage = wh.stage_gold("channel_days", new_days_batch)
     for df in cached:
         df.unpersist()
-    return StagedHistory(stored_history, dates_df, new_days_batch, touched, history_stage,
+    staged_days = wh.read_staged("channel_days", days_stage)
+    all_days = (stored_days.join(dates_df, "day", "left_anti").select(*DAY_COLUMNS)
+                .unionByName(staged_days.select(*DAY_COLUMNS)))
+    return StagedHistory(stored_history, dates_df, staged_days, touched, history_stage,
                          days_stage, wh.read_staged("dim_channel", history_stage),
-                         wh.read_staged("channel_days", days_stage), first_load)
+                         all_days, first_load, dates)
 
 
 def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
@@ -135,7 +139,8 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
                                staged.new_days_batch)
         wh.write_fact_dates(rows, dates)
     wh.publish_gold("dim_channel", staged.history_stage)
-    wh.publish_gold("channel_days", staged.days_stage)
+    wh.write_channel_days(wh.read_staged("channel_days", staged.days_stage), staged.dates)
+    remove_own_folder(wh.spark, staged.days_stage)
 
 
 def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],

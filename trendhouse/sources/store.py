@@ -7,13 +7,14 @@ Layout under one root folder (on a cluster, a folder under the shared
 * ``silver/country_code=CC/ingestion_date=YYYY-MM-DD/``  Parquet
 * ``gold/<dimension>/``  unpartitioned Parquet, replaced through a staged copy
 * ``gold/fact_video_trending/ingestion_date=YYYY-MM-DD/``  Parquet
-* ``gold/channel_days/``  one chosen channel name per channel and day, used to
-  rebuild channel history when a late day arrives
+* ``gold/channel_days/day=YYYY-MM-DD/``  one chosen channel name per channel
+  and day, used to rebuild channel history when a late day arrives
 
 Partitioned layers are written with dynamic partition overwrite, so a load
-replaces exactly the partitions it carries.  Fact dates that a reload leaves
-empty are cleared with a static ``INSERT OVERWRITE ... PARTITION`` through a
-catalog table registered over the fact folder.
+replaces exactly the partitions it carries.  Days that a reload leaves
+empty (fact dates, channel days) are cleared with a static ``INSERT
+OVERWRITE ... PARTITION`` through a catalog table registered over the
+folder.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ class Warehouse:
         self.files_per_partition = max(1, int(files_per_partition))
         self.root = root.rstrip("/")
         self.database = database or f"trendhouse_{uuid.uuid4().hex[:10]}"
-        self._fact_registered = False
+        self._registered: set[str] = set()
 
     # -- locations -------------------------------------------------------
     @property
@@ -188,55 +189,73 @@ class Warehouse:
         """
         return self.publish_gold(table, self.stage_gold(table, rows, files))
 
-    # -- Gold fact ---------------------------------------------------------
+    # -- Gold fact and channel days (partitioned by day) ---------------------
     def fact_table_name(self) -> str:
         return f"`{self.database}`.`{FACT_TABLE}`"
 
-    def _register_fact(self) -> None:
-        """Register the fact folder as a partitioned table and sync its partitions."""
+    def _register_partitioned(self, table: str, schema: StructType, column: str) -> str:
+        """Register a day-partitioned folder as a catalog table and sync its partitions."""
         spark = self.spark
-        if not self._fact_registered:
+        name = f"`{self.database}`.`{table}`"
+        if table not in self._registered:
             self._create_database()
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                             for f in schemas.FACT_SCHEMA.fields)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.fact_table_name()} ({cols}) "
-                      f"USING parquet PARTITIONED BY (ingestion_date) "
-                      f"LOCATION '{self.gold_path(FACT_TABLE)}'")
-            self._fact_registered = True
-        if path_exists(spark, self.gold_path(FACT_TABLE)):
-            spark.sql(f"ALTER TABLE {self.fact_table_name()} RECOVER PARTITIONS")
+            ordered = ([f for f in schema.fields if f.name != column]
+                       + [f for f in schema.fields if f.name == column])
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
+                      f"PARTITIONED BY ({column}) LOCATION '{self.gold_path(table)}'")
+            self._registered.add(table)
+        if path_exists(spark, self.gold_path(table)):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return name
+
+    def _register_fact(self) -> None:
+        self._register_partitioned(FACT_TABLE, schemas.FACT_SCHEMA, "ingestion_date")
 
     def read_fact(self) -> DataFrame:
         return (read_or_empty(self.spark, self.gold_path(FACT_TABLE), schemas.FACT_SCHEMA)
                 .select(*schemas.FACT_COLUMNS))
 
-    def write_fact_dates(self, rows: DataFrame, dates: list | None = None) -> None:
-        """Replace the fact partitions of the loaded dates and keep all others.
+    def _replace_days(self, table: str, schema: StructType, column: str, rows: DataFrame,
+                      days: list | None, spread_by: list[str]) -> None:
+        """Replace the day partitions of ``days`` with ``rows``; keep all other days.
 
-        ``rows`` are the new fact rows.  ``dates`` lists every date being
-        loaded; a listed date without rows is cleared.  Rows are written with
-        dynamic partition overwrite, so untouched dates are never rewritten;
-        the dates actually written are gathered during the same write.
+        Rows are written with dynamic partition overwrite, so untouched days
+        are never rewritten; the days actually written are gathered during the
+        same write, and a listed day without rows is cleared with a static
+        partition overwrite through the catalog table.
         """
-        seen = Observation(f"fact_dates_{uuid.uuid4().hex[:8]}")
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FACT_SCHEMA.fields])
-        out = (self._spread(typed, ["ingestion_date"], ["video_key", "country_key"])
-               .observe(seen, F.collect_set("ingestion_date").alias("dates")))
+        seen = Observation(f"{table}_days_{uuid.uuid4().hex[:8]}")
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = (self._spread(typed, [column], spread_by)
+               .observe(seen, F.collect_set(column).alias("days")))
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingestion_date")
-         .parquet(self.gold_path(FACT_TABLE)))
-        emptied = sorted(set(dates or []) - set(seen.get.get("dates") or []))
+         .partitionBy(column)
+         .parquet(self.gold_path(table)))
+        emptied = sorted(set(days or []) - set(seen.get.get("days") or []))
         if not emptied:
             return
-        self._register_fact()
+        name = self._register_partitioned(table, schema, column)
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in schemas.FACT_SCHEMA.fields if f.name != "ingestion_date")
+                            for f in schema.fields if f.name != column)
         for d in emptied:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.fact_table_name()} "
-                f"PARTITION (ingestion_date = DATE'{d.isoformat()}') "
-                f"SELECT {nothing} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = DATE'{d.isoformat()}') "
+                           f"SELECT {nothing} WHERE false")
+
+    def write_fact_dates(self, rows: DataFrame, dates: list | None = None) -> None:
+        """Replace the fact partitions of the loaded dates and keep all others.
+
+        ``rows`` are the new fact rows; ``dates`` lists every date being
+        loaded, and a listed date without rows is cleared.
+        """
+        self._replace_days(FACT_TABLE, schemas.FACT_SCHEMA, "ingestion_date", rows, dates,
+                           ["video_key", "country_key"])
+
+    def write_channel_days(self, rows: DataFrame, days: list) -> None:
+        """Replace the chosen channel names of ``days``; other days stay as stored."""
+        self._replace_days("channel_days", schemas.CHANNEL_DAY_SCHEMA, "day", rows, days,
+                           ["channel_id"])
 
     # -- catalog -----------------------------------------------------------
     def _create_database(self) -> None:
