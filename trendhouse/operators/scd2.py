@@ -64,20 +64,43 @@ def versions_from_days(days: DataFrame) -> DataFrame:
 
 
 def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days: DataFrame,
-                          batch_dates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, list]:
+                          batch_dates: DataFrame, first_day) -> tuple[DataFrame, DataFrame, list]:
     """Merge a batch into the stored history.
 
-    ``batch_dates`` (one column ``day``) lists every date the batch carries;
-    stored channel days on those dates are replaced by ``batch_days``.
-    Returns (new history, new channel days, affected channel ids, cached
-    frames to unpersist once the new history is stored).
+    ``batch_dates`` (one column ``day``) lists every date the batch carries
+    and ``first_day`` is the earliest of them; stored channel days on those
+    dates are replaced by ``batch_days``.
+
+    Only what can change is rebuilt.  For each touched channel let m be its
+    earliest touched day and s the start of its last stored version that
+    begins before m.  Versions before s are kept as stored; s stays a
+    version start with the same name, so the rebuild needs just a seed row
+    (s, name) plus the channel's days from m on.  Stored days are read only
+    from ``first_day`` on, which prunes the day partitions; a plain daily
+    append reads no stored day at all.
+
+    Returns (new history, touched channels with their first touched day
+    ``_m``, cached frames to unpersist once the new history is stored).
     """
-    kept_days = stored_days.join(batch_dates, "day", "left_anti")
-    new_days = kept_days.select(*DAY_COLUMNS).unionByName(batch_days.select(*DAY_COLUMNS))
-    touched = (batch_days.select("channel_id")
-               .unionByName(stored_days.join(batch_dates, "day", "left_semi").select("channel_id"))
-               .distinct())
-    rebuilt = versions_from_days(new_days.join(touched, "channel_id", "left_semi"))
+    later_stored = stored_days.filter(F.col("day") >= F.lit(first_day))
+    replaced = later_stored.join(batch_dates, "day", "left_semi")
+    touched = (batch_days.select("channel_id", "day")
+               .unionByName(replaced.select("channel_id", "day"))
+               .groupBy("channel_id").agg(F.min("day").alias("_m"))).persist()
+    anchors = (history.join(touched, "channel_id").filter(F.col("valid_from") < F.col("_m"))
+               .groupBy("channel_id").agg(F.max_by(F.struct("valid_from", "channel_name"),
+                                                   "valid_from").alias("_a"))
+               .select("channel_id", F.col("_a.valid_from").alias("_s"),
+                       F.col("_a.channel_name").alias("_s_name")))
+    later_days = (later_stored.join(batch_dates, "day", "left_anti")
+                  .select("channel_id", "day", "channel_name")
+                  .unionByName(batch_days.select("channel_id", "day", "channel_name"))
+                  .join(touched, "channel_id").filter(F.col("day") >= F.col("_m"))
+                  .select("channel_id", "day", "channel_name"))
+    seeds = anchors.select("channel_id", F.col("_s").alias("day"), F.col("_s_name").alias("channel_name"))
+    rebuilt = versions_from_days(later_days.unionByName(seeds))
+    prefix = (history.join(anchors.select("channel_id", "_s"), "channel_id")
+              .filter(F.col("valid_from") < F.col("_s")))
     stored_ids = history.select("channel_id").distinct().withColumn("_known", F.lit(True))
     old_keys = history.select("channel_id", "valid_from", "channel_key")
     matched = (rebuilt.join(old_keys, ["channel_id", "valid_from"], "left")
@@ -89,9 +112,10 @@ def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days
                               "channel_key", max_key(history, "channel_key"))
     untouched = history.join(touched, "channel_id", "left_anti")
     merged = (untouched.select(*HISTORY_COLUMNS)
+              .unionByName(prefix.select(*HISTORY_COLUMNS))
               .unionByName(keep.select(*HISTORY_COLUMNS))
               .unionByName(fresh.select(*HISTORY_COLUMNS)))
-    return merged, new_days, touched, [matched, fresh_members]
+    return merged, touched, [touched, matched, fresh_members]
 
 
 def day_version_keys(days: DataFrame, history: DataFrame) -> DataFrame:

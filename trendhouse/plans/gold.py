@@ -80,7 +80,7 @@ class StagedHistory:
     """A merged channel history written to staging but not yet published."""
 
     def __init__(self, stored_history, dates_df, new_days_batch, touched, history_stage,
-                 days_stage, history, all_days, first_load, dates):
+                 days_stage, history, all_days, first_load, dates, touched_stage):
         self.stored_history = stored_history
         self.dates_df = dates_df
         self.new_days_batch = new_days_batch
@@ -91,6 +91,7 @@ class StagedHistory:
         self.all_days = all_days
         self.first_load = first_load
         self.dates = dates
+        self.touched_stage = touched_stage
 
 
 def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date]) -> StagedHistory:
@@ -101,18 +102,21 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     stored_days = wh.read_gold("channel_days")
     dates_df = spark.createDataFrame([(d,) for d in dates], "day date")
     new_days_batch = channel_days(batch)
-    merged, new_days, touched, cached = merge_channel_history(
-        stored_history, stored_days, new_days_batch, dates_df)
+    merged, touched, cached = merge_channel_history(
+        stored_history, stored_days, new_days_batch, dates_df, min(dates))
     history_stage = wh.stage_gold("dim_channel", merged)
     days_stage = wh.stage_gold("channel_days", new_days_batch)
+    touched_stage = f"{wh.root}/_staging/touched-{uuid.uuid4().hex[:12]}"
+    touched.write.mode("overwrite").parquet(touched_stage)
     for df in cached:
         df.unpersist()
+    touched = spark.read.parquet(touched_stage)
     staged_days = wh.read_staged("channel_days", days_stage)
     all_days = (stored_days.join(dates_df, "day", "left_anti").select(*DAY_COLUMNS)
                 .unionByName(staged_days.select(*DAY_COLUMNS)))
     return StagedHistory(stored_history, dates_df, staged_days, touched, history_stage,
                          days_stage, wh.read_staged("dim_channel", history_stage),
-                         all_days, first_load, dates)
+                         all_days, first_load, dates, touched_stage)
 
 
 def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
@@ -121,7 +125,9 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
     if write_fact and not staged.first_load:
         # Other dates whose version changed: compare the version valid on each
         # untouched day of a touched channel before and after the merge.
-        other_days = (staged.all_days.join(staged.touched, "channel_id", "left_semi")
+        # Only days on or after a channel's first touched day can change.
+        other_days = (staged.all_days.filter(F.col("day") >= F.lit(min(dates)))
+                      .join(staged.touched, "channel_id").filter(F.col("day") >= F.col("_m"))
                       .join(staged.dates_df, "day", "left_anti").select("channel_id", "day"))
         before = day_version_keys(other_days, staged.stored_history).select(
             "channel_id", "day", F.col("channel_key").alias("_old"))
@@ -141,6 +147,7 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
     wh.publish_gold("dim_channel", staged.history_stage)
     wh.write_channel_days(wh.read_staged("channel_days", staged.days_stage), staged.dates)
     remove_own_folder(wh.spark, staged.days_stage)
+    remove_own_folder(wh.spark, staged.touched_stage)
 
 
 def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
