@@ -26,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,22 +77,21 @@ def batch_dates(batch: DataFrame) -> list[dt.date]:
                   .filter(F.col("ingestion_date").isNotNull()).distinct().collect())
 
 
+@dataclass
 class StagedHistory:
     """A merged channel history written to staging but not yet published."""
 
-    def __init__(self, stored_history, dates_df, new_days_batch, touched, history_stage,
-                 days_stage, history, all_days, first_load, dates, touched_stage):
-        self.stored_history = stored_history
-        self.dates_df = dates_df
-        self.new_days_batch = new_days_batch
-        self.touched = touched
-        self.history_stage = history_stage
-        self.days_stage = days_stage
-        self.history = history
-        self.all_days = all_days
-        self.first_load = first_load
-        self.dates = dates
-        self.touched_stage = touched_stage
+    stored_history: DataFrame
+    dates_df: DataFrame
+    new_days_batch: DataFrame
+    touched: DataFrame
+    history_stage: str
+    days_stage: str
+    history: DataFrame
+    all_days: DataFrame
+    first_load: bool
+    dates: list
+    touched_stage: str
 
 
 def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date]) -> StagedHistory:

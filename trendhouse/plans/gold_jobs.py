@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendhouse.operators import dimensions as dims
 from trendhouse.operators.audit import audit_gold
@@ -100,6 +99,3 @@ SELECT * FROM (VALUES ('fact_grain_duplicates', 0), ('fact_orphan_keys', 0),
   ('channel_multiple_current', 0), ('channel_no_current', 0), ('channel_overlaps', 0),
   ('fact_version_mismatch', 0), ('dimension_duplicate_keys', 0)) AS t(check_name, violations)"""
 
-
-def fact_dates(df: DataFrame) -> DataFrame:
-    return df.select("ingestion_date").distinct().orderBy(F.col("ingestion_date"))

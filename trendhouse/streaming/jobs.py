@@ -24,7 +24,7 @@ from trendhouse.operators.silver import explode_records, project_silver
 from trendhouse.plans.gold import load_gold_batch
 from trendhouse.schemas import BRONZE_DOCS_SCHEMA, SILVER_SCHEMA
 from trendhouse.sources.store import Warehouse, read_or_empty, remove_own_folder
-from trendhouse.streaming.upsert import partition_filter, read_daily_store, upsert_observations
+from trendhouse.streaming.upsert import read_daily_store, upsert_observations
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
@@ -112,6 +112,3 @@ def fact_upsert_stream(spark: SparkSession, source: str, store: Warehouse, gold:
 
     return _start(stream, handle, checkpoint, once)
 
-
-__all__ = ["bronze_to_silver_stream", "chart_counts_stream", "fact_upsert_stream",
-           "partition_filter"]
