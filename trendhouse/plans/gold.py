@@ -86,12 +86,10 @@ class StagedHistory:
     new_days_batch: DataFrame
     touched: DataFrame
     history_stage: str
-    days_stage: str
     history: DataFrame
     all_days: DataFrame
     first_load: bool
     dates: list
-    touched_stage: str
 
 
 def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date]) -> StagedHistory:
@@ -105,18 +103,15 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     merged, touched, cached = merge_channel_history(
         stored_history, stored_days, new_days_batch, dates_df, min(dates))
     history_stage = wh.stage_gold("dim_channel", merged)
-    days_stage = wh.stage_gold("channel_days", new_days_batch)
-    touched_stage = f"{wh.root}/_staging/touched-{uuid.uuid4().hex[:12]}"
-    touched.write.mode("overwrite").parquet(touched_stage)
     for df in cached:
-        df.unpersist()
-    touched = spark.read.parquet(touched_stage)
-    staged_days = wh.read_staged("channel_days", days_stage)
+        if df is not touched:
+            df.unpersist()
+    # The batch's channel days are computed from the cached batch, never from
+    # the stored table they later replace, so they need no staged copy.
     all_days = (stored_days.join(dates_df, "day", "left_anti").select(*DAY_COLUMNS)
-                .unionByName(staged_days.select(*DAY_COLUMNS)))
-    return StagedHistory(stored_history, dates_df, staged_days, touched, history_stage,
-                         days_stage, wh.read_staged("dim_channel", history_stage),
-                         all_days, first_load, dates, touched_stage)
+                .unionByName(new_days_batch.select(*DAY_COLUMNS)))
+    return StagedHistory(stored_history, dates_df, new_days_batch, touched, history_stage,
+                         wh.read_staged("dim_channel", history_stage), all_days, first_load, dates)
 
 
 def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
@@ -145,9 +140,8 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
                                staged.new_days_batch)
         wh.write_fact_dates(rows, dates)
     wh.publish_gold("dim_channel", staged.history_stage)
-    wh.write_channel_days(wh.read_staged("channel_days", staged.days_stage), staged.dates)
-    remove_own_folder(wh.spark, staged.days_stage)
-    remove_own_folder(wh.spark, staged.touched_stage)
+    wh.write_channel_days(staged.new_days_batch, staged.dates)
+    staged.touched.unpersist()
 
 
 def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
