@@ -35,11 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     table read as fewer partitions than the default parallelism is spread
     round-robin, so per-row work such as JSON parsing runs in parallel.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own split.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
