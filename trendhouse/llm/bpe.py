@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import count, islice
 
 import numpy as np
@@ -52,7 +53,7 @@ class PieceIds:
         self._starts = self._lengths = np.empty(0, np.int64)
         self._flat = np.empty(0, np.int32)
 
-    def encode(self, texts: list[list]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[list]) -> list[np.ndarray]:
         """The ids of each text, given as its list of pieces."""
         if len(self._numbers) > self._limit:
             self._clear()

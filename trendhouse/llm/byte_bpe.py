@@ -48,7 +48,7 @@ class ByteBpe:
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text; special tokens are ordinary text."""
-        return self._cache.encode([self._pieces(t) for t in texts])
+        return self._cache.encode(map(self._pieces, texts))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""

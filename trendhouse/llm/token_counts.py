@@ -62,7 +62,7 @@ class WordBpe:
 
     def encode_texts(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each UTF-8 text, without begin or end tokens."""
-        return self._cache.encode([(t if _ADDED in t else t.lower()).split() for t in texts])
+        return self._cache.encode((t if _ADDED in t else t.lower()).split() for t in texts)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, and the number of ids of each."""
