@@ -37,13 +37,10 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         sizes = [len(t) for t in texts]
         counts = np.bincount(tokens, np.repeat(trains, sizes), len(words)).astype(np.int64)
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-        order = np.argsort(hashes)
-        rank = np.empty(len(order), np.uint32)
-        rank[order] = np.arange(len(order))
         busy = np.flatnonzero(counts >= _BUSY * len(tokens))
         values = [[ids], [trains], [sizes],
-                  [pa.compress(rank[tokens].tobytes(), "zstd", asbytes=True)],
-                  [hashes[order].tobytes()], [counts[order].tobytes()],
+                  [pa.compress(tokens.astype(np.uint32).tobytes(), "zstd", asbytes=True)],
+                  [hashes.tobytes()], [counts.tobytes()],
                   [int(counts.sum())], [hashes[busy].view(np.int64)], [counts[busy]]]
         return pa.RecordBatch.from_arrays(
             [pa.array(v, t) for v, t in zip(values, _BLOCK.types)], _BLOCK.names)
@@ -80,59 +77,57 @@ _BLOCK_DDL = ("doc_ids array<long>, trains array<boolean>, sizes array<long>, to
 
 
 class _Pairs:
-    """The distinct pairs of a block in the order in which the shards see them."""
+    """The distinct pairs and contexts of a block in the order in which the shards see them.
+
+    A word's count is kept in its home shard, and its pairs too, unless the
+    word is so frequent that they are spread over the shards that follow.
+    """
 
     def __init__(self, tokens: bytes, sizes: list[int], trains: list[bool], words: np.ndarray,
                  shards: int, spread: dict[int, int]) -> None:
-        self.sizes, self.words = np.array(sizes), words
+        self.sizes = np.array(sizes)
         raw = pa.decompress(tokens, 4 * int(self.sizes.sum()), "zstd", asbytes=True)
         self.tokens = np.frombuffer(raw, np.uint32).astype(np.int64)
         before = np.roll(self.tokens, 1)  # the end of one text stands before the next
-        codes, self.of_token, = np.unique(before * len(words) + self.tokens, return_inverse=True)
-        self.counts = np.bincount(self.of_token, np.repeat(trains, self.sizes),
-                                  len(codes)).astype(np.int64)
+        codes, self.of_token = np.unique(before * len(words) + self.tokens, return_inverse=True)
+        counts = np.bincount(self.of_token, np.repeat(trains, self.sizes), len(codes))
         context, word = np.divmod(codes, len(words))
-        ways = np.ones(len(words), np.uint64)
-        if spread:
-            busy = np.array(sorted(spread), np.uint64)
-            at = np.minimum(np.searchsorted(words, busy), len(words) - 1)
-            there = words[at] == busy
-            ways[at[there]] = np.array([spread[b] for b in busy[there].tolist()], np.uint64)
-        self.ways = ways
-        self.home = (words >> np.uint64(20)) % np.uint64(shards)
-        part = (words[word] >> np.uint64(8)) % ways[context]
-        shard = (self.home[context] + part) % np.uint64(shards)
-        self.order = np.lexsort((word, context, shard))
-        self.shard = shard[self.order].astype(np.int64)
-        self.context, self.word = context[self.order], word[self.order]
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where a new (shard, context) begins, and how many pairs it has."""
-        change = (np.diff(self.shard) != 0) | (np.diff(self.context) != 0)
-        first = np.flatnonzero(np.r_[True, change])
-        return first, np.diff(np.r_[first, len(self.shard)])
+        self.ways = np.ones(len(words), np.int64)
+        for i in np.flatnonzero(np.isin(words, np.array(list(spread), np.uint64))).tolist():
+            self.ways[i] = spread[int(words[i])]
+        home = (words >> np.uint64(20)).astype(np.int64) % shards
+        part = (words[word] >> np.uint64(8)).astype(np.int64) % self.ways[context]
+        shard = (home[context] + part) % shards
+        # Each shard has its own words first, then contexts that visit it.
+        place = (2 * shard + (part > 0)) * len(words) + context
+        self.order = np.argsort(place, kind="stable")
+        place = place[self.order]
+        self.word, self.counts = word[self.order], counts[self.order].astype(np.int64)
+        contexts = np.union1d(2 * home * len(words) + np.arange(len(words)), place)
+        self.followers = np.bincount(np.searchsorted(contexts, place), minlength=len(contexts))
+        shard, self.context = np.divmod(contexts, len(words))
+        self.at_home, self.shard = shard % 2 == 0, shard // 2
 
 
 def _ask(shards: int, spread: dict[int, int]):
-    """Messages of a block to the shards: its words there, and its pairs by context."""
-    names = ["shard", "block", "words", "counts", "contexts", "sizes", "followers", "pair_counts"]
+    """Messages of a block to the shards: contexts, and the words that follow each."""
+    names = ["shard", "block", "contexts", "counts", "sizes", "followers", "pair_counts"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
                 words = np.frombuffer(row["words"], np.uint64)
-                counts = np.frombuffer(row["counts"], np.int64)
                 pairs = _Pairs(row["tokens"], row["sizes"], row["trains"], words, shards, spread)
-                first, sizes = pairs.runs()
-                pair_counts = pairs.counts[pairs.order]
-                for shard in np.union1d(pairs.home.astype(np.int64), pairs.shard).tolist():
-                    own = pairs.home == shard
+                counts = np.where(pairs.at_home,
+                                  np.frombuffer(row["counts"], np.int64)[pairs.context], 0)
+                ends = np.r_[0, np.cumsum(pairs.followers)]
+                for shard in np.unique(pairs.shard).tolist():
                     a, b = np.searchsorted(pairs.shard, [shard, shard + 1])
-                    c, d = np.searchsorted(first, [a, b])
-                    parts = [words[own], counts[own].astype(np.uint32),
-                             words[pairs.context[first[c:d]]], sizes[c:d].astype(np.uint32),
-                             words[pairs.word[a:b]], pair_counts[a:b].astype(np.uint32)]
+                    c, d = ends[a], ends[b]
+                    parts = [words[pairs.context[a:b]], counts[a:b].astype(np.uint32),
+                             pairs.followers[a:b].astype(np.uint32),
+                             _shorten(words[pairs.word[c:d]]), pairs.counts[c:d].astype(np.uint32)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([shard], pa.int32()), pa.array([row["block"]], pa.int64()),
                          *(pa.array([p.tobytes()], pa.binary()) for p in parts)], names)
@@ -140,6 +135,18 @@ def _ask(shards: int, spread: dict[int, int]):
     return ask, "shard int, block long, " + ", ".join(f"{n} binary" for n in names[2:])
 
 
+def _shorten(hashes: np.ndarray) -> np.ndarray:
+    """Six bytes of each hash: enough to tell the followers of one context apart."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def _lengthen(short: np.ndarray) -> np.ndarray:
+    """The numbers that ``_shorten`` has left."""
+    out = np.zeros((len(short) // 6, 8), np.uint8)
+    out[:, :6] = short.reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _answer(messages: pa.Table) -> pa.Table:
     """Add up a shard's counts and answer each of its messages."""
     def column(name: str, kind) -> list[np.ndarray]:
@@ -148,31 +155,32 @@ def _answer(messages: pa.Table) -> pa.Table:
     def total(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.bincount(keys, counts).astype(np.int64)
 
-    words, counts = column("words", np.uint64), column("counts", np.uint32)
-    known, back = np.unique(np.concatenate(words), return_inverse=True)
-    sums = total(back, np.concatenate(counts)) if len(known) else np.empty(0, np.int64)
-    ends = np.cumsum([len(w) for w in words])[:-1]
-    word_counts = np.split(sums[back], ends)
-
     contexts, sizes = column("contexts", np.uint64), column("sizes", np.uint32)
-    followers, pair_counts = column("followers", np.uint64), column("pair_counts", np.uint32)
-    context = np.concatenate([np.repeat(c, s) for c, s in zip(contexts, sizes)])
-    follower, n = np.concatenate(followers), np.concatenate(pair_counts)
+    known, back = np.unique(np.concatenate(contexts), return_inverse=True)
+    sums = total(back, np.concatenate(column("counts", np.uint32)))
+    word_counts = np.split(sums[back], np.cumsum([len(c) for c in contexts])[:-1])
+
+    followers = [_lengthen(f) for f in column("followers", np.uint8)]
+    context = np.repeat(back, np.concatenate(sizes))
+    follower, n = np.concatenate(followers), np.concatenate(column("pair_counts", np.uint32))
     trained = n > 0
     context, follower, n = context[trained], follower[trained], n[trained]
     order = np.lexsort((follower, context))
     context, follower, n = context[order], follower[order], n[order]
     new = np.r_[True, (context[1:] != context[:-1]) | (follower[1:] != follower[:-1])][:len(n)]
-    n = total(np.cumsum(new) - 1, n) if len(n) else np.empty(0, np.int64)
-    trie = PairTrie(context[new], follower[new], n)
+    trie = PairTrie(known[context[new]], follower[new],
+                    total(np.cumsum(new) - 1, n) if len(n) else np.empty(0, np.int64))
     found = [trie.find(c, f, s) for c, f, s in zip(contexts, followers, sizes)]
-    rows = len(words)
+
+    def packed(rows: list[np.ndarray]) -> pa.Array:
+        return pa.array([pa.compress(r.tobytes(), "zstd", asbytes=True) for r in rows],
+                        pa.binary())
+
     return pa.table({
         "shard": messages.column("shard"), "block": messages.column("block"),
-        "word_counts": pa.array([w.tobytes() for w in word_counts], pa.binary()),
-        "codes": pa.array([c.tobytes() for c, _ in found], pa.binary()),
-        "reserves": pa.array([r.tobytes() for _, r in found], pa.binary()),
-        "types": pa.array([int((sums > 0).sum())] + [0] * (rows - 1), pa.int64())})
+        "word_counts": packed(word_counts), "codes": packed([c for c, _ in found]),
+        "reserves": packed([r for _, r in found]),
+        "types": pa.array([int((sums > 0).sum())] + [0] * (len(found) - 1), pa.int64())})
 
 
 def _score(shards: int, spread: dict[int, int], train_tokens: int, types: int):
@@ -185,21 +193,28 @@ def _score(shards: int, spread: dict[int, int], train_tokens: int, types: int):
                 words = np.frombuffer(row["words"], np.uint64)
                 pairs = _Pairs(row["tokens"], row["sizes"], row["trains"], words, shards, spread)
 
-                def joined(name: str, kind) -> np.ndarray:
-                    return np.frombuffer(b"".join([a[name] for a in answers]), kind)
+                asked = np.bincount(pairs.shard, minlength=shards)
+                pairs_asked = np.bincount(pairs.shard, pairs.followers, shards).astype(int)
+
+                def joined(name: str, kind, sizes: np.ndarray) -> np.ndarray:
+                    parts = [pa.decompress(a[name], int(sizes[a["shard"]]) * kind().itemsize,
+                                           "zstd", asbytes=True) for a in answers]
+                    return np.frombuffer(b"".join(parts), kind)
 
-                counts = np.empty(len(words), np.int64)
-                counts[np.argsort(pairs.home, kind="stable")] = joined("word_counts", np.int64)
-                first, sizes = pairs.runs()
-                reserve = np.repeat(joined("reserves", np.float32), sizes)
+                counts = np.zeros(len(words), np.int64)
+                counts[pairs.context[pairs.at_home]] = joined(
+                    "word_counts", np.int64, asked)[pairs.at_home]
                 base = (counts + 0.1) / (train_tokens + 0.1 * (types + 1))
                 # Of a context spread over several shards, each has an even part of the reserve.
-                reserve = reserve * pairs.ways[pairs.context]
                 times = np.maximum(counts[pairs.context], 1)
-                share = np.where(counts[pairs.context] > 0, np.minimum(reserve / times, 1), 1)
+                reserve = (restore(joined("reserves", np.uint8, asked))
+                           * pairs.ways[pairs.context] / times)
+                reserve = np.where(counts[pairs.context] > 0, np.clip(reserve, 1e-6, 1), 1)
                 chance = np.empty(len(pairs.order))
-                chance[pairs.order] = (restore(joined("codes", np.uint8)) / times
-                                       + np.maximum(share, 1e-6) * base[pairs.word])
+                chance[pairs.order] = (
+                    restore(joined("codes", np.uint8, pairs_asked))
+                    / np.repeat(times, pairs.followers)
+                    + np.repeat(reserve, pairs.followers) * base[pairs.word])
                 starts = np.cumsum(pairs.sizes) - pairs.sizes
                 per_doc = [np.add.reduceat(v, starts) for v in (
                     (counts > 0).astype(np.int64)[pairs.tokens], np.log10(base)[pairs.tokens],

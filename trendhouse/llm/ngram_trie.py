@@ -65,7 +65,7 @@ class PairTrie:
         cuts = self._discounts(counts)[np.minimum(counts, 3)]
         self.codes = quantise(counts - cuts)
         reserve = np.add.reduceat(cuts, first) if len(first) else np.empty(0)
-        self.reserves = reserve.astype(np.float32)
+        self.reserves = quantise(reserve)
 
     @staticmethod
     def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -79,9 +79,12 @@ class PairTrie:
 
     def find(self, contexts: np.ndarray, words: np.ndarray,
              sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of pairs and reserves of contexts; ``sizes``: the words asked of each context."""
+        """Codes for counts of pairs and reserves of contexts.
+
+        ``sizes``: how many of the words are asked of each context.
+        """
         if not len(self.contexts):
-            return np.zeros(len(words), np.uint8), np.zeros(len(contexts), np.float32)
+            return np.zeros(len(words), np.uint8), np.zeros(len(contexts), np.uint8)
         at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
         known = self.contexts[at] == contexts
         low = np.repeat(self.children[at], sizes)
