@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendhouse.session import ensure_checkpoint_dir
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BLANKS = " \t\n\x0b\x0c\r"
 
@@ -28,6 +30,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
     line.  Rows without a doc_id don't count as documents, and lose the lines
     that others share; rows that repeat a doc_id count as one document.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     row = docs.withColumn("text_hash", F.xxhash64("text"))
     key = F.transform(F.split("text", "\n", -1), line_key)
@@ -38,9 +41,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
              .where("key is not null")
              .select("doc_id", "text_hash", "position", "key.h1", "key.h2"))
 
+    # Stored, so that the join below can split the rows of a very common line.
     shared = (lines.groupBy("h1", "h2")
               .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("stays_in"))
-              .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+              .where(F.col("n_docs") >= min_docs).drop("n_docs").checkpoint())
     dropped = (lines.join(shared, ["h1", "h2"])
                .where(~F.col("doc_id").eqNullSafe(F.col("stays_in")))
                .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
