@@ -12,6 +12,8 @@ from trendhouse.llm.hashtable import HashTable
 
 #: Rank of a pair that no merge rule joins.
 NO_MERGE = np.int32(2**31 - 1)
+#: Documents encoded together: enough for whole-array work, few enough for a small worker.
+DOCS_AT_ONCE = 1000
 
 
 class PairTable:
@@ -44,7 +46,7 @@ class PieceIds:
     ``limit`` pieces the table starts afresh with the next batch.
     """
 
-    def __init__(self, encode, limit: int = 1_000_000) -> None:
+    def __init__(self, encode, limit: int = 500_000) -> None:
         self._encode, self._limit = encode, limit
         self._clear()
 

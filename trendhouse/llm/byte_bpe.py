@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendhouse.llm.bpe import NO_MERGE, PairTable, PieceIds
+from trendhouse.llm.bpe import DOCS_AT_ONCE, NO_MERGE, PairTable, PieceIds
 
 #: The split pattern published with the 50k vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -46,7 +46,7 @@ class ByteBpe:
         self._pairs = PairTable(left, right, rank)
         self._cache = PieceIds(self.encode_pieces)
 
-    def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
+    def encode_texts(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The token ids of each text; special tokens are ordinary text."""
         return self._cache.encode(map(self._pieces, texts))
 
@@ -152,10 +152,12 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks, pattern)
         for batch in batches:
-            texts = [t.decode("utf-8", "replace") for t in batch.column(1).to_pylist()]
-            ids = [row.astype("<u4").tobytes() for row in bpe.encode_texts(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
-                                             ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(at, DOCS_AT_ONCE)
+                texts = (t.as_py().decode("utf-8", "replace") for t in part.column(1))
+                ids = [row.astype("<u4").tobytes() for row in bpe.encode_texts(texts)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())],
+                                                 ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -167,7 +169,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes, pattern: str = SPLIT_PATT
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks, pattern)
         for batch in batches:
-            texts = [bpe.decode(np.frombuffer(ids, "<u4")) for ids in batch.column(1).to_pylist()]
+            texts = [bpe.decode(np.frombuffer(ids.as_py(), "<u4")) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 

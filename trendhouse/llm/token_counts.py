@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendhouse.llm.bpe import NO_MERGE, PairTable, PieceIds, gather
+from trendhouse.llm.bpe import DOCS_AT_ONCE, NO_MERGE, PairTable, PieceIds, gather
 
 #: Stands between pieces while they are normalised together.
 _GAP = "\ue000"
@@ -158,11 +158,13 @@ def token_counts(docs: DataFrame, definition: bytes, max_tokens: int = 2048) ->
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(definition)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array([len(ids) for ids in bpe.encode_texts(texts)], pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"])
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                part = batch.slice(at, DOCS_AT_ONCE)
+                texts = part.column(1).to_pylist()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(t) for t in texts], pa.int64()),
+                     pa.array([len(ids) for ids in bpe.encode_texts(texts)], pa.int64())],
+                    ["doc_id", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
