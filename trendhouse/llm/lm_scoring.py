@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from trendhouse.llm.ngram_trie import PairTrie, restore
 from trendhouse.session import ensure_checkpoint_dir
 
-_BLOCK_TOKENS = 4_000_000
+_BLOCK_TOKENS = 2_500_000
 #: A word with this share of the tokens or more has its pairs spread over several shards.
 _BUSY = 0.001
 #: The end of a text; it also stands before the first word.
@@ -39,7 +39,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         busy = np.flatnonzero(counts >= _BUSY * len(tokens))
         values = [[ids], [trains], [sizes],
-                  [pa.compress(tokens.astype(np.uint32).tobytes(), "zstd", asbytes=True)],
+                  [pa.compress(tokens.tobytes(), "zstd", asbytes=True)],
                   [hashes.tobytes()], [counts.tobytes()],
                   [int(counts.sum())], [hashes[busy].view(np.int64)], [counts[busy]]]
         return pa.RecordBatch.from_arrays(
@@ -52,12 +52,12 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     ids, trains, texts, words, held = start()
     for batch in batches:
-        for doc_id, train, text in zip(*(c.to_pylist() for c in batch.columns)):
-            found = text.lower().split()
+        for doc_id, train, text in zip(*batch.columns):
+            doc_id, train, found = doc_id.as_py(), train.as_py(), text.as_py().lower().split()
             found.append(_END)
             ids.append(doc_id)
             trains.append(train)
-            texts.append(np.fromiter(map(words.__getitem__, found), np.int64, len(found)))
+            texts.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
             held += len(found)
             if held >= _BLOCK_TOKENS:
                 yield block(ids, trains, texts, words)
