@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trendhouse.llm.hashtable import HashTable
 from trendhouse.llm.sampling import sample_per_group, share
+from trendhouse.session import ensure_checkpoint_dir
 
 #: Characters have 12-bit codes, so an n-gram of up to 5 fits in one number.
 _BITS, _ALPHABET = 12, 1 << 12
@@ -171,11 +172,17 @@ def train_quality_filter(docs: DataFrame, labels: DataFrame, docs_per_language:
     ``least`` trusted documents, the range of all languages holds.  Without
     any trusted document, every text that is not empty is accepted.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     trusted = labels.where("quality = 1").select(F.col("doc_id").alias("trusted_id")).distinct()
-    sample = sample_per_group(
-        docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-        .where("text != ''").join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi"),
-        "lang", docs_per_language).withColumn("fits", share("doc_id", "half") < 0.5).checkpoint()
+    known = (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"))
+             .join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi"))
+    chosen = sample_per_group(known, "lang", docs_per_language).select(
+        F.col("doc_id").alias("chosen_id")).distinct()
+    # The sample's ids are few, whatever the number of documents.
+    sample = (docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+              .join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"), "left_semi")
+              .where("text != ''")
+              .withColumn("fits", share("doc_id", "half") < 0.5).checkpoint())
     model = train_character_model(sample.where("fits"))
     score = F.arrow_udf(lambda texts: pa.array([model.perplexity(t.as_py()) for t in texts],
                                                pa.float64()), "double")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
     """About ``size`` rows of each group (all, if it has fewer), chosen by a hash of doc_id.
 
-    ``group`` names a column with few values, without nulls.
+    ``group`` names a column without nulls and with few values, such as
+    language codes; the table of their sizes is broadcast.
     """
     counts = rows.groupBy(F.col(group).alias("of_group")).agg(F.count("*").alias("n_rows"))
-    return (rows.join(counts, F.col(group) == F.col("of_group"))
+    return (rows.join(F.broadcast(counts), F.col(group) == F.col("of_group"))
             .where(share("doc_id") * F.col("n_rows") < size)
             .drop("of_group", "n_rows"))
 
