@@ -167,7 +167,8 @@ def train_quality_filter(docs: DataFrame, labels: DataFrame, docs_per_language:
 
     A sample of about ``docs_per_language`` documents for each lang value is
     used, half for the model and half for the accepted range: the perplexities
-    from quantile ``tail`` to ``1 - tail``, wider by the share ``slack``.  Each
+    from quantile ``tail`` to ``1 - tail``, wider by the share ``slack`` and, for few
+    documents, by more.  Each
     language has a range for texts of similar length; where it has fewer than
     ``least`` trusted documents, the range of all languages holds.  Without
     any trusted document, every text that is not empty is accepted.
@@ -195,7 +196,8 @@ def train_quality_filter(docs: DataFrame, labels: DataFrame, docs_per_language:
                      F.count("*").alias("n")).where("step is not null").collect()):
         if row["lang"] is None or row["n"] >= least:
             low, high = row["q"]
-            ranges[row["lang"], row["step"]] = low * (1 - slack), high * (1 + slack)
+            wider = 1 + slack + 2 / math.sqrt(row["n"])  # few documents don't show the extremes
+            ranges[row["lang"], row["step"]] = low / wider, high * wider
     return QualityFilter(model, ranges)
 
 
