@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain base-10 integer text, optionally signed.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # ISO-8601 instant with a Z or +hh:mm offset; the fraction is optional.
-ISO_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # ISO-8601 duration P[nW][nD][T[nH][nM][nS]]; groups 1-5 are weeks..seconds.
-ISO_DURATION_TEXT = r"^P(?:([0-9]+)W)?(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?$"
+ISO_DURATION_TEXT = r"^P(?:([0-9]+)W)?(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?)?\z"
 # Seconds per week, day, hour, minute and second, in that order.
 DURATION_UNIT_SECONDS = [604800, 86400, 3600, 60, 1]
 
@@ -37,13 +37,14 @@ def parse_instant(text) -> Column:
 
 
 def duration_seconds(text) -> Column:
-    """Seconds in an ISO-8601 duration; NULL or unreadable text gives 0."""
+    """Seconds in an ISO-8601 duration; NULL, unreadable or overflowing text gives 0."""
     t = col_of(text)
     total = F.lit(0).cast("bigint")
     for group, unit in enumerate(DURATION_UNIT_SECONDS, start=1):
-        part = F.regexp_extract(t, ISO_DURATION_TEXT, group).try_cast("bigint")
-        total = total + F.coalesce(part, F.lit(0).cast("bigint")) * F.lit(unit).cast("bigint")
-    return F.when(t.rlike(ISO_DURATION_TEXT), total).otherwise(F.lit(0).cast("bigint"))
+        digits = F.regexp_extract(t, ISO_DURATION_TEXT, group)
+        part = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("bigint"))
+        total = F.try_add(total, F.try_multiply(part, F.lit(unit).cast("bigint")))
+    return F.coalesce(F.when(t.rlike(ISO_DURATION_TEXT), total), F.lit(0).cast("bigint"))
 
 
 def date_key(d) -> Column:

@@ -29,12 +29,13 @@ def audit_gold(wh) -> DataFrame:
     grain_dups = grain.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))
 
     orphan = (fact
-              .join(video.select("video_key", F.lit(1).alias("_v")), "video_key", "left")
+              .join(video.select("video_key", F.lit(1).alias("_v")).distinct(), "video_key", "left")
               .join(channel.select("channel_key", "valid_from", "valid_to",
-                                   F.lit(1).alias("_c")), "channel_key", "left")
-              .join(category.select("category_key", F.lit(1).alias("_k")), "category_key", "left")
-              .join(country.select("country_key", F.lit(1).alias("_n")), "country_key", "left")
-              .join(date.select("date_key", F.lit(1).alias("_d")), "date_key", "left"))
+                                   F.lit(1).alias("_c")).dropDuplicates(["channel_key"]),
+                    "channel_key", "left")
+              .join(category.select("category_key", F.lit(1).alias("_k")).distinct(), "category_key", "left")
+              .join(country.select("country_key", F.lit(1).alias("_n")).distinct(), "country_key", "left")
+              .join(date.select("date_key", F.lit(1).alias("_d")).distinct(), "date_key", "left"))
     orphans = _count(orphan.filter(F.col("_v").isNull() | F.col("_c").isNull() | F.col("_k").isNull()
                                    | F.col("_n").isNull() | F.col("_d").isNull()))
     mismatch = _count(orphan.filter(F.col("_c").isNotNull() & (
@@ -45,10 +46,16 @@ def audit_gold(wh) -> DataFrame:
     multiple = _count(current.filter(F.col("c") > 1))
     none = _count(current.filter(F.col("c") == 0))
 
-    w = Window.partitionBy("channel_id").orderBy("valid_from", "channel_key")
-    nxt = channel.withColumn("_next_from", F.lead("valid_from").over(w))
-    overlaps = _count(nxt.filter(F.col("_next_from").isNotNull() & (
-        F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_next_from")))))
+    # Every version overlaps those still open when it starts.  An end counts from the
+    # next day on, so it comes before a start on that day.
+    sound = channel.filter("valid_to is null or valid_to >= valid_from")
+    events = (sound.select("channel_id", F.col("valid_from").alias("day"), F.lit(1).alias("step"))
+              .unionByName(sound.filter("valid_to is not null").select(
+                  "channel_id", F.date_add("valid_to", 1).alias("day"), F.lit(-1).alias("step"))))
+    earlier = (Window.partitionBy("channel_id").orderBy("day", "step")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (events.withColumn("open", F.coalesce(F.sum("step").over(earlier), F.lit(0)))
+                .filter("step = 1").agg(F.coalesce(F.sum("open"), F.lit(0)).alias("violations")))
 
     dup_keys = None
     for table, key in [(video, "video_key"), (channel, "channel_key"), (category, "category_key"),

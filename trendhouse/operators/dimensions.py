@@ -69,7 +69,7 @@ def insert_new_members(existing: DataFrame, members: DataFrame, natural_key: str
     unseen = members.join(existing.select(natural_key), natural_key, "left_anti").persist()
     added = unseen.count()
     keyed = assign_dense_keys(unseen, [natural_key], surrogate_key,
-                              max_key(existing, surrogate_key), count=added)
+                              max_key(existing, surrogate_key))
     return existing.select(*columns).unionByName(keyed.select(*columns)), added, unseen
 
 

@@ -1,14 +1,12 @@
 """Dense surrogate keys.
 
 Keys must not change if a task is recomputed, so they are computed from a
-total order over the members only.  Up to ``SINGLE_TASK_LIMIT`` members a
-``row_number()`` over that total order in one task is cheap and gives the
-same keys however the input arrives.  Beyond it the members are
-range-partitioned and sorted, checkpointed (range bounds are sampled, so the
-layout is fixed before it is read twice), counted per partition, and each
-row gets the running count of the partitions before it plus its position in
-its partition.  The per-partition count table has one row per partition,
-so joining it back as a broadcast is bounded by the partition count.
+total order over the members only.  The members are range-partitioned and
+sorted, checkpointed (range bounds are sampled, so the layout is fixed before
+it is read twice), counted per partition, and each row gets the running count
+of the partitions before it plus its position in its partition.  The table of
+counts has one row per partition, so joining it back as a broadcast is bounded
+by the partition count.
 """
 
 from __future__ import annotations
@@ -18,30 +16,17 @@ from pyspark.sql import functions as F
 
 from trendhouse.session import ensure_checkpoint_dir
 
-# Members numbered in one task at most; larger sets take the parallel path.
-SINGLE_TASK_LIMIT = 2_000_000
-
 
 def _order_cols(order: list[Column | str]) -> list[Column]:
     return [F.col(c).asc() if isinstance(c, str) else c for c in order]
 
 
 def assign_dense_keys(members: DataFrame, order: list[Column | str], key_name: str,
-                      offset: int = 0, count: int | None = None) -> DataFrame:
+                      offset: int = 0) -> DataFrame:
     """Add ``key_name`` numbering rows ``offset + 1 ..`` in ``order``.
 
-    ``order`` must identify rows uniquely.  ``count`` (the number of
-    members, when the caller already knows it) picks the strategy.
+    ``order`` must identify rows uniquely.
     """
-    n = members.count() if count is None else count
-    if n <= SINGLE_TASK_LIMIT:
-        w = Window.orderBy(*_order_cols(order))
-        return members.withColumn(key_name, (F.lit(offset) + F.row_number().over(w)).cast("bigint"))
-    return _parallel_keys(members, order, key_name, offset)
-
-
-def _parallel_keys(members: DataFrame, order: list[Column | str], key_name: str,
-                   offset: int) -> DataFrame:
     spark = members.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = _order_cols(order)

@@ -64,9 +64,14 @@ def versions_from_days(days: DataFrame) -> DataFrame:
 
 
 def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days: DataFrame,
-                          batch_dates: DataFrame, first_day) -> tuple[DataFrame, DataFrame, list]:
+                          batch_dates: DataFrame, first_day,
+                          given_keys: DataFrame) -> tuple[DataFrame, DataFrame, list]:
     """Merge a batch into the stored history.
 
+    ``given_keys`` (channel_key, channel_id, valid_from) has every key ever
+    given.  A version keeps the key of its channel and first day, even if a
+    load that stopped has given it; other new versions get keys above all.
+
     ``batch_dates`` (one column ``day``) lists every date the batch carries
     and ``first_day`` is the earliest of them; stored channel days on those
     dates are replaced by ``batch_days``.
@@ -102,14 +107,14 @@ def merge_channel_history(history: DataFrame, stored_days: DataFrame, batch_days
     prefix = (history.join(anchors.select("channel_id", "_s"), "channel_id")
               .filter(F.col("valid_from") < F.col("_s")))
     stored_ids = history.select("channel_id").distinct().withColumn("_known", F.lit(True))
-    old_keys = history.select("channel_id", "valid_from", "channel_key")
+    old_keys = given_keys.select("channel_id", "valid_from", "channel_key")
     matched = (rebuilt.join(old_keys, ["channel_id", "valid_from"], "left")
                .join(stored_ids, "channel_id", "left")).persist()
     keep = matched.filter(F.col("channel_key").isNotNull())
     fresh_members = (matched.filter(F.col("channel_key").isNull()).drop("channel_key")
                      .withColumn("_new_channel", F.col("_known").isNull()).persist())
     fresh = assign_dense_keys(fresh_members, ["_new_channel", "channel_id", "valid_from"],
-                              "channel_key", max_key(history, "channel_key"))
+                              "channel_key", max_key(given_keys, "channel_key"))
     untouched = history.join(touched, "channel_id", "left_anti")
     merged = (untouched.select(*HISTORY_COLUMNS)
               .unionByName(prefix.select(*HISTORY_COLUMNS))

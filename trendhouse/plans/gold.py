@@ -16,9 +16,9 @@ One batch load:
 
 Every step is idempotent, so a rerun or a restart after a failure ends with
 the same tables: stored members are never re-inserted, versions keep their
-keys and fact dates are replaced rather than appended.  Writing the fact
-before publishing the history means a restart still sees the old history
-and repeats the fact step.
+keys and fact dates are replaced rather than appended.  New channel keys are
+logged before any table uses them, so a restart gives the same keys and can
+still read fact rows that the stopped load has already re-resolved.
 """
 
 from __future__ import annotations
@@ -98,11 +98,14 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     first_load = not path_exists(spark, wh.gold_path("dim_channel"))
     stored_history = wh.read_gold("dim_channel")
     stored_days = wh.read_gold("channel_days")
+    given_keys = wh.read_channel_keys()
     dates_df = spark.createDataFrame([(d,) for d in dates], "day date")
     new_days_batch = channel_days(batch)
     merged, touched, cached = merge_channel_history(
-        stored_history, stored_days, new_days_batch, dates_df, min(dates))
+        stored_history, stored_days, new_days_batch, dates_df, min(dates), given_keys)
     history_stage = wh.stage_gold("dim_channel", merged)
+    wh.log_channel_keys(wh.read_staged("dim_channel", history_stage)
+                        .join(given_keys, "channel_key", "left_anti"))
     for df in cached:
         if df is not touched:
             df.unpersist()
@@ -132,8 +135,7 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
                          .filter(~F.col("_old").eqNullSafe(F.col("_new")))
                          .select("day").distinct().collect())
         if changed:
-            reresolve_channel_keys(wh, staged.stored_history, staged.history, staged.all_days,
-                                   changed)
+            reresolve_channel_keys(wh, staged.history, staged.all_days, changed)
     if write_fact:
         rows = build_fact_rows(batch, wh.read_gold("dim_video"), wh.read_gold("dim_category"),
                                wh.read_gold("dim_country"), staged.history,
@@ -150,13 +152,14 @@ def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date]
     finish_channels_and_fact(wh, batch, dates, stage_channel_history(wh, batch, dates), write_fact)
 
 
-def reresolve_channel_keys(wh: Warehouse, old_history: DataFrame, new_history: DataFrame,
-                           days: DataFrame, changed: list[dt.date]) -> None:
+def reresolve_channel_keys(wh: Warehouse, new_history: DataFrame, days: DataFrame,
+                           changed: list[dt.date]) -> None:
     """Point stored fact rows of ``changed`` dates at the version now valid.
 
     Only the listed date partitions are read (partition pruning) and
     rewritten; the rows are staged first because they are read from the
-    very partitions they replace.
+    very partitions they replace.  A row whose channel or version can't be
+    found stops the load.
     """
     spark = wh.spark
     changed_df = spark.createDataFrame([(d,) for d in changed], "ingestion_date date")
@@ -165,9 +168,13 @@ def reresolve_channel_keys(wh: Warehouse, old_history: DataFrame, new_history: D
         days.join(changed_df.withColumnRenamed("ingestion_date", "day"), "day", "left_semi")
         .select("channel_id", "day"), new_history).select(
         "channel_id", F.col("day").alias("ingestion_date"), F.col("channel_key").alias("_key"))
-    rows = (stored.join(old_history.select("channel_key", "channel_id"), "channel_key")
-            .join(mapping, ["channel_id", "ingestion_date"])
-            .withColumn("channel_key", F.col("_key"))
+    lost = F.raise_error(F.concat(F.lit("no channel version for the fact row with channel key "),
+                                  F.col("channel_key"))).cast("bigint")
+    rows = (stored.join(wh.read_channel_keys().select("channel_key", "channel_id"),
+                        "channel_key", "left")
+            .join(mapping, ["channel_id", "ingestion_date"], "left")
+            .withColumn("channel_key", F.when(F.col("_key").isNull(), lost)
+                        .otherwise(F.col("_key")))
             .select(*FACT_COLUMNS))
     staging = f"{wh.root}/_staging/fact-reresolve-{uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").parquet(staging)

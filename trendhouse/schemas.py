@@ -120,6 +120,12 @@ CHANNEL_DAY_SCHEMA = _struct([
     ("pick_video", StringType()),
 ])
 
+# Every channel key ever given and the version it was given to, which is known
+# by its channel and first day.  Keys stay here when a version vanishes.
+CHANNEL_KEY_SCHEMA = _struct([
+    ("channel_key", LongType()), ("channel_id", StringType()), ("valid_from", DateType()),
+])
+
 GOLD_DIM_COLUMNS = {
     "dim_video": [f.name for f in DIM_VIDEO_SCHEMA.fields],
     "dim_channel": [f.name for f in DIM_CHANNEL_SCHEMA.fields],

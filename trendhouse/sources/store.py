@@ -37,7 +37,11 @@ GOLD_TABLES = {
     "dim_date": schemas.DIM_DATE_SCHEMA,
     "channel_days": schemas.CHANNEL_DAY_SCHEMA,
 }
+#: Tables that each load stores anew, in a folder of their own.
+DIMENSIONS = [t for t in GOLD_TABLES if t.startswith("dim_")]
 FACT_TABLE = "fact_video_trending"
+#: An empty file of this name makes a stored version of a dimension the current one.
+PUBLISHED = "_PUBLISHED"
 
 
 def _is_missing_path(err: Exception) -> bool:
@@ -99,7 +103,19 @@ class Warehouse:
         return f"{self.root}/silver"
 
     def gold_path(self, table: str) -> str:
-        return f"{self.root}/gold/{table}"
+        """Where readers find a Gold table: for a dimension, its latest published version."""
+        return (table in DIMENSIONS and self._published(table)) or f"{self.root}/gold/{table}"
+
+    def _versions(self, table: str) -> str:
+        return f"{self.root}/gold_versions/{table}"
+
+    def _published(self, table: str) -> str | None:
+        """The folder of the last version that carries the published mark."""
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self._versions(table)}/*/{PUBLISHED}")
+        fs = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [m.getPath().getParent().getName() for m in fs.globStatus(marks) or []]
+        return f"{self._versions(table)}/{max(names)}" if names else None
 
     @property
     def quarantine_path(self) -> str:
@@ -162,33 +178,48 @@ class Warehouse:
             *[f.name for f in schema.fields])
 
     def stage_gold(self, table: str, rows: DataFrame, files: int | None = None) -> str:
-        """Write a new version of a Gold table to a fresh staging folder."""
-        schema = GOLD_TABLES[table]
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
+        """Write a new version of a dimension to its own folder, unseen by readers."""
+        schema, current = GOLD_TABLES[table], self._published(table)
+        number = int(current.rpartition("/")[2].partition("-")[0]) + 1 if current else 1
+        staging = f"{self._versions(table)}/{number:09d}-{uuid.uuid4().hex[:12]}"
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if files:
             out = out.repartition(files)
-        out.write.mode("overwrite").parquet(staging)
+        out.write.parquet(staging)
         return staging
 
     def read_staged(self, table: str, staging: str) -> DataFrame:
         return self.spark.read.schema(GOLD_TABLES[table]).parquet(staging)
 
     def publish_gold(self, table: str, staging: str) -> DataFrame:
-        """Replace the stored table with a staged copy, then drop the copy."""
-        self.read_staged(table, staging).write.mode("overwrite").parquet(self.gold_path(table))
-        remove_own_folder(self.spark, staging)
+        """Make a staged version the current one by marking it.
+
+        No stored file is changed, so a load that stops at any point leaves
+        the previous version in place, and running queries keep theirs.
+        """
+        jvm = self.spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{staging}/{PUBLISHED}")
+        fs = mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(mark, True).close()
         return self.read_gold(table)
 
     def replace_gold(self, table: str, rows: DataFrame, files: int | None = None) -> DataFrame:
-        """Replace a table with a result computed from itself, staged first.
-
-        Writing over a folder that the plan still reads would lose data, so
-        the result is written to staging, read back from there and only then
-        copied over the stored table.  Returns the stored table, read fresh.
-        """
+        """Store and publish a new version, which may be computed from the current one."""
         return self.publish_gold(table, self.stage_gold(table, rows, files))
 
+    # -- channel keys --------------------------------------------------------
+    def read_channel_keys(self) -> DataFrame:
+        """Every channel key ever given: (channel_key, channel_id, valid_from)."""
+        columns = [f.name for f in schemas.CHANNEL_KEY_SCHEMA.fields]
+        logged = read_or_empty(self.spark, f"{self.root}/gold/channel_keys",
+                               schemas.CHANNEL_KEY_SCHEMA)
+        return logged.unionByName(self.read_gold("dim_channel").select(*columns)).distinct()
+
+    def log_channel_keys(self, rows: DataFrame) -> None:
+        """Record new channel keys before any table uses them."""
+        (rows.select(*[f.name for f in schemas.CHANNEL_KEY_SCHEMA.fields])
+         .write.mode("append").parquet(f"{self.root}/gold/channel_keys"))
+
     # -- Gold fact and channel days (partitioned by day) ---------------------
     def fact_table_name(self) -> str:
         return f"`{self.database}`.`{FACT_TABLE}`"
@@ -267,12 +298,22 @@ class Warehouse:
         spark = self.spark
         self._create_database()
         names = []
+        if path_exists(spark, self.bronze_path):
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                               for f in schemas.BRONZE_DOCUMENT_SCHEMA.fields)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS `{self.database}`.`bronze` ({fields}, "
+                      f"country STRING, date DATE) USING json PARTITIONED BY (country, date) "
+                      f"LOCATION '{self.bronze_path}'")
+            spark.sql(f"ALTER TABLE `{self.database}`.`bronze` RECOVER PARTITIONS")
+            names.append("bronze")
         if path_exists(spark, self.silver_path):
             self._register_path("silver", self.silver_path, schemas.SILVER_SCHEMA,
                                 schemas.SILVER_PARTITIONS)
             names.append("silver")
         for table, schema in GOLD_TABLES.items():
             if path_exists(spark, self.gold_path(table)):
+                if table in DIMENSIONS:  # the name moves on to the current version
+                    spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{table}`")
                 self._register_path(table, self.gold_path(table), schema, [])
                 names.append(table)
         self._register_fact()
