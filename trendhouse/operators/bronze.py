@@ -28,8 +28,11 @@ MAX_COUNTRIES = 26 * 26
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a good response) and the raw ``items`` texts."""
     keys = F.json_object_keys("body")
+    # Inside another object, only a complete body leaves that object's one key.
+    whole = F.json_object_keys(F.concat(F.lit('{"b":'), "body", F.lit("}")))
     items = F.from_json("body", "items array<string>")["items"]
     unparsable = (F.col("body").isNull() | keys.isNull()
+                  | ~whole.eqNullSafe(F.array(F.lit("b")))
                   | (F.array_contains(keys, "items") & items.isNull()))
     reason = (F.when(F.col("http_status").isNull(), "timeout")
               .when(F.col("http_status") != 200, "http_error")
@@ -169,7 +172,8 @@ def bronze_documents(responses: DataFrame, categories: DataFrame, countries: Dat
         F.lit(CHART_LABEL).alias("chart"), "rank", "video_id", "channel_id", "channel_name",
         "title", "description", "published_at", "category_id", "category_name", "duration",
         "definition", "caption", "view_count", "like_count", "comment_count",
-        F.parse_json("item").alias("raw_api_response"))
+        F.coalesce(F.try_parse_json("item"), F.col("item").cast("variant"))
+        .alias("raw_api_response"))
     nested = (records.groupBy("country_code", "date").agg(
         F.array_sort(F.collect_list(F.struct(F.col("rank").alias("_r"), video.alias("_v"))),
                      lambda a, b: F.signum(a["_r"] - b["_r"]).cast("int"))

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendhouse.operators import dimensions as dims
 from trendhouse.operators.audit import audit_gold
+from trendhouse.operators.checks import require_columns
 from trendhouse.plans.gold import gold_natural_view, load_gold_batch, table_counts
 from trendhouse.plans.history import HISTORY_SQL
 from trendhouse.schemas import GOLD_DIM_COLUMNS
 from trendhouse.session import new_run_folder, prepare_session
 from trendhouse.sources.store import Warehouse
-from trendhouse.sources.tables import read_observations
+from trendhouse.sources.tables import read_observations, table_path
 
 log = logging.getLogger("trendhouse")
 
@@ -26,6 +27,7 @@ def first_gold_load(spark: SparkSession, folder: str, label: str = "gold") -> Wa
     """Load the whole observations table of ``folder`` into a new warehouse."""
     prepare_session(spark)
     wh = Warehouse(spark, new_run_folder(spark, label))
+    require_columns(spark.read.parquet(table_path(folder, "observations")))  # as stored
     load_gold_batch(wh, read_observations(spark, folder))
     counts = table_counts(wh)
     for table, n in counts.items():
