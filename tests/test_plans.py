@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendhouse.operators import reports
@@ -11,6 +12,7 @@ from trendhouse.operators.facts import build_fact_rows
 from trendhouse.operators.scd2 import initial_history
 from trendhouse.operators import dimensions as dims
 from trendhouse.plans.common import deduplicated_observations
+from trendhouse.plans.reports import channel_country_reach_job, rank_movement_job
 from trendhouse.sources.store import Warehouse
 
 
@@ -28,10 +30,21 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    df = reports.channel_country_reach(deduplicated_observations(spark, sf001))
-    text = plan_text(df)
+    text = plan_text(channel_country_reach_job(spark, sf001))
     assert "ReadSchema" in text
-    assert "description" in text  # deduplication compares whole rows
+    assert "description" not in text and "channel_name" not in text
+
+
+def test_timelines_are_shuffled_once(spark, sf001):
+    assert plan_text(rank_movement_job(spark, sf001)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("columns", [[], ["rank"], ["title"], ["view_count", "channel_id"]])
+def test_fewer_columns_keep_the_same_rows(spark, odd, columns):
+    rows = spark.read.parquet(f"{odd}/observations.parquet")
+    narrow = dedup_observations(rows, columns)
+    whole = dedup_observations(rows).select(*narrow.columns)
+    assert narrow.exceptAll(whole).isEmpty() and whole.exceptAll(narrow).isEmpty()
 
 
 def test_star_join_has_no_nested_loop(spark, sf001):

@@ -38,6 +38,32 @@ def test_damaged_responses_leave_the_other_countries_loaded(spark):
     assert spark.table("refresh_test.bronze").count() == 3
 
 
+def test_a_second_day_leaves_the_first_as_stored(spark):
+    countries = spark.createDataFrame([("AA", "A")], "country_code string, country_name string")
+    categories = spark.createDataFrame([], schemas.CATEGORY_ITEMS_SCHEMA)
+    root = new_run_folder(spark, "two-days-test")
+
+    def refresh(day):
+        at = dt.datetime(2024, 1, day, 6)
+        responses = spark.createDataFrame(
+            [(day, day, at, "AA", at, 200, json.dumps({"items": [ITEM]}))],
+            "response_id long, run_id long, run_ts timestamp, country_code string, "
+            "fetched_at timestamp, http_status int, body string")
+        return dict(refresh_warehouse(spark, responses, categories, countries, root,
+                                      database="two_days_test").collect())
+
+    def files(layer):
+        return set(spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                   .load(f"{root}/{layer}").select("path").toPandas()["path"])
+
+    refresh(2)
+    layers = ["silver", "gold/fact_video_trending"]
+    stored = [files(layer) for layer in layers]
+    counts = refresh(3)
+    assert counts["silver"] == counts["fact_video_trending"] == 2
+    assert all(old and old < files(layer) for old, layer in zip(stored, layers))
+
+
 def test_a_missing_column_stops_the_gold_load(spark):
     folder = new_run_folder(spark, "no-rank")
     stored = spark.createDataFrame([], schemas.SILVER_SCHEMA).drop("rank")

@@ -21,8 +21,6 @@ SOURCE_LABEL = "chart_api"
 ENDPOINT_LABEL = "videos.list"
 CHART_LABEL = "mostPopular"
 UNKNOWN_CATEGORY = "Unknown"
-# Country codes are ISO alpha-2, which bounds any requested country list.
-MAX_COUNTRIES = 26 * 26
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -80,20 +78,11 @@ def category_lookup(items: DataFrame) -> DataFrame:
         F.max_by("title", "item_id").alias("category_name"))
 
 
-def country_codes(countries: DataFrame) -> list[str]:
-    """The requested country codes (a small fixed list; bounded by ISO alpha-2)."""
-    codes = sorted({r[0] for r in countries.select("country_code").collect()})
-    if len(codes) > MAX_COUNTRIES:
-        raise ValueError("country list exceeds the ISO alpha-2 bound")
-    return codes
-
-
 def requested_pairs(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """Every (run_id, country_code) pair a run was meant to request."""
-    codes = country_codes(countries)
-    runs = responses.select("run_id").distinct()
-    return runs.select("run_id", F.explode(
-        F.array(*[F.lit(c) for c in codes]).cast("array<string>")).alias("country_code"))
+    codes = countries.agg(F.collect_set("country_code")).scalar()
+    return (responses.select("run_id").distinct().withColumn("_codes", codes)
+            .select("run_id", F.explode("_codes").alias("country_code")))
 
 
 def quarantine(responses: DataFrame, countries: DataFrame) -> DataFrame:

@@ -131,12 +131,12 @@ def day_version_keys(days: DataFrame, history: DataFrame) -> DataFrame:
     table: an equi-join on channel_id with the date bounds as a residual
     condition, never a nested loop.
     """
-    h = history.select("channel_id", "channel_key", F.col("channel_name").alias("version_name"),
-                       "valid_from", "valid_to")
-    cond = ((days["channel_id"] == h["channel_id"]) & (h["valid_from"] <= days["day"])
-            & (h["valid_to"].isNull() | (days["day"] <= h["valid_to"])))
-    return days.join(h, cond).select(days["channel_id"], days["day"], "channel_key",
-                                     "version_name", "valid_from")
+    versions = history.select("channel_id", "channel_key", "valid_from", "valid_to",
+                              F.col("channel_name").alias("version_name"))
+    valid = ((F.col("valid_from") <= F.col("day"))
+             & (F.col("valid_to").isNull() | (F.col("day") <= F.col("valid_to"))))
+    return (days.select("channel_id", "day").join(versions, "channel_id").filter(valid)
+            .select("channel_id", "day", "channel_key", "version_name", "valid_from"))
 
 
 def initial_history(silver_dedup: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,105 +1,69 @@
 """How videos spread between countries: pairwise chart overlap and a PageRank.
 
-Both questions compare every pair of countries.  Instead of emitting one
-row per pair of countries inside each video's group, every (video,
-country) row carries the small array of the video's other countries, and
-one aggregation per country counts how often each code occurs in it.  The
-country list is read from the data; country codes are ISO alpha-2, so it
-has at most 26 x 26 entries and each array at most that many.
+Both questions compare pairs of countries.  A video's countries form one small
+array (at most one entry per country), and pairs are counted map-side as the
+arrays are expanded, so what is shuffled never exceeds the pairs of countries.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.operators.reports import _present, video_first_dates
 
-MAX_COUNTRIES = 26 * 26
-
-
-def _country_list(rows: DataFrame) -> list[str]:
-    codes = sorted(r[0] for r in rows.select("country_code").distinct().collect())
-    if len(codes) > MAX_COUNTRIES:
-        raise ValueError(f"{len(codes)} country codes exceed the ISO alpha-2 bound")
-    return codes
-
-
-def _per_country_counts(rows: DataFrame, group: list[str], others: F.Column,
-                        codes: list[str]) -> DataFrame:
-    """For each row's country, count rows whose ``others`` array holds each code."""
-    return rows.groupBy(*group).agg(
-        *[F.sum(F.array_contains(others, c).cast("int")).alias(f"c{i}") for i, c in enumerate(codes)])
-
-
-def _unpivot(df: DataFrame, keys: list[str], codes: list[str], name: str) -> DataFrame:
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias(name), F.col(f"c{i}").alias("n"))
-                                for i, c in enumerate(codes)]))
-    return df.select(*keys, cells.alias("_x")).select(*keys, "_x.*")
-
 
 def country_chart_overlap(s: DataFrame) -> DataFrame:
     """Mean daily Jaccard overlap of the video sets of each pair of countries.
 
-    Each (video, day, country) row carries the other countries that video
-    charted in that day (at most one entry per country); summing, per day
-    and country, whether each code appears gives the intersections without
-    emitting a row per pair.
+    Most videos chart in the same few combinations of countries, so the
+    videos of each combination and day are counted first; sizes and shared
+    videos both come from that small table.
     """
-    rows = (_present(s, "video_id", "ingestion_date")
-            .select("video_id", "ingestion_date", "country_code").distinct())
-    codes = _country_list(rows)
-    spark = s.sparkSession
-    if len(codes) < 2:
-        return spark.createDataFrame([], "country_a string, country_b string, shared_dates bigint, "
-                                         "mean_jaccard double, common_entries bigint")
-    w = Window.partitionBy("video_id", "ingestion_date")
-    tagged = rows.withColumn("_others", F.collect_set("country_code").over(w))
-    inter = _unpivot(_per_country_counts(tagged, ["ingestion_date", "country_code"],
-                                         F.col("_others"), codes),
-                     ["ingestion_date", "country_code"], codes, "country_b")
-    sizes = rows.groupBy("ingestion_date", "country_code").agg(F.count(F.lit(1)).alias("na"))
-    sizes_b = sizes.select("ingestion_date", F.col("country_code").alias("country_b"),
-                           F.col("na").alias("nb"))
-    pairs = (inter.withColumnRenamed("country_code", "country_a").withColumnRenamed("n", "x")
-             .filter(F.col("country_a") < F.col("country_b"))
-             .join(sizes.withColumnRenamed("country_code", "country_a"), ["ingestion_date", "country_a"])
-             .join(sizes_b, ["ingestion_date", "country_b"]))
-    jac = F.col("x").cast("double") / (F.col("na") + F.col("nb") - F.col("x")).cast("double")
-    return (pairs.groupBy("country_a", "country_b").agg(
-        F.count(F.lit(1)).alias("shared_dates"), F.avg(jac).alias("mean_jaccard"),
-        F.sum("x").cast("bigint").alias("common_entries")))
-
-
-def spread_edges(s: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Edges a -> b weighted by videos whose first date in a precedes that in b.
-
-    Each (video, country b) row carries the countries where the video
-    charted strictly earlier (at most one entry per country), and a
-    per-country aggregate counts how often each code appears.
+    combinations = (_present(s, "video_id", "ingestion_date").groupBy("video_id", "ingestion_date")
+                    .agg(F.array_sort(F.collect_set("country_code")).alias("countries"))
+                    .groupBy("ingestion_date", "countries").agg(F.count(F.lit(1)).alias("n")))
+    sizes = (combinations.select("ingestion_date", F.explode("countries").alias("country"), "n")
+             .groupBy("ingestion_date", "country").agg(F.sum("n").alias("size")))
+    shared = (combinations
+              .select("ingestion_date", "countries", "n", F.explode("countries").alias("country_a"))
+              .select("ingestion_date", "country_a", "n", F.explode(
+                  F.filter("countries", lambda c: c > F.col("country_a"))).alias("country_b"))
+              .groupBy("ingestion_date", "country_a", "country_b").agg(F.sum("n").alias("x")))
+    a = sizes.select("ingestion_date", F.col("country").alias("country_a"), F.col("size").alias("na"))
+    b = sizes.select("ingestion_date", F.col("country").alias("country_b"), F.col("size").alias("nb"))
+    pairs = (a.join(b, "ingestion_date").filter(F.col("country_a") < F.col("country_b"))
+             .join(shared, ["ingestion_date", "country_a", "country_b"], "left")
+             .withColumn("x", F.coalesce("x", F.lit(0))))
+    jaccard = F.col("x").cast("double") / (F.col("na") + F.col("nb") - F.col("x"))
+    return pairs.groupBy("country_a", "country_b").agg(
+        F.count(F.lit(1)).alias("shared_dates"), F.avg(jaccard).alias("mean_jaccard"),
+        F.sum("x").cast("bigint").alias("common_entries"))
+
+
+def spread_edges(s: DataFrame) -> DataFrame:
+    """Edges src -> dst weighted by videos whose first date in src precedes that in dst.
+
+    Every country also has an edge of weight 0 to itself, so that countries
+    without any other edge are in the graph.
     """
-    firsts = video_first_dates(s)
-    codes = _country_list(firsts)
-    if not codes:
-        return s.sparkSession.createDataFrame([], "src string, dst string, weight bigint"), codes
-    w = Window.partitionBy("video_id")
-    tagged = firsts.withColumn("_all", F.collect_list(F.struct("first_date", "country_code")).over(w))
-    earlier = F.transform(F.filter("_all", lambda x: x["first_date"] < F.col("first_date")),
-                          lambda x: x["country_code"])
-    counts = _per_country_counts(tagged.withColumn("_earlier", earlier), ["country_code"],
-                                 F.col("_earlier"), codes)
-    edges = (_unpivot(counts, ["country_code"], codes, "src")
-             .select("src", F.col("country_code").alias("dst"), F.col("n").cast("bigint").alias("weight"))
-             .filter(F.col("weight") > 0))
-    return edges, codes
-
-
-def pagerank(codes: list[str], damping: float = 0.85, tol: float = 1e-13, max_iter: int = 1000):
+    per_video = video_first_dates(s).groupBy("video_id").agg(
+        F.collect_list(F.struct("first_date", "country_code")).alias("charts"))
+    return (per_video.select("charts", F.explode("charts").alias("to"))
+            .select("to", F.explode(F.filter(
+                "charts", lambda c: (c["first_date"] < F.col("to.first_date"))
+                | (c["country_code"] == F.col("to.country_code")))).alias("from"))
+            .groupBy(F.col("from.country_code").alias("src"), F.col("to.country_code").alias("dst"))
+            .agg(F.count_if(F.col("from.first_date") < F.col("to.first_date")).alias("weight")))
+
+
+def pagerank(damping: float = 0.85, tol: float = 1e-13, max_iter: int = 1000):
     """Build the pandas function that ranks the nodes of one weighted edge table."""
 
     def rank(edges: pd.DataFrame) -> pd.DataFrame:
+        codes = sorted({*edges["src"], *edges["dst"]})
         n = len(codes)
         index = {c: i for i, c in enumerate(codes)}
         m = np.zeros((n, n))
@@ -127,19 +91,8 @@ def pagerank(codes: list[str], damping: float = 0.85, tol: float = 1e-13, max_it
 def country_spread_rank(s: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of countries over the 'charted here first' graph.
 
-    The graph has at most one node per country code, so the fixed point is
-    solved in one pandas task over the aggregated edge table.
+    The graph has one node per country, so the fixed point is solved in one
+    pandas task over the aggregated edge table.
     """
-    edges, codes = spread_edges(s)
-    spark = s.sparkSession
-    if not codes:
-        return spark.createDataFrame([], "country_code string, score double, position int")
-    seed = spark.createDataFrame([("", "", 0)], "src string, dst string, weight bigint")
-    table = edges.unionByName(seed).withColumn("_g", F.lit(0))
-    fn = pagerank(codes, damping)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf[pdf["src"] != ""])
-
-    return table.groupBy("_g").applyInPandas(
-        solve, "country_code string, score double, position int")
+    return spread_edges(s).withColumn("graph", F.lit(0)).groupBy("graph").applyInPandas(
+        pagerank(damping), "country_code string, score double, position int")

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendhouse.operators.dedup import dedup_observations
+from trendhouse.schemas import SILVER_COLUMNS
 from trendhouse.session import prepare_session
 from trendhouse.sources.tables import read_observations
 
 
-def deduplicated_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver observations of ``folder`` with one row per video, country and day."""
+def deduplicated_observations(spark: SparkSession, folder: str,
+                              columns: Iterable[str] = SILVER_COLUMNS) -> DataFrame:
+    """Silver observations of ``folder`` with one row per video, country and day.
+
+    Only the key and ``columns`` are returned; naming few keeps the scan narrow.
+    """
+    prepare_session(spark)
+    return dedup_observations(read_observations(spark, folder), columns)
+
+
+def video_timelines(spark: SparkSession, folder: str, columns: Iterable[str] = ()) -> DataFrame:
+    """The same rows, shuffled once so that a video's days in a country lie together.
+
+    Deduplication and windows over (video, country) both use that one shuffle.
+    """
     prepare_session(spark)
-    return dedup_observations(read_observations(spark, folder))
+    rows = read_observations(spark, folder).repartition("video_id", "country_code")
+    return dedup_observations(rows, columns)
 
 
 # DuckDB form of the same deduplication, used by the DuckDB statements of the

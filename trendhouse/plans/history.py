@@ -14,8 +14,12 @@ from trendhouse.session import new_run_folder
 from trendhouse.sources.store import Warehouse
 
 
+#: The columns that channel history is derived from, beside the key.
+NAME_COLUMNS = ["channel_id", "channel_name", "rank", "ingestion_timestamp"]
+
+
 def _history(spark: SparkSession, folder: str):
-    s = deduplicated_observations(spark, folder)
+    s = deduplicated_observations(spark, folder, NAME_COLUMNS)
     history, days = initial_history(s)
     return s, history, days
 
@@ -28,7 +32,7 @@ def scd2_channel_initial_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_rename_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    s = deduplicated_observations(spark, folder)
+    s = deduplicated_observations(spark, folder, NAME_COLUMNS)
     return rename_events(versions_from_days(channel_days(s)))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendhouse.operators import longevity, reports, spread
-from trendhouse.plans.common import DEDUP_SQL, deduplicated_observations
+from trendhouse.plans.common import DEDUP_SQL, deduplicated_observations, video_timelines
 from trendhouse.sources.tables import read_chart_countries, read_observations
 
 
@@ -27,7 +27,8 @@ DEDUP_OBSERVATIONS_SQL = "WITH " + DEDUP_SQL + " SELECT * FROM s"
 
 
 def category_chart_share_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_chart_share(deduplicated_observations(spark, folder))
+    return reports.category_chart_share(
+        deduplicated_observations(spark, folder, ["rank", "category_id", "category_name"]))
 
 
 CATEGORY_CHART_SHARE_SQL = _with_s("""
@@ -42,7 +43,8 @@ FROM per p JOIN names n USING (category_id)""")
 
 
 def channel_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.channel_leaderboard(deduplicated_observations(spark, folder))
+    return reports.channel_leaderboard(
+        deduplicated_observations(spark, folder, ["channel_id", "rank"]))
 
 
 CHANNEL_LEADERBOARD_SQL = _with_s("""
@@ -57,7 +59,7 @@ SELECT country_code, month, CAST(position AS INT) AS position, channel_id, appea
 
 
 def video_trending_streaks_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trending_streaks(deduplicated_observations(spark, folder))
+    return reports.trending_streaks(video_timelines(spark, folder, ["rank"]))
 
 
 _STREAKS = """
@@ -72,7 +74,7 @@ VIDEO_TRENDING_STREAKS_SQL = _with_s(_STREAKS + " SELECT * FROM streaks")
 
 
 def longest_streaks_top10_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.longest_streaks(deduplicated_observations(spark, folder))
+    return reports.longest_streaks(video_timelines(spark, folder, ["rank"]))
 
 
 LONGEST_STREAKS_TOP10_SQL = _with_s(_STREAKS + """,
@@ -83,7 +85,7 @@ SELECT country_code, CAST(position AS INT) AS position, video_id, streak_start,
 
 
 def daily_view_gains_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_view_gains(deduplicated_observations(spark, folder))
+    return reports.daily_view_gains(video_timelines(spark, folder, ["view_count"]))
 
 
 _GAINS = """
@@ -99,7 +101,7 @@ SELECT video_id, country_code, ingestion_date, view_count, prev_date,
 
 
 def view_count_regressions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.view_count_regressions(deduplicated_observations(spark, folder))
+    return reports.view_count_regressions(video_timelines(spark, folder, ["view_count"]))
 
 
 VIEW_COUNT_REGRESSIONS_SQL = _with_s(_GAINS + """
@@ -108,7 +110,7 @@ SELECT video_id, country_code, ingestion_date, view_count, prev_date, prev_views
 
 
 def rank_movement_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rank_movement(deduplicated_observations(spark, folder))
+    return reports.rank_movement(video_timelines(spark, folder, ["rank"]))
 
 
 RANK_MOVEMENT_SQL = _with_s("""
@@ -120,7 +122,7 @@ SELECT *, CAST(prev_rank - rank AS INT) AS movement, prev_rank IS NULL AS is_new
 
 
 def chart_churn_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.chart_churn(deduplicated_observations(spark, folder))
+    return reports.chart_churn(video_timelines(spark, folder))
 
 
 CHART_CHURN_SQL = _with_s("""
@@ -139,7 +141,7 @@ FROM both_days b LEFT JOIN stay USING (country_code, d)""")
 
 
 def first_appearances_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.first_appearances_per_day(deduplicated_observations(spark, folder))
+    return reports.first_appearances_per_day(video_timelines(spark, folder))
 
 
 FIRST_APPEARANCES_PER_DAY_SQL = _with_s("""
@@ -166,7 +168,8 @@ WHERE NOT EXISTS (SELECT 1 FROM observations o WHERE o.country_code = g.country_
 
 
 def daily_top_channel_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_top_channel(deduplicated_observations(spark, folder))
+    return reports.daily_top_channel(
+        deduplicated_observations(spark, folder, ["channel_id", "rank"]))
 
 
 DAILY_TOP_CHANNEL_SQL = _with_s("""
@@ -183,7 +186,7 @@ FROM top t JOIN tot o USING (country_code, ingestion_date) WHERE n = 1""")
 
 def silver_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_observations(spark, folder)
-    return reports.silver_quality_report(raw, deduplicated_observations(spark, folder))
+    return reports.silver_quality_report(raw, deduplicated_observations(spark, folder, []))
 
 
 SILVER_QUALITY_REPORT_SQL = _with_s("""
@@ -204,7 +207,9 @@ FROM r JOIN k ON r.country_code = k.country_code
 
 
 def engagement_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.engagement_by_category(deduplicated_observations(spark, folder))
+    return reports.engagement_by_category(
+        deduplicated_observations(spark, folder, ["category_id", "view_count", "like_count",
+                                                  "ingestion_timestamp"]))
 
 
 ENGAGEMENT_BY_CATEGORY_SQL = _with_s("""
@@ -217,7 +222,7 @@ FROM l WHERE n = 1 GROUP BY category_id""")
 
 
 def rolling_7day_channel_entries_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rolling_channel_entries(deduplicated_observations(spark, folder))
+    return reports.rolling_channel_entries(deduplicated_observations(spark, folder, ["channel_id"]))
 
 
 ROLLING_7DAY_CHANNEL_ENTRIES_SQL = _with_s("""
@@ -230,7 +235,8 @@ GROUP BY a.channel_id, a.ingestion_date, a.entries_day""")
 
 
 def channel_country_reach_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.channel_country_reach(deduplicated_observations(spark, folder))
+    return reports.channel_country_reach(
+        deduplicated_observations(spark, folder, ["channel_id", "rank"]))
 
 
 CHANNEL_COUNTRY_REACH_SQL = _with_s("""
@@ -242,7 +248,7 @@ FROM s WHERE channel_id IS NOT NULL AND ingestion_date IS NOT NULL GROUP BY chan
 
 
 def nested_daily_charts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.nested_daily_charts(deduplicated_observations(spark, folder))
+    return reports.nested_daily_charts(deduplicated_observations(spark, folder, ["rank"]))
 
 
 NESTED_DAILY_CHARTS_SQL = _with_s("""
@@ -255,15 +261,16 @@ SELECT country_code, ingestion_date, full_chart[1:50] AS chart, chart_size,
 
 
 def approx_distinct_videos_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_videos(deduplicated_observations(spark, folder))
+    return reports.approx_distinct_videos(deduplicated_observations(spark, folder, []))
 
 
 def approx_view_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_view_quantiles(deduplicated_observations(spark, folder))
+    return reports.approx_view_quantiles(
+        deduplicated_observations(spark, folder, ["category_id", "view_count"]))
 
 
 def cross_country_spread_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cross_country_spread(deduplicated_observations(spark, folder))
+    return reports.cross_country_spread(deduplicated_observations(spark, folder, []))
 
 
 CROSS_COUNTRY_SPREAD_SQL = _with_s("""
@@ -279,7 +286,8 @@ FROM o GROUP BY video_id""")
 
 
 def publish_to_chart_latency_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.publish_to_chart_latency(deduplicated_observations(spark, folder))
+    return reports.publish_to_chart_latency(
+        deduplicated_observations(spark, folder, ["published_at", "ingestion_timestamp"]))
 
 
 PUBLISH_TO_CHART_LATENCY_SQL = _with_s("""
@@ -291,7 +299,8 @@ FROM r WHERE n = 1""")
 
 
 def video_lifetime_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.video_lifetime_summary(deduplicated_observations(spark, folder))
+    return reports.video_lifetime_summary(
+        deduplicated_observations(spark, folder, ["view_count", "rank"]))
 
 
 VIDEO_LIFETIME_SUMMARY_SQL = _with_s("""
@@ -303,7 +312,8 @@ FROM s WHERE video_id IS NOT NULL AND ingestion_date IS NOT NULL GROUP BY video_
 
 
 def top_videos_by_peak_views_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_videos_by_peak_views(deduplicated_observations(spark, folder))
+    return reports.top_videos_by_peak_views(
+        deduplicated_observations(spark, folder, ["view_count"]))
 
 
 TOP_VIDEOS_BY_PEAK_VIEWS_SQL = _with_s("""
@@ -316,7 +326,8 @@ SELECT month, CAST(position AS INT) AS position, video_id, peak_views FROM r WHE
 
 
 def monthly_country_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_country_summary(deduplicated_observations(spark, folder))
+    return reports.monthly_country_summary(
+        deduplicated_observations(spark, folder, ["channel_id", "rank"]))
 
 
 MONTHLY_COUNTRY_SUMMARY_SQL = _with_s("""
@@ -331,7 +342,8 @@ FROM r LEFT JOIN nv USING (country_code, month) GROUP BY country_code, month""")
 
 
 def category_country_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_country_rollup(deduplicated_observations(spark, folder))
+    return reports.category_country_rollup(
+        deduplicated_observations(spark, folder, ["category_id"]))
 
 
 CATEGORY_COUNTRY_ROLLUP_SQL = _with_s("""
@@ -343,7 +355,7 @@ FROM r GROUP BY GROUPING SETS ((country_code, category_id), (country_code), (cat
 
 
 def weekday_appearances_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_appearances(deduplicated_observations(spark, folder))
+    return reports.weekday_appearances(deduplicated_observations(spark, folder, []))
 
 
 WEEKDAY_APPEARANCES_SQL = _with_s("""
@@ -355,7 +367,7 @@ FROM s WHERE ingestion_date IS NOT NULL GROUP BY ALL""")
 
 
 def duration_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.duration_profile(deduplicated_observations(spark, folder))
+    return reports.duration_profile(deduplicated_observations(spark, folder, ["duration_seconds"]))
 
 
 DURATION_PROFILE_SQL = _with_s("""
@@ -367,7 +379,8 @@ SELECT *, entries / sum(entries) OVER (PARTITION BY country_code) AS share FROM
 
 
 def format_mix_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.format_mix_by_country(deduplicated_observations(spark, folder))
+    return reports.format_mix_by_country(
+        deduplicated_observations(spark, folder, ["definition", "caption"]))
 
 
 FORMAT_MIX_BY_COUNTRY_SQL = _with_s("""
@@ -378,7 +391,7 @@ FROM s WHERE ingestion_date IS NOT NULL GROUP BY country_code""")
 
 
 def title_edit_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.title_edit_events(deduplicated_observations(spark, folder))
+    return reports.title_edit_events(deduplicated_observations(spark, folder, ["title", "rank"]))
 
 
 TITLE_EDIT_EVENTS_SQL = _with_s("""
@@ -390,7 +403,7 @@ SELECT video_id, CAST(version_no AS INT) AS version_no, title, k[1] AS first_see
 
 
 def country_chart_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
-    return spread.country_chart_overlap(deduplicated_observations(spark, folder))
+    return spread.country_chart_overlap(deduplicated_observations(spark, folder, []))
 
 
 COUNTRY_CHART_OVERLAP_SQL = _with_s("""
@@ -409,7 +422,7 @@ FROM j GROUP BY ca, cb""")
 
 
 def country_spread_rank_job(spark: SparkSession, folder: str) -> DataFrame:
-    return spread.country_spread_rank(deduplicated_observations(spark, folder))
+    return spread.country_spread_rank(deduplicated_observations(spark, folder, []))
 
 
 def predict_chart_longevity_job(spark: SparkSession, folder: str) -> DataFrame:

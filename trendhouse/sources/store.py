@@ -5,7 +5,7 @@ Layout under one root folder (on a cluster, a folder under the shared
 
 * ``bronze/country=CC/date=YYYY-MM-DD/``  one JSON document per country and day
 * ``silver/country_code=CC/ingestion_date=YYYY-MM-DD/``  Parquet
-* ``gold/<dimension>/``  unpartitioned Parquet, replaced through a staged copy
+* ``gold_versions/<dimension>/<version>/``  unpartitioned Parquet; the last marked one counts
 * ``gold/fact_video_trending/ingestion_date=YYYY-MM-DD/``  Parquet
 * ``gold/channel_days/day=YYYY-MM-DD/``  one chosen channel name per channel
   and day, used to rebuild channel history when a late day arrives
@@ -81,14 +81,8 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 class Warehouse:
     """The stored layers of one warehouse root and the writers for them."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 files_per_partition: int = 1):
-        """``files_per_partition`` spreads each stored day (or country and
-        day) over that many write tasks and files; raise it so that one
-        day's rows divided by it fit comfortably in one task (a few
-        hundred MB per file)."""
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.files_per_partition = max(1, int(files_per_partition))
         self.root = root.rstrip("/")
         self.database = database or f"trendhouse_{uuid.uuid4().hex[:10]}"
         self._registered: set[str] = set()
@@ -150,18 +144,15 @@ class Warehouse:
                 .option("multiLine", "true" if multiline else "false")
                 .json(self.bronze_path))
 
-    def _spread(self, df: DataFrame, partitions: list[str], spread_by: list[str]) -> DataFrame:
-        """Shuffle rows so each stored partition is written by a bounded set of tasks."""
-        cols = [F.col(c) for c in partitions]
-        if self.files_per_partition > 1:
-            cols.append(F.pmod(F.xxhash64(*spread_by), F.lit(self.files_per_partition)))
-        return df.repartition(*cols)
+    @staticmethod
+    def _balanced(df: DataFrame, partitions: list[str]) -> DataFrame:
+        """Gather each stored partition's rows; Spark splits the large ones over several tasks."""
+        return df.hint("rebalance", *[F.col(c) for c in partitions])
 
     # -- Silver ------------------------------------------------------------
     def write_silver(self, silver: DataFrame) -> None:
         """Replace only the (country_code, ingestion_date) partitions present."""
-        (self._spread(silver.select(*schemas.SILVER_COLUMNS), schemas.SILVER_PARTITIONS,
-                      ["video_id"])
+        (self._balanced(silver.select(*schemas.SILVER_COLUMNS), schemas.SILVER_PARTITIONS)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*schemas.SILVER_PARTITIONS)
@@ -248,7 +239,7 @@ class Warehouse:
                 .select(*schemas.FACT_COLUMNS))
 
     def _replace_days(self, table: str, schema: StructType, column: str, rows: DataFrame,
-                      days: list | None, spread_by: list[str]) -> None:
+                      days: list | None) -> None:
         """Replace the day partitions of ``days`` with ``rows``; keep all other days.
 
         Rows are written with dynamic partition overwrite, so untouched days
@@ -258,8 +249,7 @@ class Warehouse:
         """
         seen = Observation(f"{table}_days_{uuid.uuid4().hex[:8]}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out = (self._spread(typed, [column], spread_by)
-               .observe(seen, F.collect_set(column).alias("days")))
+        out = self._balanced(typed.observe(seen, F.collect_set(column).alias("days")), [column])
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column)
@@ -280,13 +270,11 @@ class Warehouse:
         ``rows`` are the new fact rows; ``dates`` lists every date being
         loaded, and a listed date without rows is cleared.
         """
-        self._replace_days(FACT_TABLE, schemas.FACT_SCHEMA, "ingestion_date", rows, dates,
-                           ["video_key", "country_key"])
+        self._replace_days(FACT_TABLE, schemas.FACT_SCHEMA, "ingestion_date", rows, dates)
 
     def write_channel_days(self, rows: DataFrame, days: list) -> None:
         """Replace the chosen channel names of ``days``; other days stay as stored."""
-        self._replace_days("channel_days", schemas.CHANNEL_DAY_SCHEMA, "day", rows, days,
-                           ["channel_id"])
+        self._replace_days("channel_days", schemas.CHANNEL_DAY_SCHEMA, "day", rows, days)
 
     # -- catalog -----------------------------------------------------------
     def _create_database(self) -> None:

@@ -11,19 +11,15 @@ day instead of being dropped.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DateType, IntegerType, LongType, StringType, StructField, StructType,
-)
 
 from trendhouse.operators.silver import explode_records, project_silver
 from trendhouse.plans.gold import load_gold_batch
 from trendhouse.schemas import BRONZE_DOCS_SCHEMA, SILVER_SCHEMA
-from trendhouse.sources.store import Warehouse, read_or_empty, remove_own_folder
+from trendhouse.sources.store import Warehouse
 from trendhouse.streaming.upsert import read_daily_store, upsert_observations
 
 
@@ -45,12 +41,6 @@ def bronze_to_silver_stream(spark: SparkSession, source: str, wh: Warehouse, che
     return _start(stream, handle, checkpoint, once)
 
 
-COUNTS_SCHEMA = StructType([
-    StructField("country_code", StringType()), StructField("ingestion_date", DateType()),
-    StructField("entries", LongType()), StructField("distinct_videos", LongType()),
-    StructField("best_rank", IntegerType())])
-
-
 def chart_counts(silver: DataFrame) -> DataFrame:
     """Entries, distinct videos and best rank per country and day of deduplicated Silver."""
     return (silver.filter(F.col("ingestion_date").isNotNull())
@@ -66,8 +56,7 @@ def chart_counts_stream(spark: SparkSession, source: str, store: Warehouse, coun
 
     Each batch is upserted into the deduplicated store; the counts of the
     days it touched are recomputed from the store and replace those days'
-    rows of the counts table (one row per country and day, a small table
-    that is staged and then replaced whole).
+    folders of the counts table; other days are left as they are.
     """
     stream = (spark.readStream.schema(SILVER_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
@@ -78,12 +67,9 @@ def chart_counts_stream(spark: SparkSession, source: str, store: Warehouse, coun
         if not days:
             return
         touched = read_daily_store(store).filter(F.col("ingestion_date").isin(days))
-        fresh = chart_counts(touched)
-        kept = read_or_empty(spark, counts_path, COUNTS_SCHEMA).filter(~F.col("ingestion_date").isin(days))
-        staging = f"{store.root}/_staging/counts-{uuid.uuid4().hex[:12]}"
-        kept.unionByName(fresh).coalesce(1).write.mode("overwrite").parquet(staging)
-        spark.read.schema(COUNTS_SCHEMA).parquet(staging).write.mode("overwrite").parquet(counts_path)
-        remove_own_folder(spark, staging)
+        (chart_counts(touched).hint("rebalance", F.col("ingestion_date"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingestion_date").parquet(counts_path))
 
     return _start(stream, handle, checkpoint, once)
 

@@ -72,7 +72,7 @@ def upsert_observations(wh: Warehouse, arrivals: DataFrame, by_country: bool = T
     if by_country:
         wh.write_silver(staged)
     else:
-        (staged.repartition("ingestion_date").write.mode("overwrite")
+        (staged.hint("rebalance", F.col("ingestion_date")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date")
          .parquet(daily_store_path(wh)))
     remove_own_folder(spark, staging)
