@@ -7,8 +7,9 @@ import pytest
 
 from trendhouse import schemas
 from trendhouse.plans.gold_jobs import build_gold_job
-from trendhouse.plans.ingest import refresh_warehouse
+from trendhouse.plans.ingest import refresh_warehouse, trace_chart_days
 from trendhouse.session import new_run_folder
+from trendhouse.sources.store import Warehouse
 
 ITEM = {"id": "v1", "snippet": {"publishedAt": "2024-01-01T00:00:00Z", "channelId": "c1",
                                 "title": "t", "channelTitle": "C", "categoryId": "1"},
@@ -70,3 +71,32 @@ def test_a_missing_column_stops_the_gold_load(spark):
     stored.write.parquet(f"{folder}/observations.parquet")
     with pytest.raises(ValueError, match="rank"):
         build_gold_job(spark, folder)
+
+
+def test_reruns_of_a_day(spark):
+    """A later empty chart clears the stored day; a run that fails everywhere changes nothing."""
+    countries = spark.createDataFrame([("AA", "A"), ("BB", "B")],
+                                      "country_code string, country_name string")
+    categories = spark.createDataFrame([], schemas.CATEGORY_ITEMS_SCHEMA)
+    root = new_run_folder(spark, "reruns-test")
+    chart, empty = json.dumps({"items": [ITEM]}), json.dumps({"items": []})
+    before, seen = dt.datetime(2024, 1, 1), []
+
+    def refresh(hour, bodies):
+        at = dt.datetime(2024, 1, 2, hour)
+        rows = [(10 * hour + i, hour, at, code, at, 200 if body else 500, body)
+                for i, (code, body) in enumerate(bodies.items())]
+        if not seen:  # the first refresh also has an earlier day
+            rows.append((0, 0, before, "AA", before, 200, chart))
+        seen.extend(rows)
+        refresh_warehouse(spark, spark.createDataFrame(rows, schemas.CHART_RESPONSES_SCHEMA),
+                          categories, countries, root, database="reruns_test")
+        traced = trace_chart_days(Warehouse(spark, root), spark.createDataFrame(
+            seen, schemas.CHART_RESPONSES_SCHEMA), countries)
+        return {r.country_code: (r.loaded_at.hour, r.videos, r.silver_rows, r.fact_rows, r.quarantined)
+                for r in traced.filter("ingestion_date = '2024-01-02'").collect()}
+
+    assert refresh(1, {"AA": chart, "BB": chart}) == {"AA": (1, 1, 1, 1, 0), "BB": (1, 1, 1, 1, 0)}
+    assert refresh(2, {"AA": empty, "BB": None}) == {"AA": (2, 0, 0, 0, 0), "BB": (1, 1, 1, 1, 1)}
+    assert refresh(3, {"AA": None, "BB": None}) == {"AA": (2, 0, 0, 0, 1), "BB": (1, 1, 1, 1, 2)}
+    assert refresh(4, {"BB": empty})["BB"] == (4, 0, 0, 0, 2)

@@ -34,6 +34,7 @@ CASES = [
     (R.duration_profile_job, R.DURATION_PROFILE_SQL),
     (R.format_mix_by_country_job, R.FORMAT_MIX_BY_COUNTRY_SQL),
     (R.title_edit_events_job, R.TITLE_EDIT_EVENTS_SQL),
+    (R.rising_title_words_job, R.RISING_TITLE_WORDS_SQL),
     (R.country_chart_overlap_job, R.COUNTRY_CHART_OVERLAP_SQL),
 ]
 
@@ -49,6 +50,7 @@ def test_report_matches_sql(spark, request, scale, job, sql):
 
 HISTORY_CASES = [
     (H.scd2_channel_initial_job, H.SCD2_CHANNEL_INITIAL_SQL),
+    (H.channel_days_job, H.CHANNEL_DAYS_SQL),
     (H.channel_rename_events_job, H.CHANNEL_RENAME_EVENTS_SQL),
     (H.current_channel_names_job, H.CURRENT_CHANNEL_NAMES_SQL),
     (H.channel_name_as_of_job, H.CHANNEL_NAME_AS_OF_SQL),

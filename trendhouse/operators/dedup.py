@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from trendhouse.schemas import SILVER_COLUMNS, SILVER_KEY
 
 
-def dedup_observations(silver: DataFrame, columns: Iterable[str] = SILVER_COLUMNS) -> DataFrame:
+def dedup_observations(silver: DataFrame, columns: Iterable[str] = SILVER_COLUMNS,
+                       beside: Iterable[str] = ()) -> DataFrame:
     """One row per (video_id, country_code, ingestion_date), NULL matching NULL.
 
     The kept row has the latest ``ingestion_timestamp`` (NULL oldest), then
@@ -22,17 +23,20 @@ def dedup_observations(silver: DataFrame, columns: Iterable[str] = SILVER_COLUMN
     last one asked for agree on all of them, so later columns are neither
     compared nor read, and the key alone is a plain ``distinct``.
 
+    ``beside`` names further columns of ``silver`` to return with all Silver
+    columns; rows that agree in these are ordered by them.
+
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated rows are dropped map-side and only survivors move.
     """
     wanted = {*columns, *SILVER_KEY}
-    kept = [c for c in SILVER_COLUMNS if c in wanted]
+    kept = [c for c in SILVER_COLUMNS if c in wanted] + [*beside]
     if len(kept) == len(SILVER_KEY):
         return silver.select(*kept).distinct()
     compared = [c for c in SILVER_COLUMNS if c not in (*SILVER_KEY, "ingestion_timestamp", "rank")]
     last = max((i for i, c in enumerate(compared, 1) if c in wanted), default=0)
     order = ([F.col("ingestion_timestamp").desc_nulls_last(), F.col("rank").asc_nulls_last()]
-             + [F.col(c).asc_nulls_first() for c in compared[:last]])
+             + [F.col(c).asc_nulls_first() for c in [*compared[:last], *beside]])
     w = Window.partitionBy(*SILVER_KEY).orderBy(*order)
     return (silver.withColumn("_pick", F.row_number().over(w))
             .filter(F.col("_pick") == 1)

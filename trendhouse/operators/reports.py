@@ -410,3 +410,33 @@ def missing_chart_days(countries: DataFrame, raw: DataFrame) -> DataFrame:
     seen = (raw.filter(F.col("ingestion_date").isNotNull())
             .select("country_code", F.col("ingestion_date").alias("missing_date")).distinct())
     return grid.join(seen, ["country_code", "missing_date"], "left_anti")
+
+
+def rising_title_words(s: DataFrame, keep: int = 20) -> DataFrame:
+    """Title words that more videos of a country's charts have than in the week before.
+
+    Words are what white space separates in the lower-cased title.  A week is
+    compared only if the country has titles in the week before it.  Videos are
+    counted per word with a partial aggregation, so a very common word never
+    gathers its rows in one task.
+    """
+    rows = (s.filter(F.col("video_id").isNotNull() & F.col("title").isNotNull()
+                     & F.col("ingestion_date").isNotNull())
+            .withColumn("week_start", F.trunc("ingestion_date", "week")))
+    compared = rows.select("country_code", F.date_add("week_start", 7).alias("week_start")).distinct()
+    words = F.array_distinct(F.split(F.lower("title"), "[ \\t\\r\\n]+"))
+    counts = (rows.select("country_code", "week_start", "video_id", F.explode(words).alias("word"))
+              .filter(F.col("word") != "")
+              .groupBy("country_code", "week_start", "word")
+              .agg(F.count_distinct("video_id").alias("videos")))
+    by_week = Window.partitionBy("country_code", "word").orderBy("week_start")
+    last_week = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    gained = F.col("videos") - F.col("prev_videos")
+    order = Window.partitionBy("country_code", "week_start").orderBy(
+        gained.desc(), F.col("videos").desc(), "word")
+    return (counts.withColumn("prev_videos", F.when(last_week, F.lag("videos").over(by_week))
+                              .otherwise(F.lit(0)))
+            .filter(gained > 0)
+            .join(compared, ["country_code", "week_start"], "left_semi")
+            .withColumn("position", F.row_number().over(order)).filter(F.col("position") <= keep)
+            .select("country_code", "week_start", "position", "word", "videos", "prev_videos"))

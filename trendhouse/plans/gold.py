@@ -131,8 +131,11 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
             "channel_id", "day", F.col("channel_key").alias("_old"))
         after = day_version_keys(other_days, staged.history).select(
             "channel_id", "day", F.col("channel_key").alias("_new"))
-        changed = sorted(r[0] for r in before.join(after, ["channel_id", "day"], "full")
-                         .filter(~F.col("_old").eqNullSafe(F.col("_new")))
+        moved = (before.join(after, ["channel_id", "day"], "full")
+                 .filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("day", "_old"))
+        keys_in_use = (wh.read_fact().filter(F.col("ingestion_date") >= F.lit(min(dates)))
+                       .select(F.col("ingestion_date").alias("day"), F.col("channel_key").alias("_old")))
+        changed = sorted(r[0] for r in keys_in_use.join(moved, ["day", "_old"])
                          .select("day").distinct().collect())
         if changed:
             reresolve_channel_keys(wh, staged.history, staged.all_days, changed)
@@ -186,8 +189,8 @@ def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGI
                     dates: list[dt.date] | None = None) -> list[dt.date]:
     """Load one Silver batch into Gold; returns the fact dates it replaced.
 
-    ``dates`` defaults to every distinct non-NULL date of the batch.  The
-    four insert-only dimensions and the staging of the channel history do
+    ``dates`` defaults to every distinct non-NULL date of the batch; a listed
+    date without rows is cleared.  The four insert-only dimensions and the staging of the channel history do
     not depend on each other, so they run as concurrent Spark jobs; the
     fact is loaded once all of them are stored.
     """
@@ -195,7 +198,7 @@ def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGI
     batch = dedup_observations(silver).persist()
     try:
         present = batch_dates(batch)
-        if not present:
+        if not (present or dates):
             raise ValueError("Silver has no row with a non-null ingestion_date")
         load_dates = dates if dates is not None else present
         with ThreadPoolExecutor(max_workers=len(INSERT_ONLY) + 1) as pool:
@@ -229,6 +232,26 @@ def load_fact(wh: Warehouse, silver: DataFrame, dates: list[dt.date] | None = No
     return load_dates
 
 
+def rekeyed_fact_dates(wh: Warehouse, previous_history: DataFrame,
+                       loaded: list[dt.date]) -> DataFrame:
+    """The stored fact dates whose channel keys the last load changed.
+
+    ``previous_history`` is the channel history before that load, which gave
+    the fact rows of the dates ``loaded``.  Returns, for each other date with a
+    changed row: ingestion_date, changed_rows, and the number of distinct keys
+    that these rows had before and have now.
+    """
+    rows = (wh.read_fact().filter(~F.col("ingestion_date").isin(loaded))
+            .groupBy("channel_key", F.col("ingestion_date").alias("day")).agg(F.count("*").alias("n"))
+            .join(wh.read_gold("dim_channel").select("channel_key", "channel_id"), "channel_key"))
+    before = day_version_keys(rows, previous_history).withColumnRenamed("channel_key", "old_key")
+    return (rows.join(before.select("channel_id", "day", "old_key"), ["channel_id", "day"])
+            .filter("channel_key != old_key")
+            .groupBy(F.col("day").alias("ingestion_date"))
+            .agg(F.sum("n").alias("changed_rows"), F.count_distinct("old_key").alias("old_keys"),
+                 F.count_distinct("channel_key").alias("new_keys")))
+
+
 def gold_natural_view(wh: Warehouse) -> DataFrame:
     """Stored fact rows with natural keys beside their surrogate keys."""
     return fact_with_natural_keys(

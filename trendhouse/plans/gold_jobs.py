@@ -15,7 +15,7 @@ from trendhouse.operators.audit import audit_gold
 from trendhouse.operators.checks import require_columns
 from trendhouse.plans.gold import gold_natural_view, load_gold_batch, table_counts
 from trendhouse.plans.history import HISTORY_SQL
-from trendhouse.schemas import GOLD_DIM_COLUMNS
+from trendhouse.schemas import GOLD_DIM_COLUMNS, SILVER_SCHEMA
 from trendhouse.session import new_run_folder, prepare_session
 from trendhouse.sources.store import Warehouse
 from trendhouse.sources.tables import read_observations, table_path
@@ -23,12 +23,21 @@ from trendhouse.sources.tables import read_observations, table_path
 log = logging.getLogger("trendhouse")
 
 
+def load_stored_silver(wh: Warehouse, path: str) -> None:
+    """Load Gold from a stored Silver table.
+
+    Raises ``ValueError``, before any Gold table is written, if the table
+    itself lacks a Silver column (all are named) or has no date.
+    """
+    require_columns(wh.spark.read.parquet(path))
+    load_gold_batch(wh, wh.spark.read.schema(SILVER_SCHEMA).parquet(path))
+
+
 def first_gold_load(spark: SparkSession, folder: str, label: str = "gold") -> Warehouse:
     """Load the whole observations table of ``folder`` into a new warehouse."""
     prepare_session(spark)
     wh = Warehouse(spark, new_run_folder(spark, label))
-    require_columns(spark.read.parquet(table_path(folder, "observations")))  # as stored
-    load_gold_batch(wh, read_observations(spark, folder))
+    load_stored_silver(wh, table_path(folder, "observations"))
     counts = table_counts(wh)
     for table, n in counts.items():
         log.info("gold table %s: %d rows", table, n)

@@ -31,6 +31,12 @@ def scd2_channel_initial_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.replace_gold("dim_channel", history)
 
 
+def channel_days_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The name that stands for each channel on each day; channel history follows from it."""
+    days = channel_days(deduplicated_observations(spark, folder, NAME_COLUMNS))
+    return days.select("channel_id", F.col("day").alias("ingestion_date"), "channel_name")
+
+
 def channel_rename_events_job(spark: SparkSession, folder: str) -> DataFrame:
     s = deduplicated_observations(spark, folder, NAME_COLUMNS)
     return rename_events(versions_from_days(channel_days(s)))
@@ -85,6 +91,8 @@ hist AS (SELECT *, valid_to IS NULL AS is_current FROM h)"""
 
 SCD2_CHANNEL_INITIAL_SQL = HISTORY_SQL + " SELECT * FROM hist"
 
+CHANNEL_DAYS_SQL = HISTORY_SQL + " SELECT channel_id, day AS ingestion_date, channel_name FROM d"
+
 CHANNEL_RENAME_EVENTS_SQL = HISTORY_SQL + """,
 e AS (SELECT channel_id, valid_from AS change_date,
         lag(channel_name) OVER (PARTITION BY channel_id ORDER BY valid_from) AS old_name,

@@ -402,6 +402,25 @@ v AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY k) AS version_
 SELECT video_id, CAST(version_no AS INT) AS version_no, title, k[1] AS first_seen FROM v WHERE n >= 2""")
 
 
+def rising_title_words_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rising_title_words(deduplicated_observations(spark, folder, ["title"]))
+
+
+RISING_TITLE_WORDS_SQL = _with_s("""
+r AS (SELECT country_code, CAST(date_trunc('week', ingestion_date) AS DATE) AS week_start, video_id, title
+      FROM s WHERE video_id IS NOT NULL AND title IS NOT NULL AND ingestion_date IS NOT NULL),
+w AS (SELECT DISTINCT country_code, week_start, video_id,
+        unnest(regexp_split_to_array(lower(title), '[ \\t\\r\\n]+')) AS word FROM r),
+c AS (SELECT country_code, week_start, word, count(*) AS videos FROM w WHERE word <> '' GROUP BY ALL),
+g AS (SELECT c.*, coalesce(p.videos, 0) AS prev_videos FROM c LEFT JOIN c p
+        ON p.country_code = c.country_code AND p.word = c.word AND p.week_start = c.week_start - 7
+      WHERE (c.country_code, c.week_start) IN (SELECT (country_code, week_start + 7) FROM r)),
+o AS (SELECT *, row_number() OVER (PARTITION BY country_code, week_start ORDER BY
+        videos - prev_videos DESC, videos DESC, word) AS position FROM g WHERE videos > prev_videos)
+SELECT country_code, week_start, CAST(position AS INT) AS position, word, videos, prev_videos
+FROM o WHERE position <= 20""")
+
+
 def country_chart_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     return spread.country_chart_overlap(deduplicated_observations(spark, folder, []))
 

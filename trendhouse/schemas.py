@@ -26,6 +26,12 @@ SILVER_SCHEMA = _struct([
     ("country_code", StringType()), ("country_name", StringType()), ("rank", IntegerType()),
     ("ingestion_timestamp", TimestampType()), ("ingestion_date", DateType()),
 ])
+# Fields of the raw chart items that can be stored beside the Silver columns.
+RAW_FIELDS_SCHEMA = _struct([
+    ("tags", ArrayType(StringType())), ("default_audio_language", StringType()),
+    ("dimension", StringType()), ("licensed_content", BooleanType()),
+    ("concurrent_viewers", LongType()),
+])
 SILVER_KEY = ["video_id", "country_code", "ingestion_date"]
 SILVER_PARTITIONS = ["country_code", "ingestion_date"]
 
@@ -40,6 +46,10 @@ CHART_RESPONSES_SCHEMA = _struct([
     ("country_code", StringType()), ("fetched_at", TimestampType()),
     ("http_status", IntegerType()), ("body", StringType()),
 ])
+QUARANTINE_SCHEMA = _struct([
+    ("run_id", LongType()), ("country_code", StringType()), ("response_id", LongType()),
+    ("http_status", IntegerType()), ("reason", StringType()),
+])
 BRONZE_DOCS_SCHEMA = _struct([
     ("doc_id", LongType()), ("path", StringType()), ("country", StringType()),
     ("date", DateType()), ("document", StringType()),

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Observation
@@ -44,23 +43,15 @@ FACT_TABLE = "fact_video_trending"
 PUBLISHED = "_PUBLISHED"
 
 
-def _is_missing_path(err: Exception) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored Parquet table, or an empty typed table on a first run.
 
     Only a missing path counts as a first run; any other read error (such
     as a corrupt file) is raised, so keys are never silently renumbered.
     """
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.createDataFrame([], schema)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -115,6 +106,16 @@ class Warehouse:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    def write_quarantine(self, responses: DataFrame) -> None:
+        """Store failed responses by collector run; those of other runs stay."""
+        (self._balanced(responses, ["run_id"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.quarantine_path))
+
+    def read_quarantine(self) -> DataFrame:
+        return read_or_empty(self.spark, self.quarantine_path, schemas.QUARANTINE_SCHEMA).select(
+            *[f.name for f in schemas.QUARANTINE_SCHEMA.fields])
+
     # -- Bronze ------------------------------------------------------------
     def write_bronze(self, documents: DataFrame) -> None:
         """Write one JSON document per (country, date), replacing reruns.
@@ -151,13 +152,21 @@ class Warehouse:
 
     # -- Silver ------------------------------------------------------------
     def write_silver(self, silver: DataFrame) -> None:
-        """Replace only the (country_code, ingestion_date) partitions present."""
-        (self._balanced(silver.select(*schemas.SILVER_COLUMNS), schemas.SILVER_PARTITIONS)
+        """Replace only the (country_code, ingestion_date) partitions present.
+
+        Columns beyond the Silver ones are stored with them.
+        """
+        (self._balanced(silver, schemas.SILVER_PARTITIONS)
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*schemas.SILVER_PARTITIONS)
          .parquet(self.silver_path))
 
+    def clear_silver(self, charts: list[tuple]) -> None:
+        """Empty the stored partitions of the listed (country_code, ingestion_date) pairs."""
+        if path_exists(self.spark, self.silver_path):
+            self._clear("silver", schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS, charts)
+
     def scan_silver(self) -> DataFrame:
         return (read_or_empty(self.spark, self.silver_path, schemas.SILVER_SCHEMA)
                 .select(*schemas.SILVER_COLUMNS))
@@ -215,24 +224,17 @@ class Warehouse:
     def fact_table_name(self) -> str:
         return f"`{self.database}`.`{FACT_TABLE}`"
 
-    def _register_partitioned(self, table: str, schema: StructType, column: str) -> str:
-        """Register a day-partitioned folder as a catalog table and sync its partitions."""
-        spark = self.spark
-        name = f"`{self.database}`.`{table}`"
+    def _register_partitioned(self, table: str, schema: StructType, columns: list[str]) -> str:
+        """Register a partitioned folder as a catalog table and sync its partitions."""
         if table not in self._registered:
             self._create_database()
-            ordered = ([f for f in schema.fields if f.name != column]
-                       + [f for f in schema.fields if f.name == column])
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-                      f"PARTITIONED BY ({column}) LOCATION '{self.gold_path(table)}'")
             self._registered.add(table)
-        if path_exists(spark, self.gold_path(table)):
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return name
+        path = self.silver_path if table == "silver" else self.gold_path(table)
+        self._register_path(table, path, schema, columns)
+        return f"`{self.database}`.`{table}`"
 
     def _register_fact(self) -> None:
-        self._register_partitioned(FACT_TABLE, schemas.FACT_SCHEMA, "ingestion_date")
+        self._register_partitioned(FACT_TABLE, schemas.FACT_SCHEMA, ["ingestion_date"])
 
     def read_fact(self) -> DataFrame:
         return (read_or_empty(self.spark, self.gold_path(FACT_TABLE), schemas.FACT_SCHEMA)
@@ -249,19 +251,25 @@ class Warehouse:
         """
         seen = Observation(f"{table}_days_{uuid.uuid4().hex[:8]}")
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out = self._balanced(typed.observe(seen, F.collect_set(column).alias("days")), [column])
+        # Observed last: of an empty input, Spark leaves out what comes before the exchange.
+        out = self._balanced(typed, [column]).observe(seen, F.collect_set(column).alias("days"))
         (out.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column)
          .parquet(self.gold_path(table)))
         emptied = sorted(set(days or []) - set(seen.get.get("days") or []))
-        if not emptied:
+        self._clear(table, schema, [column], [(d,) for d in emptied])
+
+    def _clear(self, table: str, schema: StructType, columns: list[str], partitions: list) -> None:
+        """Empty the listed partitions, each given by its values of ``columns``."""
+        if not partitions:
             return
-        name = self._register_partitioned(table, schema, column)
+        name = self._register_partitioned(table, schema, columns)
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in schema.fields if f.name != column)
-        for d in emptied:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = DATE'{d.isoformat()}') "
+                            for f in schema.fields if f.name not in columns)
+        for values in partitions:
+            spec = ", ".join(f"{c} = '{v}'" for c, v in zip(columns, values))
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
                            f"SELECT {nothing} WHERE false")
 
     def write_fact_dates(self, rows: DataFrame, dates: list | None = None) -> None:
