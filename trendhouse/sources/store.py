@@ -310,7 +310,8 @@ class Warehouse:
             if path_exists(spark, self.gold_path(table)):
                 if table in DIMENSIONS:  # the name moves on to the current version
                     spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{table}`")
-                self._register_path(table, self.gold_path(table), schema, [])
+                self._register_path(table, self.gold_path(table), schema,
+                                    [] if table in DIMENSIONS else ["day"])
                 names.append(table)
         self._register_fact()
         names.append(FACT_TABLE)
