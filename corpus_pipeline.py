@@ -19,8 +19,8 @@ MIN_LANGUAGE_SCORE = 0.25
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity no trusted document of their language has."""
-    model = quality.train_quality_filter(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.judge_documents(docs, model).where("accepted").select("row.*")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return quality.judge_documents(docs, labels).where("accepted").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

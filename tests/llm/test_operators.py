@@ -203,18 +203,41 @@ def test_models_on_held_out_documents(spark):
     assert right > 0.97
 
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    judged = quality.judge_documents(docs, quality.train_quality_filter(docs, labels))
+    judged = quality.judge_documents(docs, labels)
     share = dict(judged.join(labels, F.col("row.doc_id") == labels.doc_id).groupBy("quality")
                  .agg(F.avg(F.col("accepted").cast("int"))).collect())
     assert share[1] > 0.97 and share[0] < 0.4
 
 
+def test_accepted_perplexities_are_quantiles_of_all_trusted_documents(spark):
+    # Made-up scores: 30,000 trusted documents, and as many others that must not count.
+    scores = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit(2).alias("step"),
+        F.when(F.col("id") < 30_000, F.col("id") + 1.0).otherwise(1e6).alias("perplexity"))
+    labels = spark.range(60_000).select(F.col("id").alias("doc_id"),
+                                        (F.col("id") < 30_000).cast("int").alias("quality"))
+    found = {r.of_lang: r for r in quality.accepted_ranges(scores, labels).collect()}
+    assert set(found) == {"en", None}
+    for r in found.values():
+        assert r.low == pytest.approx(30, abs=1) and r.high == pytest.approx(29_970, abs=1)
+
+
+def test_little_junk_has_an_accepted_perplexity(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = quality.judge_documents(docs, labels, ["doc_id"])
+    share = dict(judged.join(labels, F.col("row.doc_id") == labels.doc_id).groupBy("quality")
+                 .agg(F.avg(F.col("accepted").cast("int"))).collect())
+    assert share[1] > 0.99 and share[0] < 0.12
+
+
 def test_models_without_anything_to_learn(spark, docs):
     empty = docs.limit(0)
     model = language_id.train_language_filter(empty)
     assert {r.lang_pred for r in language_id.identify_languages(docs, model).collect()} == {"und"}
     labels = spark.createDataFrame([], "doc_id long, quality int")
-    judged = quality.judge_documents(docs, quality.train_quality_filter(docs, labels)).collect()
+    judged = quality.judge_documents(docs, labels).collect()
     assert all(r.accepted == bool(r.row.text) for r in judged)
 
 

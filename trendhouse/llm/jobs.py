@@ -97,7 +97,6 @@ def byte_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of each document under a model of trusted text, and whether it is accepted."""
-    docs = documents(spark, folder)
-    model = quality.train_quality_filter(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.judge_documents(docs, model).select("row.doc_id", "row.lang", "perplexity",
-                                                       "accepted")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = quality.judge_documents(documents(spark, folder), labels, ["doc_id", "lang"])
+    return judged.select("row.*", "perplexity", "accepted")

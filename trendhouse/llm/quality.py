@@ -10,17 +10,17 @@ prose, and repetition far more.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.llm.hashtable import HashTable
 from trendhouse.llm.sampling import sample_per_group, share
-from trendhouse.session import ensure_checkpoint_dir
+from trendhouse.session import ensure_checkpoint_dir, new_run_folder
 
 #: Characters have 12-bit codes, so an n-gram of up to 5 fits in one number.
 _BITS, _ALPHABET = 12, 1 << 12
@@ -61,6 +61,10 @@ class CharacterModel:
     def __getstate__(self) -> dict:
         return {"levels": self.levels, "_tables": None}
 
+    @property
+    def trained(self) -> bool:
+        return len(self.levels[0][0]) > 0
+
     def log_probabilities(self, text: str) -> Iterator[np.ndarray]:
         """Natural log probabilities of the text's characters, in parts of bounded size."""
         if self._tables is None:
@@ -135,83 +139,91 @@ def train_character_model(texts: DataFrame, order: int = 5) -> CharacterModel:
     return CharacterModel(levels)
 
 
-@dataclass
-class QualityFilter:
-    """A model of trusted text with the perplexities accepted for each language.
-
-    ``ranges`` maps (language, length step) to the lowest and highest accepted
-    perplexity; language None holds for documents of other or unknown languages.
-    """
-
-    model: CharacterModel
-    ranges: dict[tuple[str | None, int], tuple[float, float]]
-
-    def judge(self, text: str, lang: str | None) -> tuple[float | None, bool]:
-        """The text's perplexity and whether it is accepted; an empty text is not."""
-        found, step = self.model.perplexity(text), _length_step(len(text))
-        if found is None:
-            return None, False
-        low, high = (self.ranges.get((lang, step)) or self.ranges.get((None, step))
-                     or (0.0, math.inf))
-        return found, low <= found <= high
+def _trusted(labels: DataFrame) -> DataFrame:
+    return labels.where("quality = 1").select(F.col("doc_id").alias("trusted_id")).distinct()
 
 
-def _length_step(length: int) -> int:
-    return sum(length >= least for least in _LENGTH_STEPS)
+def _in_first_half() -> Column:
+    return share("doc_id", "half") < 0.5
 
 
-def train_quality_filter(docs: DataFrame, labels: DataFrame, docs_per_language: int = 4000,
-                         tail: float = 0.001, slack: float = 0.1,
-                         least: int = 200) -> QualityFilter:
-    """Learn from the documents that ``labels`` (doc_id, quality) gives quality 1.
+def train_trusted_models(docs: DataFrame, labels: DataFrame,
+                         docs_per_language: int = 4000) -> list[CharacterModel]:
+    """Models of the documents that ``labels`` (doc_id, quality) gives quality 1.
 
-    A sample of about ``docs_per_language`` documents for each lang value is
-    used, half for the model and half for the accepted range: the perplexities
-    from quantile ``tail`` to ``1 - tail``, wider by the share ``slack`` and, for few
-    documents, by more.  Each
-    language has a range for texts of similar length; where it has fewer than
-    ``least`` trusted documents, the range of all languages holds.  Without
-    any trusted document, every text that is not empty is accepted.
+    Documents are split in halves by their id.  The first model has learned from
+    the first half and the second from the other, so that every document can be
+    scored by a model that has not seen it: a model predicts what it was fitted
+    to far too well.  Both learn from a sample of about ``docs_per_language``
+    documents for each lang value.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    trusted = labels.where("quality = 1").select(F.col("doc_id").alias("trusted_id")).distinct()
     known = (docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"))
-             .join(trusted, F.col("doc_id") == F.col("trusted_id"), "left_semi"))
+             .join(_trusted(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi"))
     chosen = sample_per_group(known, "lang", docs_per_language).select(
         F.col("doc_id").alias("chosen_id")).distinct()
     # The sample's ids are few, whatever the number of documents.
-    sample = (docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    sample = (docs.select("doc_id", "text")
               .join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"), "left_semi")
-              .where("text != ''")
-              .withColumn("fits", share("doc_id", "half") < 0.5).checkpoint())
-    model = train_character_model(sample.where("fits"))
-    score = F.arrow_udf(lambda texts: pa.array([model.perplexity(t.as_py()) for t in texts],
-                                               pa.float64()), "double")
-    step = sum(F.when(F.length("text") >= n, 1).otherwise(0) for n in _LENGTH_STEPS)
-    scored = sample.where("not fits").select("lang", step.alias("step"),
-                                             score("text").alias("perplexity"))
-    ranges = {}
-    for row in (scored.rollup("step", "lang")
-                .agg(F.percentile("perplexity", F.array(F.lit(tail), F.lit(1 - tail))).alias("q"),
-                     F.count("*").alias("n")).where("step is not null").collect()):
-        if row["lang"] is None or row["n"] >= least:
-            low, high = row["q"]
-            wider = 1 + slack + 2 / math.sqrt(row["n"])  # few documents don't show the extremes
-            ranges[row["lang"], row["step"]] = low / wider, high * wider
-    return QualityFilter(model, ranges)
-
-
-def judge_documents(docs: DataFrame, quality: QualityFilter) -> DataFrame:
-    """All columns of ``docs`` in a struct named row, with perplexity and accepted.
-
-    Null and empty texts have no perplexity and are not accepted.
+              .where("text != ''").withColumn("first", _in_first_half()).checkpoint())
+    return [train_character_model(sample.where(half)) for half in ("first", "not first")]
+
+
+def accepted_ranges(scores: DataFrame, labels: DataFrame, tail: float = 0.001,
+                    least: int = 200) -> DataFrame:
+    """The perplexities from quantile ``tail`` to ``1 - tail`` of all trusted documents.
+
+    ``scores`` has doc_id, lang, step (of length) and perplexity of every document.
+    Returns of_lang, of_step, low and high for each language with at least
+    ``least`` trusted documents of that length, and with of_lang null for all
+    languages together.
+    """
+    trusted = (scores.where("perplexity is not null")
+               .join(_trusted(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi"))
+    # The sketch needs bounded memory and misses a rank by a hundredth of the tail at most.
+    ends = F.percentile_approx("perplexity", [tail, 1 - tail], round(100 / tail))
+    return (trusted.select("step", F.coalesce("lang", F.lit("")).alias("lang"), "perplexity")
+            .rollup("step", "lang").agg(ends.alias("ends"), F.count("*").alias("n"))
+            .where(F.col("step").isNotNull() & (F.col("lang").isNull() | (F.col("n") >= least)))
+            .select(F.col("lang").alias("of_lang"), F.col("step").alias("of_step"),
+                    F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high")))
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame,
+                    columns: Sequence[str] = ("*",)) -> DataFrame:
+    """``columns`` of ``docs`` in a struct named row, with perplexity and accepted.
+
+    ``labels`` (doc_id, quality) tells which documents are trusted.  Each
+    language has a range for texts of similar length; where it has few trusted
+    documents, the range of all languages holds.  Without trusted documents to
+    learn from and others to compare with, every text that is not empty is
+    accepted.  Null and empty texts have no perplexity and are not accepted.
+    Documents are scored once and stored with their perplexity, so ``columns``
+    should name only what is needed.
     """
-    kind = pa.struct([("perplexity", pa.float64()), ("accepted", pa.bool_())])
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    models = train_trusted_models(docs, labels)
 
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        found = [quality.judge(t.as_py() or "", lang.as_py()) for t, lang in zip(texts, langs)]
-        return pa.array([{"perplexity": p, "accepted": ok} for p, ok in found], kind)
+    def perplexities(texts: pa.Array, first: pa.Array) -> pa.Array:
+        return pa.array([models[half.as_py()].perplexity(text.as_py() or "")
+                         for text, half in zip(texts, first)], pa.float64())
 
-    judged = F.arrow_udf(judge, "perplexity double, accepted boolean")
-    return (docs.select(F.struct("*").alias("row"), judged(F.col("text"), F.col("lang"))
-                        .alias("found")).select("row", "found.*"))
+    step = sum(F.when(F.length("text") >= n, 1).otherwise(0) for n in _LENGTH_STEPS)
+    folder = new_run_folder(spark, "quality")
+    # Model 1 has not seen the first half (true), nor model 0 the second (false).
+    (docs.select(F.struct(*columns).alias("row"), "doc_id", "lang", step.alias("step"),
+                 F.arrow_udf(perplexities, "double")("text", _in_first_half()).alias("perplexity"))
+     .write.parquet(folder))
+    scored = spark.read.parquet(folder)
+    ranges = accepted_ranges(scored.drop("row"), labels).where(
+        F.lit(all(model.trained for model in models))).checkpoint()
+    own = ranges.where("of_lang is not null")
+    shared = ranges.where("of_lang is null").select(
+        F.col("of_step").alias("any_step"), F.col("low").alias("any_low"),
+        F.col("high").alias("any_high"))
+    within = F.col("perplexity").between(F.coalesce("low", "any_low", F.lit(0.0)),
+                                         F.coalesce("high", "any_high", F.lit(math.inf)))
+    return (scored.join(F.broadcast(own), (F.coalesce("lang", F.lit("")) == F.col("of_lang"))
+                        & (F.col("step") == F.col("of_step")), "left")
+            .join(F.broadcast(shared), F.col("step") == F.col("any_step"), "left")
+            .select("row", "perplexity", F.coalesce(within, F.lit(False)).alias("accepted")))
