@@ -158,6 +158,14 @@ def test_near_duplicates(docs):
     assert kept.count() == len({r.component_id for r in rows})
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = ["a red fox runs over the hill", "seven ships sail north at dawn",
+             "bread needs flour water and salt", "the old clock stopped at noon"]
+    rows = [*zip((None, None, 7, 7), texts), (None, texts[0]), (8, texts[2])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_row(kept) == sorted(zip((None, None, 7, 7), texts), key=repr)
+
+
 def test_top_k_matches_brute_force(spark):
     random.seed(5)
     rows = [(i, [random.choice((-0.5, 0.0, 0.25, 1.0, 2.1)) for _ in range(6)]) for i in range(150)]

@@ -76,7 +76,7 @@ def corpus_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group that it belongs to."""
-    return simhash.near_duplicates(documents(spark, folder)).drop("text_key")
+    return simhash.near_duplicates(documents(spark, folder)).drop("text_key", "component")
 
 
 def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:

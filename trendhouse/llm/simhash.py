@@ -144,9 +144,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
     Returns a row for each input row: doc_id, fingerprint (16 hex digits),
     component_id, the smallest doc_id that the row's links reach, its own
-    included, and text_key, a 64-bit hash of the text.  Rows of equal fingerprints are one node, so copies make no
-    pairs.  Texts without words share fingerprint 0.  Rows without a doc_id
-    are linked too, but only give an id where no other row of the group can.
+    included, text_key, a 64-bit hash of the text, and component, a number that
+    only the rows of one group share, with or without ids.  Rows of equal
+    fingerprints are one node, so copies make no pairs.  Texts without words
+    share fingerprint 0.  Rows without a doc_id are linked too; a group that has
+    no other rows has no component_id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
@@ -155,15 +157,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     grouped = nodes.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = grouped.join(smallest, "component").select("fingerprint", "component_id")
+    of_print = grouped.join(smallest, "component").select(
+        "fingerprint", "component_id", "component")
     return (prints.join(of_print, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    "component_id", "text_key"))
+                    "component_id", "text_key", "component"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one of smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates, the one of smallest doc_id.
+
+    Groups are told apart by their texts alone: ids may be null or repeat.
+    """
     stays = (near_duplicates(docs, shingle_words, max_bits)
              .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("doc_id").agg(F.min("text_key").alias("text_key")))
+             .groupBy("component", "doc_id").agg(F.min("text_key").alias("text_key")))
     return keep_rows(docs, stays, F.xxhash64(F.coalesce("text", F.lit(""))))
