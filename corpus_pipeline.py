@@ -13,9 +13,6 @@ from trendhouse.llm import exact_dedup, language_id, packing, quality, simhash
 from trendhouse.llm.jobs import documents, vocabulary
 from trendhouse.session import new_run_folder
 
-#: Documents with a smaller share of n-grams of any known language are rejected.
-MIN_LANGUAGE_SCORE = 0.25
-
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity no trusted document of their language has."""
@@ -25,9 +22,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the corpus is labelled with."""
-    model = language_id.train_language_filter(docs)
-    found = language_id.identify_languages(docs, model)
-    return found.where(f"lang_pred != 'und' and score >= {MIN_LANGUAGE_SCORE}").select("row.*")
+    return language_id.drop_unknown_languages(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -217,6 +217,16 @@ def test_models_on_held_out_documents(spark):
     assert share[1] > 0.97 and share[0] < 0.4
 
 
+def test_documents_of_a_language_without_labels_are_dropped(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("own", F.col("lang"))
+    docs = docs.withColumn("lang", F.expr("nullif(lang, 'en')"))
+    before = dict(docs.groupBy("own").count().collect())
+    after = dict(language_id.drop_unknown_languages(docs).groupBy("own").count().collect())
+    assert after.pop("en", 0) < 0.05 * before.pop("en")
+    assert sum(after.values()) > 0.98 * sum(before.values())
+
+
 def test_accepted_perplexities_are_quantiles_of_all_trusted_documents(spark):
     # Made-up scores: 30,000 trusted documents, and as many others that must not count.
     scores = spark.range(60_000).select(

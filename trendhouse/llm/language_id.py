@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.llm.sampling import sample_per_group
+from trendhouse.session import new_run_folder
 
 NGRAM = 4
 _HASHES = 3
@@ -145,6 +146,24 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                        ).select("row", "found.lang_pred", "found.score")
 
 
+def drop_unknown_languages(docs: DataFrame, tail: float = 0.001) -> DataFrame:
+    """``docs`` without those in none of the languages that ``lang`` names.
+
+    A document stays if its score is one that labelled documents of that
+    language have, all but the lowest share ``tail`` of them.  Documents are scored once
+    and stored with their score.
+    """
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "language")
+    identify_languages(docs, train_language_filter(docs)).write.parquet(folder)
+    found = spark.read.parquet(folder).where("lang_pred != 'und'")
+    # The sketch needs bounded memory and misses a rank by a hundredth of the tail at most.
+    least = (found.where("row.lang = lang_pred").groupBy(F.col("lang_pred").alias("of_lang"))
+             .agg(F.percentile_approx("score", tail, round(100 / tail)).alias("least")))
+    return (found.join(F.broadcast(least), F.col("lang_pred") == F.col("of_lang"))
+            .where("score >= least").select("row.*"))
+
+
 def _predict(model: LanguageFilter):
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
