@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from trendhouse.llm import (
     byte_bpe,
     exact_dedup,
+    filter_audit,
     language_id,
     line_dedup,
     lm_scoring,
     packing,
+    passages,
     quality,
     simhash,
     token_counts,
@@ -100,3 +102,15 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     judged = quality.judge_documents(documents(spark, folder), labels, ["doc_id", "lang"])
     return judged.select("row.*", "perplexity", "accepted")
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, those removed with passages of earlier documents, and the rest's digest."""
+    kept = passages.drop_repeated_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes at each step of every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, folder),
+                                      spark.read.parquet(f"{folder}/labels.parquet"))
