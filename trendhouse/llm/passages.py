@@ -3,10 +3,13 @@
 A passage is a window of consecutive words.  Nearly all windows of a corpus
 occur once, so a count-min sketch tells first which ones may occur again:
 
-1. Documents are stored in blocks of bounded size.  Each block sends the cells of
-   its windows to the shards of the sketch; a shard adds up how many blocks use
-   each cell and tells every block which of its cells others use too.
-2. Only windows whose cells are all shared are grouped exactly.  A sketch never
+1. Documents are stored in blocks of bounded size.  A window is counted by its
+   anchor, the part of half its length with the lowest hash.  Equal windows have
+   equal anchors, and neighbours mostly share theirs, so there are few to count.
+2. Each block sends the cells of its anchors to the shards of the sketch; a shard
+   adds up how many blocks use each cell and tells every block which of its cells
+   others use too.
+3. Only windows whose cells are all shared are grouped exactly.  A sketch never
    counts too low, so no repeated window is lost.
 
 The sketch grows with the corpus and so keeps its accuracy, while a shard's size
@@ -22,13 +25,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from trendhouse.session import ensure_checkpoint_dir
 
 _BLOCK_BYTES = 3 << 20
-#: Cells of a sketch row for each byte of text: five or more for a window of common prose.
-_CELLS_PER_BYTE = 1
-#: Rows of the sketch; each uses its own window hash.
+#: Bytes of text for each cell of a sketch row; an anchor of common prose has over 80.
+_BYTES_PER_CELL = 8
+#: Rows of the sketch; each uses its own hash.
 _ROWS = 2
 #: Odd bases of the two rolling hashes, and what each byte adds to them.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -47,9 +51,10 @@ def _store_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         text = b"\n".join([text for _, text in docs])
         return pa.RecordBatch.from_arrays(
             [pa.array([[i for i, _ in docs]], pa.list_(pa.int64())), pa.array([len(text)], pa.int64()),
-             pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary())],
+             pa.array([codec.compress(text, asbytes=True)], pa.binary())],
             ["ids", "size", "text"])
 
+    codec = pa.Codec("zstd", compression_level=6)  # blocks are shuffled twice
     docs, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -79,9 +84,17 @@ class _Block:
         #: The first word of each window, and the windows' two hashes.
         self.starts = np.flatnonzero((self.owner[:len(last)] == self.owner[last])
                                      & (ends[last] > begins[:len(last)]))
-        self.hashes = [_hash_slices(values[data], begins[self.starts],
-                                    ends[self.starts + width - 1], base)
-                       for values, base in zip(_BYTE_VALUES, _BASES)]
+        half = (width + 1) // 2
+        parts = np.arange(max(len(begins) - half + 1, 0))
+        self.hashes, anchors = [], []
+        for values, base in zip(_BYTE_VALUES, _BASES):
+            hash_slices = _slice_hasher(values[data], base)
+            self.hashes.append(hash_slices(begins[self.starts], ends[self.starts + width - 1]))
+            anchors.append(hash_slices(begins[parts], ends[parts + half - 1]))
+        #: The anchor of each window, and the hashes of all anchors.
+        places, self.anchor = np.unique(_lowest(anchors[0], width - half + 1)[self.starts],
+                                        return_inverse=True)
+        self.anchors = [found[places] for found in anchors]
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The first and last place (among the windows) of each distinct window, by its hash."""
@@ -92,20 +105,37 @@ class _Block:
         return order[new], order[last]
 
 
-def _hash_slices(values: np.ndarray, begins: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """A polynomial hash of the values in each slice, modulo 2**64; overwrites ``values``."""
+def _slice_hasher(values: np.ndarray, base: int):
+    """A function that gives a polynomial hash of each slice of the values, modulo 2**64."""
     def powers(of: int) -> np.ndarray:
         out = np.full(len(values) + 1, of, np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out, out=out)
 
-    sums = powers(base)
-    np.cumsum(np.multiply(values, sums[:-1], out=values), out=sums[1:])
+    sums, back = powers(base), powers(pow(base, -1, 2**64))
+    np.cumsum(values * sums[:-1], out=sums[1:])
     sums[0] = 0
-    found = (sums[ends] - sums[begins]) * powers(pow(base, -1, 2**64))[begins]
-    found ^= found >> np.uint64(32)
-    found *= np.uint64(_BASES[0])
-    return found ^ (found >> np.uint64(29))
+
+    def hash_slices(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        found = (sums[ends] - sums[begins]) * back[begins]
+        found ^= found >> np.uint64(32)
+        found *= np.uint64(_BASES[0])
+        return found ^ (found >> np.uint64(29))
+
+    return hash_slices
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each place, where the lowest of the next ``width`` values stands (the first of equals)."""
+    if len(values) < width:
+        return np.empty(0, np.int64)
+    best, covers = np.arange(len(values)), 1
+    while covers < width:
+        step = min(covers, width - covers)
+        left, right = best[:-step], best[step:]
+        best = np.where(values[right] < values[left], right, left)
+        covers += step
+    return best
 
 
 def _pack(cells: np.ndarray) -> bytes:
@@ -142,7 +172,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50,
     # Stored, so that a block keeps its number whatever is computed again.
     blocks = (rows.mapInArrow(_store_blocks, "ids array<long>, size long, text binary")
               .withColumn("block", F.monotonically_increasing_id()).checkpoint())
-    shards = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) * _CELLS_PER_BYTE // shard_cells
+    shards = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // _BYTES_PER_CELL // shard_cells
 
     def read(block: pa.Table | pa.RecordBatch, at: int = 0) -> _Block:
         return _Block(*(block.column(c)[at].as_py() for c in ("ids", "size", "text")), width)
@@ -156,10 +186,9 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50,
         for batch in batches:
             for at in range(batch.num_rows):
                 found = read(batch, at)
-                places, _ = found.distinct()
                 out: list[tuple] = []
                 for row in range(_ROWS):
-                    cells, _ = cells_of(found.hashes[row][places])
+                    cells, _ = cells_of(found.anchors[row])
                     edges = np.searchsorted(cells, np.arange(1, shards) * shard_cells)
                     for shard, part in enumerate(np.split(cells, edges)):
                         if len(part):
@@ -186,22 +215,22 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50,
         """Windows of a block that may occur in another document, too."""
         found = read(block)
         first, last = found.distinct()
-        repeated = np.ones(len(first), bool)
+        repeated = np.ones(len(found.anchors[0]), bool)
         sent = sorted(zip(replies.column("shard").to_pylist(), replies.column("shared").to_pylist()))
         for row in range(_ROWS):
-            cells, back = cells_of(found.hashes[row][first])
+            cells, back = cells_of(found.anchors[row])
             sizes = np.bincount(cells // shard_cells, minlength=shards)
             shared = [np.unpackbits(np.frombuffer(bits, np.uint8), count=sizes[shard % shards])
                       for shard, bits in sent if shard // shards == row]
             if shared:
                 repeated &= np.concatenate(shared).astype(bool)[back]
         low, high = (found.ranks[found.owner[found.starts[at]]] for at in (first, last))
-        keep = np.flatnonzero(repeated | (low != high))
+        keep = np.flatnonzero(repeated[found.anchor[first]] | (low != high))
         return pa.table({
             "h1": found.hashes[0][first[keep]].view(np.int64),
-            "h2": found.hashes[1][first[keep]].view(np.int64),
+            "h2": (found.hashes[1][first[keep]] >> np.uint64(32)).astype(np.int64),
             "block": np.full(len(keep), block.column("block")[0].as_py()),
-            "low": low[keep], "high": high[keep]})
+            "low": low[keep], "several": (low != high)[keep]})
 
     def remove(block: pa.Table, repeats: pa.Table) -> pa.Table:
         """Cut the words of repeated windows out of a block's documents."""
@@ -232,9 +261,9 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50,
     replies = (blocks.mapInArrow(send_cells, "block long, shard long, cells binary")
                .groupBy("shard").applyInArrow(count_cells, "block long, shard long, shared binary"))
     likely = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-        choose, "h1 long, h2 long, block long, low long, high long").checkpoint()
-    firsts = likely.groupBy("h1", "h2").agg(F.min("low").alias("earliest"))
-    repeats = (likely.join(firsts, ["h1", "h2"]).where("high > earliest")
+        choose, "h1 long, h2 long, block long, low long, several boolean")
+    earliest = F.min("low").over(Window.partitionBy("h1", "h2"))
+    repeats = (likely.withColumn("earliest", earliest).where("several or low > earliest")
                .select("block", "h1", "earliest"))
     return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, text string")
