@@ -13,10 +13,11 @@ def keep_rows(docs: DataFrame, stays: DataFrame, text_key: Column) -> DataFrame:
     ``text_key``: the expression over ``docs`` that the column text_key of
     ``stays`` was made with.  Ids may be null or repeat with other texts.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
-                       text_key.alias("key"))
-    chosen = stays.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
-    same = Window.partitionBy("id", "key").orderBy("key")
-    return (rows.join(chosen, F.col("key").eqNullSafe(F.col("kept_key"))
-                      & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+    # Plain columns serve both the join and the window, so texts are shuffled once.
+    of_row = F.col("doc_id").cast("long")
+    place = [F.coalesce(of_row, F.lit(0)).alias("id"), of_row.isNull().alias("no_id")]
+    rows = docs.select(F.struct("*").alias("row"), *place, text_key.alias("key"))
+    chosen = stays.select(*place, F.col("text_key").alias("key"))
+    same = Window.partitionBy("id", "no_id", "key").orderBy("key")
+    return (rows.join(chosen, ["id", "no_id", "key"], "left_semi")
             .withColumn("n", F.row_number().over(same)).where("n = 1").select("row.*"))
