@@ -60,7 +60,7 @@ def test_star_join_has_no_nested_loop(spark, sf001):
 
 def test_date_filter_prunes_silver_partitions(spark, sf001):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="trendhouse-plan-"))
-    wh.write_silver(dedup_observations(spark.read.parquet(f"{sf001}/observations.parquet")))
+    wh.write("silver", dedup_observations(spark.read.parquet(f"{sf001}/observations.parquet")))
     df = wh.scan_silver().filter(F.col("ingestion_date") == F.lit(dt.date(2025, 3, 1)))
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(ingestion_date" in text

@@ -21,7 +21,7 @@ def test_damaged_responses_leave_the_other_countries_loaded(spark):
     good = json.dumps({"items": [ITEM]})
     repeated = good.replace('"id": "v1"', '"id": "v1", "x": 1, "x": 2')
     bodies = {"AA": good, "BB": json.dumps({"items": ["plain text", ITEM]}), "CC": repeated,
-              "DD": good + " xx"}
+              "DD": good + " xx", "EE": good + "} <html>", "FF": good + "] {}"}
     rows = [(i, 1, at, code, at, 200, body) for i, (code, body) in enumerate(bodies.items())]
     responses = spark.createDataFrame(
         rows, "response_id long, run_id long, run_ts timestamp, country_code string, "
@@ -34,8 +34,9 @@ def test_damaged_responses_leave_the_other_countries_loaded(spark):
     counts = dict(refresh_warehouse(spark, responses, categories, countries, root,
                                     database="refresh_test").collect())
     assert counts["fact_video_trending"] == 3
-    bad = spark.read.parquet(f"{root}/quarantine").collect()
-    assert [(r.country_code, r.reason) for r in bad] == [("DD", "unparsable")]
+    bad = Warehouse(spark, root).read("quarantine").collect()
+    assert sorted((r.country_code, r.reason) for r in bad) == [
+        (code, "unparsable") for code in ("DD", "EE", "FF")]
     assert spark.table("refresh_test.bronze").count() == 3
 
 
@@ -58,7 +59,7 @@ def test_a_second_day_leaves_the_first_as_stored(spark):
                    .load(f"{root}/{layer}").select("path").toPandas()["path"])
 
     refresh(2)
-    layers = ["silver", "gold/fact_video_trending"]
+    layers = ["data/silver", "data/fact_video_trending"]
     stored = [files(layer) for layer in layers]
     counts = refresh(3)
     assert counts["silver"] == counts["fact_video_trending"] == 2

@@ -14,7 +14,7 @@ JANUARY = [dt.date(2024, 1, d) for d in range(1, 10)]
 
 
 def state(wh):
-    history = wh.read_gold("dim_channel")
+    history = wh.read("dim_channel")
     fact = wh.read_fact().join(history.select("channel_key", "channel_name"), "channel_key")
     return (sorted(map(tuple, history.collect()), key=repr),
             sorted((r.ingestion_date, r.channel_key, r.channel_name) for r in fact.collect()))
@@ -37,22 +37,21 @@ def uninterrupted(spark):
     return found
 
 
-@pytest.mark.parametrize("step", ["log_channel_keys", "write_fact_dates", "publish_gold",
-                                  "write_channel_days"])
+@pytest.mark.parametrize("step", ["channel_keys", "fact_video_trending", "dim_channel",
+                                  "channel_days"])
 def test_restart_after_a_stop(spark, uninterrupted, monkeypatch, step):
     wh = warehouse(spark)
     first, late = batches(spark)
     load_gold_batch(wh, first)
-    real = getattr(wh, step)
+    real = wh.publish
 
-    def stop(*args, **kwargs):
-        if step == "publish_gold" and args[0] != "dim_channel":
-            return real(*args, **kwargs)
-        if step == "write_fact_dates":  # the first of two writes is done
-            real(*args, **kwargs)
-        raise KeyboardInterrupt(step)
+    def stop(table, staged):
+        if table != step or step == "fact_video_trending":  # the first of two fact writes is done
+            real(table, staged)
+        if table == step:
+            raise KeyboardInterrupt(step)
 
-    monkeypatch.setattr(wh, step, stop)
+    monkeypatch.setattr(wh, "publish", stop)
     with pytest.raises(KeyboardInterrupt):
         load_gold_batch(wh, late)
     monkeypatch.undo()
@@ -63,12 +62,12 @@ def test_restart_after_a_stop(spark, uninterrupted, monkeypatch, step):
 def test_overlaps_of_one_long_version(spark):
     wh = warehouse(spark)
     load_gold_batch(wh, silver(spark, [obs_row()]))
-    one = wh.read_gold("dim_channel")
+    one = wh.read("dim_channel")
     spans = [(11, 1, 20), (12, 2, 3), (13, 5, 6)]
     rows = [one.withColumn("channel_key", F.lit(k).cast("bigint"))
             .withColumn("valid_from", F.lit(dt.date(2024, 1, a)))
             .withColumn("valid_to", F.lit(dt.date(2024, 1, b))) for k, a, b in spans]
-    wh.replace_gold("dim_channel", rows[0].unionByName(rows[1]).unionByName(rows[2]))
+    wh.replace("dim_channel", rows[0].unionByName(rows[1]).unionByName(rows[2]))
     found = {r.check_name: r.violations for r in audit_gold(wh).collect()}
     assert found["channel_overlaps"] == 2
 

@@ -21,9 +21,9 @@ def audit_gold(wh) -> DataFrame:
     ``valid_from`` order.
     """
     fact = wh.read_fact()
-    video, channel = wh.read_gold("dim_video"), wh.read_gold("dim_channel")
-    category, country = wh.read_gold("dim_category"), wh.read_gold("dim_country")
-    date = wh.read_gold("dim_date")
+    video, channel = wh.read("dim_video"), wh.read("dim_channel")
+    category, country = wh.read("dim_category"), wh.read("dim_country")
+    date = wh.read("dim_date")
 
     grain = fact.groupBy(*FACT_GRAIN).agg(F.count(F.lit(1)).alias("n"))
     grain_dups = grain.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("violations"))

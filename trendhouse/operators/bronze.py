@@ -26,11 +26,13 @@ UNKNOWN_CATEGORY = "Unknown"
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for a good response) and the raw ``items`` texts."""
     keys = F.json_object_keys("body")
-    # Inside another object, only a complete body leaves that object's one key.
+    # Inside another object, only a complete body leaves that object's one key; text
+    # after a further bracket would close that object, but not an array as well.
     whole = F.json_object_keys(F.concat(F.lit('{"b":'), "body", F.lit("}")))
+    single = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]")))
     items = F.from_json("body", "items array<string>")["items"]
     unparsable = (F.col("body").isNull() | keys.isNull()
-                  | ~whole.eqNullSafe(F.array(F.lit("b")))
+                  | ~whole.eqNullSafe(F.array(F.lit("b"))) | ~single.eqNullSafe(F.lit(1))
                   | (F.array_contains(keys, "items") & items.isNull()))
     reason = (F.when(F.col("http_status").isNull(), "timeout")
               .when(F.col("http_status") != 200, "http_error")

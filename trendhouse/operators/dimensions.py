@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.functions.columns import calendar_columns, nulls_last
-from trendhouse.operators.keys import assign_dense_keys, max_key
+from trendhouse.operators.keys import assign_dense_keys
 
 VIDEO_ATTRIBUTES = ["title", "description", "published_at", "duration_seconds",
                     "definition", "caption"]
@@ -57,26 +57,8 @@ def date_members(silver: DataFrame) -> DataFrame:
     return dates.withColumns(calendar_columns("full_date"))
 
 
-def insert_new_members(existing: DataFrame, members: DataFrame, natural_key: str,
-                       surrogate_key: str, columns: list[str]) -> tuple[DataFrame, int, DataFrame]:
-    """Stored rows unchanged plus unseen members keyed after the stored maximum.
-
-    Returns the new table and the number of members added; when none were
-    added the stored table can be left as it is.  The unseen members are
-    cached for the count and the numbering; they are returned third so the
-    caller can unpersist them once the new table is stored.
-    """
-    unseen = members.join(existing.select(natural_key), natural_key, "left_anti").persist()
-    added = unseen.count()
-    keyed = assign_dense_keys(unseen, [natural_key], surrogate_key,
-                              max_key(existing, surrogate_key))
-    return existing.select(*columns).unionByName(keyed.select(*columns)), added, unseen
-
-
-def insert_new_dates(existing: DataFrame, members: DataFrame,
-                     columns: list[str]) -> tuple[DataFrame, int, DataFrame]:
-    """Stored dates unchanged plus observed dates not stored yet (cached, returned third)."""
-    unseen = members.join(existing.select("full_date"), "full_date", "left_anti").persist()
-    added = unseen.count()
-    return existing.select(*columns).unionByName(unseen.select(*columns)), added, unseen
-
+def new_members(existing: DataFrame, members: DataFrame, natural_key: str, surrogate_key: str,
+                highest: int) -> DataFrame:
+    """The members that are not stored yet, keyed after ``highest`` in natural-key order."""
+    unseen = members.join(existing.select(natural_key), natural_key, "left_anti")
+    return assign_dense_keys(unseen, [natural_key], surrogate_key, highest)

@@ -4,8 +4,8 @@ One batch load:
 
 1. checks that Silver has its 19 columns and at least one date;
 2. deduplicates the batch;
-3. inserts unseen videos, categories, countries and dates (insert-only,
-   each staged before it replaces the stored table);
+3. adds unseen videos, categories, countries and dates (stored members are
+   neither changed nor rewritten);
 4. merges the batch's channel days into the channel history and stages the
    new history;
 5. re-resolves the channel key of stored fact rows on other dates whose
@@ -24,7 +24,6 @@ still read fact rows that the stopped load has already re-resolved.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -38,8 +37,8 @@ from trendhouse.operators.facts import build_fact_rows, fact_with_natural_keys
 from trendhouse.operators.scd2 import (
     DAY_COLUMNS, channel_days, day_version_keys, merge_channel_history,
 )
-from trendhouse.schemas import FACT_COLUMNS, GOLD_DIM_COLUMNS
-from trendhouse.sources.store import Warehouse, path_exists, remove_own_folder
+from trendhouse.schemas import FACT_COLUMNS
+from trendhouse.sources.store import DIMENSIONS, FACT_TABLE, Staged, Warehouse
 
 # Region label stamped on every country of the country dimension.
 DEFAULT_REGION = "MENA"
@@ -50,25 +49,19 @@ INSERT_ONLY = ("dim_video", "dim_category", "dim_country", "dim_date")
 
 def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGION,
                     tables: tuple[str, ...] = INSERT_ONLY) -> None:
-    """Insert the batch's unseen members into the insert-only dimensions."""
-    loads = {
-        "dim_video": lambda: dims.insert_new_members(
-            wh.read_gold("dim_video"), dims.video_members(batch), "video_id", "video_key",
-            GOLD_DIM_COLUMNS["dim_video"]),
-        "dim_category": lambda: dims.insert_new_members(
-            wh.read_gold("dim_category"), dims.category_members(batch), "category_id",
-            "category_key", GOLD_DIM_COLUMNS["dim_category"]),
-        "dim_country": lambda: dims.insert_new_members(
-            wh.read_gold("dim_country"), dims.country_members(batch, region), "country_code",
-            "country_key", GOLD_DIM_COLUMNS["dim_country"]),
-        "dim_date": lambda: dims.insert_new_dates(
-            wh.read_gold("dim_date"), dims.date_members(batch), GOLD_DIM_COLUMNS["dim_date"]),
+    """Add the batch's unseen members to the insert-only dimensions; stored ones aren't rewritten."""
+    members = {
+        "dim_video": lambda: (dims.video_members(batch), "video_id", "video_key"),
+        "dim_category": lambda: (dims.category_members(batch), "category_id", "category_key"),
+        "dim_country": lambda: (dims.country_members(batch, region), "country_code", "country_key"),
     }
     for table in tables:
-        rows, added, cached = loads[table]()
-        if added or not path_exists(wh.spark, wh.gold_path(table)):
-            wh.replace_gold(table, rows)
-        cached.unpersist()
+        stored = wh.read(table)
+        if table == "dim_date":
+            new = dims.date_members(batch).join(stored.select("full_date"), "full_date", "left_anti")
+        else:
+            new = dims.new_members(stored, *members[table](), wh.highest_key(table))
+        wh.add(table, new)
 
 
 def batch_dates(batch: DataFrame) -> list[dt.date]:
@@ -85,7 +78,7 @@ class StagedHistory:
     dates_df: DataFrame
     new_days_batch: DataFrame
     touched: DataFrame
-    history_stage: str
+    staged: Staged
     history: DataFrame
     all_days: DataFrame
     first_load: bool
@@ -95,17 +88,16 @@ class StagedHistory:
 def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date]) -> StagedHistory:
     """Merge the batch's channel days into the stored history and stage the result."""
     spark = wh.spark
-    first_load = not path_exists(spark, wh.gold_path("dim_channel"))
-    stored_history = wh.read_gold("dim_channel")
-    stored_days = wh.read_gold("channel_days")
+    first_load = not wh.has("dim_channel")
+    stored_history = wh.read("dim_channel")
+    stored_days = wh.read("channel_days")
     given_keys = wh.read_channel_keys()
     dates_df = spark.createDataFrame([(d,) for d in dates], "day date")
     new_days_batch = channel_days(batch)
     merged, touched, cached = merge_channel_history(
         stored_history, stored_days, new_days_batch, dates_df, min(dates), given_keys)
-    history_stage = wh.stage_gold("dim_channel", merged)
-    wh.log_channel_keys(wh.read_staged("dim_channel", history_stage)
-                        .join(given_keys, "channel_key", "left_anti"))
+    staged = wh.stage_whole("dim_channel", merged)
+    wh.add("channel_keys", staged.rows.join(given_keys, "channel_key", "left_anti"))
     for df in cached:
         if df is not touched:
             df.unpersist()
@@ -113,8 +105,8 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     # the stored table they later replace, so they need no staged copy.
     all_days = (stored_days.join(dates_df, "day", "left_anti").select(*DAY_COLUMNS)
                 .unionByName(new_days_batch.select(*DAY_COLUMNS)))
-    return StagedHistory(stored_history, dates_df, new_days_batch, touched, history_stage,
-                         wh.read_staged("dim_channel", history_stage), all_days, first_load, dates)
+    return StagedHistory(stored_history, dates_df, new_days_batch, touched, staged,
+                         staged.rows, all_days, first_load, dates)
 
 
 def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
@@ -140,12 +132,12 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
         if changed:
             reresolve_channel_keys(wh, staged.history, staged.all_days, changed)
     if write_fact:
-        rows = build_fact_rows(batch, wh.read_gold("dim_video"), wh.read_gold("dim_category"),
-                               wh.read_gold("dim_country"), staged.history,
+        rows = build_fact_rows(batch, wh.read("dim_video"), wh.read("dim_category"),
+                               wh.read("dim_country"), staged.history,
                                staged.new_days_batch)
-        wh.write_fact_dates(rows, dates)
-    wh.publish_gold("dim_channel", staged.history_stage)
-    wh.write_channel_days(staged.new_days_batch, staged.dates)
+        wh.write(FACT_TABLE, rows, [(d,) for d in dates])
+    wh.publish("dim_channel", staged.staged)
+    wh.write("channel_days", staged.new_days_batch, [(d,) for d in staged.dates])
     staged.touched.unpersist()
 
 
@@ -160,13 +152,12 @@ def reresolve_channel_keys(wh: Warehouse, new_history: DataFrame, days: DataFram
     """Point stored fact rows of ``changed`` dates at the version now valid.
 
     Only the listed date partitions are read (partition pruning) and
-    rewritten; the rows are staged first because they are read from the
-    very partitions they replace.  A row whose channel or version can't be
+    replaced, all of them at once.  A row whose channel or version can't be
     found stops the load.
     """
     spark = wh.spark
     changed_df = spark.createDataFrame([(d,) for d in changed], "ingestion_date date")
-    stored = wh.read_fact().join(F.broadcast(changed_df), "ingestion_date", "left_semi")
+    stored = wh.read_fact().filter(F.col("ingestion_date").isin(changed))
     mapping = day_version_keys(
         days.join(changed_df.withColumnRenamed("ingestion_date", "day"), "day", "left_semi")
         .select("channel_id", "day"), new_history).select(
@@ -179,10 +170,7 @@ def reresolve_channel_keys(wh: Warehouse, new_history: DataFrame, days: DataFram
             .withColumn("channel_key", F.when(F.col("_key").isNull(), lost)
                         .otherwise(F.col("_key")))
             .select(*FACT_COLUMNS))
-    staging = f"{wh.root}/_staging/fact-reresolve-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").parquet(staging)
-    wh.write_fact_dates(spark.read.parquet(staging), changed)
-    remove_own_folder(spark, staging)
+    wh.write(FACT_TABLE, rows)
 
 
 def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGION,
@@ -226,9 +214,9 @@ def load_fact(wh: Warehouse, silver: DataFrame, dates: list[dt.date] | None = No
     dates_df = spark.createDataFrame([(d,) for d in load_dates], "ingestion_date date")
     rows = build_fact_rows(
         batch.join(F.broadcast(dates_df), "ingestion_date", "left_semi"),
-        wh.read_gold("dim_video"), wh.read_gold("dim_category"), wh.read_gold("dim_country"),
-        wh.read_gold("dim_channel"))
-    wh.write_fact_dates(rows, load_dates)
+        wh.read("dim_video"), wh.read("dim_category"), wh.read("dim_country"),
+        wh.read("dim_channel"))
+    wh.write(FACT_TABLE, rows, [(d,) for d in load_dates])
     return load_dates
 
 
@@ -243,7 +231,7 @@ def rekeyed_fact_dates(wh: Warehouse, previous_history: DataFrame,
     """
     rows = (wh.read_fact().filter(~F.col("ingestion_date").isin(loaded))
             .groupBy("channel_key", F.col("ingestion_date").alias("day")).agg(F.count("*").alias("n"))
-            .join(wh.read_gold("dim_channel").select("channel_key", "channel_id"), "channel_key"))
+            .join(wh.read("dim_channel").select("channel_key", "channel_id"), "channel_key"))
     before = day_version_keys(rows, previous_history).withColumnRenamed("channel_key", "old_key")
     return (rows.join(before.select("channel_id", "day", "old_key"), ["channel_id", "day"])
             .filter("channel_key != old_key")
@@ -255,13 +243,10 @@ def rekeyed_fact_dates(wh: Warehouse, previous_history: DataFrame,
 def gold_natural_view(wh: Warehouse) -> DataFrame:
     """Stored fact rows with natural keys beside their surrogate keys."""
     return fact_with_natural_keys(
-        wh.read_fact(), wh.read_gold("dim_video"), wh.read_gold("dim_channel"),
-        wh.read_gold("dim_category"), wh.read_gold("dim_country"), wh.read_gold("dim_date"))
+        wh.read_fact(), wh.read("dim_video"), wh.read("dim_channel"),
+        wh.read("dim_category"), wh.read("dim_country"), wh.read("dim_date"))
 
 
 def table_counts(wh: Warehouse) -> dict[str, int]:
     """Row count of every stored Gold table."""
-    out = {t: wh.read_gold(t).count() for t in
-           ["dim_video", "dim_channel", "dim_category", "dim_country", "dim_date"]}
-    out["fact_video_trending"] = wh.read_fact().count()
-    return out
+    return wh.row_counts(*DIMENSIONS, FACT_TABLE)

@@ -10,12 +10,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendhouse.operators import dimensions as dims
 from trendhouse.operators.audit import audit_gold
 from trendhouse.operators.checks import require_columns
-from trendhouse.plans.gold import gold_natural_view, load_gold_batch, table_counts
+from trendhouse.plans.gold import (
+    gold_natural_view, load_dimensions, load_gold_batch, table_counts,
+)
 from trendhouse.plans.history import HISTORY_SQL
-from trendhouse.schemas import GOLD_DIM_COLUMNS, SILVER_SCHEMA
+from trendhouse.schemas import SILVER_SCHEMA
 from trendhouse.session import new_run_folder, prepare_session
 from trendhouse.sources.store import Warehouse
 from trendhouse.sources.tables import read_observations, table_path
@@ -63,11 +64,8 @@ def load_dim_date_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare_session(spark)
     wh = Warehouse(spark, new_run_folder(spark, "dim-date"))
     obs = read_observations(spark, folder)
-    rows, _, cached = dims.insert_new_dates(wh.read_gold("dim_date"), dims.date_members(obs),
-                                            GOLD_DIM_COLUMNS["dim_date"])
-    stored = wh.replace_gold("dim_date", rows)
-    cached.unpersist()
-    return stored
+    load_dimensions(wh, obs, tables=("dim_date",))
+    return wh.read("dim_date")
 
 
 LOAD_DIM_DATE_SQL = """

@@ -28,7 +28,8 @@ def scd2_channel_initial_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the first channel history and store it (staged, then replaced)."""
     _, history, _ = _history(spark, folder)
     wh = Warehouse(spark, new_run_folder(spark, "channel-history"))
-    return wh.replace_gold("dim_channel", history)
+    wh.replace("dim_channel", history)
+    return wh.read("dim_channel")
 
 
 def channel_days_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,18 @@ QUARANTINE_SCHEMA = _struct([
     ("run_id", LongType()), ("country_code", StringType()), ("response_id", LongType()),
     ("http_status", IntegerType()), ("reason", StringType()),
 ])
+RUN_SUMMARY_SCHEMA = _struct([
+    ("run_id", LongType()), ("status", StringType()), ("ingestion_timestamp", TimestampType()),
+    ("ingestion_date", DateType()), ("countries_requested", IntegerType()),
+    ("countries_successful", IntegerType()), ("countries_failed", IntegerType()),
+    ("total_videos", LongType()), ("successful_countries", ArrayType(StringType())),
+    ("failed_countries", ArrayType(_struct([
+        ("country_code", StringType()), ("country_name", StringType()), ("error", StringType())]))),
+])
+CHART_COUNTS_SCHEMA = _struct([
+    ("country_code", StringType()), ("ingestion_date", DateType()), ("entries", LongType()),
+    ("distinct_videos", LongType()), ("best_rank", IntegerType()),
+])
 BRONZE_DOCS_SCHEMA = _struct([
     ("doc_id", LongType()), ("path", StringType()), ("country", StringType()),
     ("date", DateType()), ("document", StringType()),
@@ -135,11 +147,3 @@ CHANNEL_DAY_SCHEMA = _struct([
 CHANNEL_KEY_SCHEMA = _struct([
     ("channel_key", LongType()), ("channel_id", StringType()), ("valid_from", DateType()),
 ])
-
-GOLD_DIM_COLUMNS = {
-    "dim_video": [f.name for f in DIM_VIDEO_SCHEMA.fields],
-    "dim_channel": [f.name for f in DIM_CHANNEL_SCHEMA.fields],
-    "dim_category": [f.name for f in DIM_CATEGORY_SCHEMA.fields],
-    "dim_country": [f.name for f in DIM_COUNTRY_SCHEMA.fields],
-    "dim_date": [f.name for f in DIM_DATE_SCHEMA.fields],
-}

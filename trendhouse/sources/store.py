@@ -1,328 +1,294 @@
-"""Where the warehouse keeps its layers, and how each layer is written.
-
-Layout under one root folder (on a cluster, a folder under the shared
-``spark.checkpoint.dir`` or any path every executor can reach):
-
-* ``bronze/country=CC/date=YYYY-MM-DD/``  one JSON document per country and day
-* ``silver/country_code=CC/ingestion_date=YYYY-MM-DD/``  Parquet
-* ``gold_versions/<dimension>/<version>/``  unpartitioned Parquet; the last marked one counts
-* ``gold/fact_video_trending/ingestion_date=YYYY-MM-DD/``  Parquet
-* ``gold/channel_days/day=YYYY-MM-DD/``  one chosen channel name per channel
-  and day, used to rebuild channel history when a late day arrives
-
-Partitioned layers are written with dynamic partition overwrite, so a load
-replaces exactly the partitions it carries.  Days that a reload leaves
-empty (fact dates, channel days) are cleared with a static ``INSERT
-OVERWRITE ... PARTITION`` through a catalog table registered over the
-folder.
+"""Where the warehouse keeps its tables, and how they are written.
+
+Every write goes to a folder of its own, so no stored file is ever changed or
+removed.  Under one root folder (on a cluster, on storage that every executor can
+reach) lie
+
+* ``data/<table>/<load>/<partition>=.../``  the rows of one write, and
+* ``loads/<table>/<number>/``  one small file for each finished write, which lists
+  the partitions that it replaces, adds or clears, and their numbers of rows.
+
+A write counts from the moment its list is stored.  A job that stops before leaves
+the tables as they were; there is nothing to repair.
+
+Tables are read through the session catalog, whose partitions point at the folders
+that count.  So Spark prunes partitions before it lists any file, and each table can
+be queried by name.  A write changes only the catalog's entries of its own
+partitions.  A new catalog is filled from the lists.
+
+Folders that no longer count stay until your retention policy removes them.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Observation
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from trendhouse import schemas
 
-GOLD_TABLES = {
+
+@dataclass(frozen=True)
+class Table:
+    """How a table is stored: its columns, the partitions that loads replace, and
+    the column whose values are dealt to buckets, so that joins needn't move it."""
+
+    schema: StructType
+    partitions: list[str]
+    file_format: str = "parquet"
+    bucketed_by: str | None = None
+
+
+def _by_load(schema: StructType, bucketed_by: str | None = None) -> Table:
+    """A table to which loads add rows, each in a partition of its own."""
+    return Table(StructType([*schema.fields, StructField("load", StringType())]), ["load"],
+                 bucketed_by=bucketed_by)
+
+
+#: The partition of a ``_by_load`` table that each load replaces as a whole.
+WHOLE = "all"
+FACT_TABLE = "fact_video_trending"
+DIMENSIONS = {
     "dim_video": schemas.DIM_VIDEO_SCHEMA,
     "dim_channel": schemas.DIM_CHANNEL_SCHEMA,
     "dim_category": schemas.DIM_CATEGORY_SCHEMA,
     "dim_country": schemas.DIM_COUNTRY_SCHEMA,
     "dim_date": schemas.DIM_DATE_SCHEMA,
-    "channel_days": schemas.CHANNEL_DAY_SCHEMA,
 }
-#: Tables that each load stores anew, in a folder of their own.
-DIMENSIONS = [t for t in GOLD_TABLES if t.startswith("dim_")]
-FACT_TABLE = "fact_video_trending"
-#: An empty file of this name makes a stored version of a dimension the current one.
-PUBLISHED = "_PUBLISHED"
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored Parquet table, or an empty typed table on a first run.
-
-    Only a missing path counts as a first run; any other read error (such
-    as a corrupt file) is raised, so keys are never silently renumbered.
-    """
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
+TABLES = {
+    "bronze": Table(StructType([*schemas.BRONZE_DOCUMENT_SCHEMA.fields,
+                                StructField("country", StringType()), StructField("date", DateType())]),
+                    ["country", "date"], "json"),
+    "quarantine": Table(schemas.QUARANTINE_SCHEMA, ["run_id"]),
+    "run_summary": Table(schemas.RUN_SUMMARY_SCHEMA, ["run_id"]),
+    "silver": Table(StructType([*schemas.SILVER_SCHEMA.fields, *schemas.RAW_FIELDS_SCHEMA.fields]),
+                    schemas.SILVER_PARTITIONS),
+    "observations_by_day": Table(schemas.SILVER_SCHEMA, ["ingestion_date"]),
+    "chart_counts": Table(schemas.CHART_COUNTS_SCHEMA, ["ingestion_date"]),
+    **{name: _by_load(schema, "video_id" if name == "dim_video" else None)
+       for name, schema in DIMENSIONS.items()},
+    "channel_keys": _by_load(schemas.CHANNEL_KEY_SCHEMA),
+    "channel_days": Table(schemas.CHANNEL_DAY_SCHEMA, ["day"]),
+    FACT_TABLE: Table(schemas.FACT_SCHEMA, ["ingestion_date"]),
+}
+#: One row for each partition that a load touches; without a location, it was cleared.
+_LOAD_SCHEMA = ("number long, place array<string>, location string, rows long, buckets int")
+_LAST_LOAD = "last_load"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that are written but don't count yet."""
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+    rows: DataFrame
+    #: Where the files lie.
+    folder: str
+    places: dict[tuple, tuple[str | None, int]]
+    buckets: int | None
 
 
 class Warehouse:
-    """The stored layers of one warehouse root and the writers for them."""
+    """The stored tables of one warehouse root.
+
+    ``database`` is the catalog's name for them; by default it depends on the root.
+    What ``read`` returns follows later writes until it is first used.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"trendhouse_{uuid.uuid4().hex[:10]}"
-        self._registered: set[str] = set()
-
-    # -- locations -------------------------------------------------------
-    @property
-    def bronze_path(self) -> str:
-        return f"{self.root}/bronze"
-
-    @property
-    def silver_path(self) -> str:
-        return f"{self.root}/silver"
-
-    def gold_path(self, table: str) -> str:
-        """Where readers find a Gold table: for a dimension, its latest published version."""
-        return (table in DIMENSIONS and self._published(table)) or f"{self.root}/gold/{table}"
+        self.database = database or f"trendhouse_{zlib.crc32(self.root.encode()):08x}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
+
+    # -- reading -----------------------------------------------------------
+    def read(self, table: str) -> DataFrame:
+        """A stored table; before its first load, an empty one."""
+        stored = TABLES[table]
+        columns = [c for c in stored.schema.names if c != "load"]
+        if not self._refresh(table):
+            return self.spark.createDataFrame([], stored.schema).select(*columns)
+        return self.spark.table(self.name(table)).select(*columns)
+
+    def name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
 
-    def _versions(self, table: str) -> str:
-        return f"{self.root}/gold_versions/{table}"
+    def has(self, table: str) -> bool:
+        return bool(self._finished(table))
 
-    def _published(self, table: str) -> str | None:
-        """The folder of the last version that carries the published mark."""
-        jvm = self.spark.sparkContext._jvm
-        marks = jvm.org.apache.hadoop.fs.Path(f"{self._versions(table)}/*/{PUBLISHED}")
-        fs = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [m.getPath().getParent().getName() for m in fs.globStatus(marks) or []]
-        return f"{self._versions(table)}/{max(names)}" if names else None
-
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.root}/quarantine"
-
-    def write_quarantine(self, responses: DataFrame) -> None:
-        """Store failed responses by collector run; those of other runs stay."""
-        (self._balanced(responses, ["run_id"]).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.quarantine_path))
-
-    def read_quarantine(self) -> DataFrame:
-        return read_or_empty(self.spark, self.quarantine_path, schemas.QUARANTINE_SCHEMA).select(
-            *[f.name for f in schemas.QUARANTINE_SCHEMA.fields])
-
-    # -- Bronze ------------------------------------------------------------
-    def write_bronze(self, documents: DataFrame) -> None:
-        """Write one JSON document per (country, date), replacing reruns.
-
-        ``documents`` has ``country``, ``date`` and a ``document`` struct.
-        Repartitioning by the partition values gives exactly one file per
-        document; dynamic overwrite replaces only the days being written.
-        """
-        (documents.repartition("country", "date")
-         .select("document.*", "country", "date")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .option("ignoreNullFields", "false")
-         .partitionBy("country", "date")
-         .json(self.bronze_path))
-
-    def scan_bronze(self, multiline: bool = False) -> DataFrame:
-        """Read all Bronze documents; ``country`` and ``date`` come from the path.
-
-        Documents written here are one per line.  Set ``multiline`` for
-        indented documents, one per file.
-        """
-        schema = StructType(list(schemas.BRONZE_DOCUMENT_SCHEMA.fields)
-                            + [StructField("country", StringType()),
-                               StructField("date", DateType())])
-        return (self.spark.read.schema(schema)
-                .option("multiLine", "true" if multiline else "false")
-                .json(self.bronze_path))
-
-    @staticmethod
-    def _balanced(df: DataFrame, partitions: list[str]) -> DataFrame:
-        """Gather each stored partition's rows; Spark splits the large ones over several tasks."""
-        return df.hint("rebalance", *[F.col(c) for c in partitions])
-
-    # -- Silver ------------------------------------------------------------
-    def write_silver(self, silver: DataFrame) -> None:
-        """Replace only the (country_code, ingestion_date) partitions present.
-
-        Columns beyond the Silver ones are stored with them.
-        """
-        (self._balanced(silver, schemas.SILVER_PARTITIONS)
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*schemas.SILVER_PARTITIONS)
-         .parquet(self.silver_path))
-
-    def clear_silver(self, charts: list[tuple]) -> None:
-        """Empty the stored partitions of the listed (country_code, ingestion_date) pairs."""
-        if path_exists(self.spark, self.silver_path):
-            self._clear("silver", schemas.SILVER_SCHEMA, schemas.SILVER_PARTITIONS, charts)
+    def scan_bronze(self) -> DataFrame:
+        return self.read("bronze")
 
     def scan_silver(self) -> DataFrame:
-        return (read_or_empty(self.spark, self.silver_path, schemas.SILVER_SCHEMA)
-                .select(*schemas.SILVER_COLUMNS))
-
-    # -- Gold dimensions ---------------------------------------------------
-    def read_gold(self, table: str) -> DataFrame:
-        schema = GOLD_TABLES[table]
-        return read_or_empty(self.spark, self.gold_path(table), schema).select(
-            *[f.name for f in schema.fields])
-
-    def stage_gold(self, table: str, rows: DataFrame, files: int | None = None) -> str:
-        """Write a new version of a dimension to its own folder, unseen by readers."""
-        schema, current = GOLD_TABLES[table], self._published(table)
-        number = int(current.rpartition("/")[2].partition("-")[0]) + 1 if current else 1
-        staging = f"{self._versions(table)}/{number:09d}-{uuid.uuid4().hex[:12]}"
-        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if files:
-            out = out.repartition(files)
-        out.write.parquet(staging)
-        return staging
-
-    def read_staged(self, table: str, staging: str) -> DataFrame:
-        return self.spark.read.schema(GOLD_TABLES[table]).parquet(staging)
-
-    def publish_gold(self, table: str, staging: str) -> DataFrame:
-        """Make a staged version the current one by marking it.
-
-        No stored file is changed, so a load that stops at any point leaves
-        the previous version in place, and running queries keep theirs.
-        """
-        jvm = self.spark.sparkContext._jvm
-        mark = jvm.org.apache.hadoop.fs.Path(f"{staging}/{PUBLISHED}")
-        fs = mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(mark, True).close()
-        return self.read_gold(table)
+        return self.read("silver").select(*schemas.SILVER_COLUMNS)
 
-    def replace_gold(self, table: str, rows: DataFrame, files: int | None = None) -> DataFrame:
-        """Store and publish a new version, which may be computed from the current one."""
-        return self.publish_gold(table, self.stage_gold(table, rows, files))
+    def read_fact(self) -> DataFrame:
+        return self.read(FACT_TABLE).select(*schemas.FACT_COLUMNS)
 
-    # -- channel keys --------------------------------------------------------
     def read_channel_keys(self) -> DataFrame:
         """Every channel key ever given: (channel_key, channel_id, valid_from)."""
-        columns = [f.name for f in schemas.CHANNEL_KEY_SCHEMA.fields]
-        logged = read_or_empty(self.spark, f"{self.root}/gold/channel_keys",
-                               schemas.CHANNEL_KEY_SCHEMA)
-        return logged.unionByName(self.read_gold("dim_channel").select(*columns)).distinct()
-
-    def log_channel_keys(self, rows: DataFrame) -> None:
-        """Record new channel keys before any table uses them."""
-        (rows.select(*[f.name for f in schemas.CHANNEL_KEY_SCHEMA.fields])
-         .write.mode("append").parquet(f"{self.root}/gold/channel_keys"))
-
-    # -- Gold fact and channel days (partitioned by day) ---------------------
-    def fact_table_name(self) -> str:
-        return f"`{self.database}`.`{FACT_TABLE}`"
-
-    def _register_partitioned(self, table: str, schema: StructType, columns: list[str]) -> str:
-        """Register a partitioned folder as a catalog table and sync its partitions."""
-        if table not in self._registered:
-            self._create_database()
-            self._registered.add(table)
-        path = self.silver_path if table == "silver" else self.gold_path(table)
-        self._register_path(table, path, schema, columns)
-        return f"`{self.database}`.`{table}`"
-
-    def _register_fact(self) -> None:
-        self._register_partitioned(FACT_TABLE, schemas.FACT_SCHEMA, ["ingestion_date"])
-
-    def read_fact(self) -> DataFrame:
-        return (read_or_empty(self.spark, self.gold_path(FACT_TABLE), schemas.FACT_SCHEMA)
-                .select(*schemas.FACT_COLUMNS))
-
-    def _replace_days(self, table: str, schema: StructType, column: str, rows: DataFrame,
-                      days: list | None) -> None:
-        """Replace the day partitions of ``days`` with ``rows``; keep all other days.
-
-        Rows are written with dynamic partition overwrite, so untouched days
-        are never rewritten; the days actually written are gathered during the
-        same write, and a listed day without rows is cleared with a static
-        partition overwrite through the catalog table.
+        return self.read("channel_keys").unionByName(
+            self.read("dim_channel").select(*schemas.CHANNEL_KEY_SCHEMA.names)).distinct()
+
+    def row_counts(self, *tables: str) -> dict[str, int]:
+        """Rows of each table, added up from the lists of its loads without reading the table."""
+        paths = {t: f"{self.root}/loads/{t}" for t in tables if self.has(t)}
+        lists = [self._lists([f"{path}/*"]).withColumn("of", F.lit(t)) for t, path in paths.items()]
+        counts = dict.fromkeys(tables, 0)
+        if lists:
+            rows = lists[0]
+            for more in lists[1:]:
+                rows = rows.unionByName(more)
+            latest = rows.groupBy("of", "place").agg(F.max_by("rows", "number").alias("n"))
+            counts.update(latest.groupBy("of").agg(F.sum("n")).collect())
+        return counts
+
+    def highest_key(self, table: str) -> int:
+        """The highest key that an insert-only dimension ever gave, to members since erased too.
+
+        Its keys run from 1 without gaps, so it is the number of members ever added.
         """
-        seen = Observation(f"{table}_days_{uuid.uuid4().hex[:8]}")
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        # Observed last: of an empty input, Spark leaves out what comes before the exchange.
-        out = self._balanced(typed, [column]).observe(seen, F.collect_set(column).alias("days"))
-        (out.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column)
-         .parquet(self.gold_path(table)))
-        emptied = sorted(set(days or []) - set(seen.get.get("days") or []))
-        self._clear(table, schema, [column], [(d,) for d in emptied])
-
-    def _clear(self, table: str, schema: StructType, columns: list[str], partitions: list) -> None:
-        """Empty the listed partitions, each given by its values of ``columns``."""
-        if not partitions:
-            return
-        name = self._register_partitioned(table, schema, columns)
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in schema.fields if f.name not in columns)
-        for values in partitions:
-            spec = ", ".join(f"{c} = '{v}'" for c, v in zip(columns, values))
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                           f"SELECT {nothing} WHERE false")
-
-    def write_fact_dates(self, rows: DataFrame, dates: list | None = None) -> None:
-        """Replace the fact partitions of the loaded dates and keep all others.
-
-        ``rows`` are the new fact rows; ``dates`` lists every date being
-        loaded, and a listed date without rows is cleared.
+        if not self.has(table):
+            return 0
+        added = self._lists([f"{self.root}/loads/{table}/*"]).groupBy("place").agg(
+            F.max("rows").alias("n"))
+        return added.agg(F.sum("n")).first()[0] or 0
+
+    # -- writing -----------------------------------------------------------
+    def write(self, table: str, rows: DataFrame, covers: list[tuple] = ()) -> Staged:
+        """Replace the partitions that ``rows`` hold, and all of ``covers``; keep the others.
+
+        ``covers`` lists partitions by their values; those without rows are cleared.
+        The rows may be computed from the partitions that they replace.
         """
-        self._replace_days(FACT_TABLE, schemas.FACT_SCHEMA, "ingestion_date", rows, dates)
-
-    def write_channel_days(self, rows: DataFrame, days: list) -> None:
-        """Replace the chosen channel names of ``days``; other days stay as stored."""
-        self._replace_days("channel_days", schemas.CHANNEL_DAY_SCHEMA, "day", rows, days)
+        staged = self.stage(table, rows, covers)
+        self.publish(table, staged)
+        return staged
+
+    def add(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table that is stored by load."""
+        self.write(table, rows.withColumn("load", F.lit(uuid.uuid4().hex)))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace all rows of a table that is stored by load."""
+        self.publish(table, self.stage_whole(table, rows))
+
+    def stage_whole(self, table: str, rows: DataFrame) -> Staged:
+        """Write rows that are to replace a whole table that is stored by load."""
+        others = [] if not self._refresh(table) else [
+            (r.load,) for r in self.spark.table(self.name(table)).select("load").distinct().collect()]
+        return self.stage(table, rows.withColumn("load", F.lit(WHOLE)), [(WHOLE,), *others])
+
+    def stage(self, table: str, rows: DataFrame, covers: list[tuple] = ()) -> Staged:
+        """Write rows to a folder of their own; they don't count before ``publish``."""
+        stored, spark = TABLES[table], self.spark
+        folder = f"data/{table}/{uuid.uuid4().hex[:16]}"
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in stored.schema.fields
+                              if f.name in rows.columns])
+        buckets = None
+        if stored.bucketed_by:
+            buckets = self._buckets(table)
+            own = f"`{self.database}`.`written_{uuid.uuid4().hex[:16]}`"
+            (typed.repartition(buckets, stored.bucketed_by).write.partitionBy(*stored.partitions)
+             .bucketBy(buckets, stored.bucketed_by).option("path", f"{self.root}/{folder}").saveAsTable(own))
+            spark.sql(f"DROP TABLE {own}")  # the name alone; the files stay
+        else:
+            # Each partition's rows are gathered; Spark splits large ones over several tasks.
+            (typed.hint("rebalance", *[F.col(c) for c in stored.partitions]).write
+             .partitionBy(*stored.partitions).option("ignoreNullFields", "false")
+             .format(stored.file_format).save(f"{self.root}/{folder}"))
+        written = spark.read.format(stored.file_format).schema(stored.schema).load(f"{self.root}/{folder}")
+        found = written.groupBy(*stored.partitions).agg(
+            F.count("*").alias("rows"), F.min("_metadata.file_path").alias("file")).collect()
+        places: dict = {tuple(None if v is None else str(v) for v in place): (None, 0) for place in covers}
+        for row in found:
+            parts = unquote(row.file).split("/")[-1 - len(stored.partitions):-1]
+            place = tuple(None if row[c] is None else str(row[c]) for c in stored.partitions)
+            places[place] = ("/".join([folder, *parts]), row.rows)
+        return Staged(written.select(*[c for c in typed.columns if c != "load"]),
+                      f"{self.root}/{folder}", places, buckets)
+
+    def publish(self, table: str, staged: Staged) -> None:
+        """Make staged rows count, all at once."""
+        finished = self._finished(table)
+        if not staged.places and finished:
+            return
+        number = max(finished, default=0) + 1
+        rows = [(number, list(place), location, n, staged.buckets)
+                for place, (location, n) in staged.places.items()]
+        (self.spark.createDataFrame(rows, _LOAD_SCHEMA).coalesce(1)
+         .write.json(f"{self.root}/loads/{table}/{number:09d}"))
+        self._refresh(table)
 
     # -- catalog -----------------------------------------------------------
-    def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
-                       f"LOCATION '{self.root}/_catalog'")
-
     def register_tables(self) -> list[str]:
-        """Expose each stored layer to SQL as ``<database>.<table>``."""
-        spark = self.spark
-        self._create_database()
-        names = []
-        if path_exists(spark, self.bronze_path):
-            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                               for f in schemas.BRONZE_DOCUMENT_SCHEMA.fields)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS `{self.database}`.`bronze` ({fields}, "
-                      f"country STRING, date DATE) USING json PARTITIONED BY (country, date) "
-                      f"LOCATION '{self.bronze_path}'")
-            spark.sql(f"ALTER TABLE `{self.database}`.`bronze` RECOVER PARTITIONS")
-            names.append("bronze")
-        if path_exists(spark, self.silver_path):
-            self._register_path("silver", self.silver_path, schemas.SILVER_SCHEMA,
-                                schemas.SILVER_PARTITIONS)
-            names.append("silver")
-        for table, schema in GOLD_TABLES.items():
-            if path_exists(spark, self.gold_path(table)):
-                if table in DIMENSIONS:  # the name moves on to the current version
-                    spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{table}`")
-                self._register_path(table, self.gold_path(table), schema,
-                                    [] if table in DIMENSIONS else ["day"])
-                names.append(table)
-        self._register_fact()
-        names.append(FACT_TABLE)
-        return names
-
-    def _register_path(self, name, path, schema, partitions) -> None:
-        ordered = ([f for f in schema.fields if f.name not in partitions]
-                   + [f for f in schema.fields if f.name in partitions])
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
-        part = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{self.database}`.`{name}` ({cols}) "
-                       f"USING parquet{part} LOCATION '{path}'")
-        if partitions and path_exists(self.spark, path):
-            self.spark.sql(f"ALTER TABLE `{self.database}`.`{name}` RECOVER PARTITIONS")
+        """Bring the catalog's tables up to date; returns the names of those that are stored."""
+        return [table for table in TABLES if self._refresh(table)]
+
+    def _finished(self, table: str) -> list[int]:
+        """Numbers of the loads whose list is stored."""
+        jvm = self.spark.sparkContext._jvm
+        lists = jvm.org.apache.hadoop.fs.Path(f"{self.root}/loads/{table}/*/part-*")
+        fs = lists.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted({int(f.getPath().getParent().getName()) for f in fs.globStatus(lists) or []})
+
+    def _lists(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(_LOAD_SCHEMA).json(paths)
+
+    def _buckets(self, table: str) -> int:
+        """Buckets of a table: as many as the session's shuffle partitions at its first load."""
+        finished = self._finished(table)
+        known = self._lists([f"{self.root}/loads/{table}/{n:09d}" for n in finished[:1]]).first() \
+            if finished else None
+        return known.buckets if known else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _refresh(self, table: str) -> bool:
+        """Apply loads that the catalog doesn't know; False if the table has none."""
+        finished, spark, stored = self._finished(table), self.spark, TABLES[table]
+        if not finished:
+            return False
+        name = self.name(table)
+        if not spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema.fields)
+            buckets = (f"CLUSTERED BY ({stored.bucketed_by}) INTO {self._buckets(table)} BUCKETS"
+                       if stored.bucketed_by else "")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {stored.file_format} "
+                      f"PARTITIONED BY ({', '.join(stored.partitions)}) {buckets} "
+                      f"LOCATION '{self.root}/catalog/{table}' TBLPROPERTIES ('{_LAST_LOAD}' = '0')")
+        last = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{_LAST_LOAD}')").first().value)
+        new = [n for n in finished if n > last]
+        if not new:
+            return True
+        places: dict[tuple, str | None] = {}
+        lists = self._lists([f"{self.root}/loads/{table}/{n:09d}" for n in new])
+        for row in sorted(lists.collect(), key=lambda row: row.number):
+            places[tuple(row.place)] = row.location
+
+        def spec(place: tuple) -> str:
+            values = ("NULL" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+                      for v in place)
+            return f"PARTITION ({', '.join(f'{c} = {v}' for c, v in zip(stored.partitions, values))})"
+
+        def location(place: tuple) -> str:
+            path = f"{self.root}/{places[place]}".replace("\\", "\\\\").replace("'", "\\'")
+            return f"LOCATION '{path}'"
+
+        filled = [place for place, folder in places.items() if folder]
+        cleared = [place for place, folder in places.items() if not folder]
+        if filled:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
+                      + " ".join(f"{spec(place)} {location(place)}" for place in filled))
+        # Partitions that were there before move on to their new folders.
+        replaced = filled if last else []
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda place: spark.sql(
+                f"ALTER TABLE {name} {spec(place)} SET {location(place)}"), replaced))
+        if cleared and last:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(spec, cleared))}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_LAST_LOAD}' = '{new[-1]}')")
+        return True

@@ -10,8 +10,6 @@ day instead of being dropped.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +18,7 @@ from trendhouse.operators.silver import explode_records, project_silver
 from trendhouse.plans.gold import load_gold_batch
 from trendhouse.schemas import BRONZE_DOCS_SCHEMA, SILVER_SCHEMA
 from trendhouse.sources.store import Warehouse
-from trendhouse.streaming.upsert import read_daily_store, upsert_observations
+from trendhouse.streaming.upsert import upsert_observations
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, once: bool) -> StreamingQuery:
@@ -50,26 +48,22 @@ def chart_counts(silver: DataFrame) -> DataFrame:
                 F.min("rank").alias("best_rank")))
 
 
-def chart_counts_stream(spark: SparkSession, source: str, store: Warehouse, counts_path: str,
-                        checkpoint: str, files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
+def chart_counts_stream(spark: SparkSession, source: str, store: Warehouse, checkpoint: str,
+                        files_per_batch: int = 1, once: bool = True) -> StreamingQuery:
     """Keep per-country daily chart counts current while observations arrive.
 
     Each batch is upserted into the deduplicated store; the counts of the
-    days it touched are recomputed from the store and replace those days'
-    folders of the counts table; other days are left as they are.
+    days it touched are recomputed from the store and replace those days in the
+    store's table ``chart_counts``; other days are left as they are.
     """
     stream = (spark.readStream.schema(SILVER_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pairs = upsert_observations(store, batch, by_country=False)
-        days = sorted({d for _, d in pairs if d is not None})
-        if not days:
-            return
-        touched = read_daily_store(store).filter(F.col("ingestion_date").isin(days))
-        (chart_counts(touched).hint("rebalance", F.col("ingestion_date"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingestion_date").parquet(counts_path))
+        days = upsert_observations(store, batch, "observations_by_day")
+        if days:
+            touched = store.read("observations_by_day").filter(F.col("ingestion_date").isin(days))
+            store.write("chart_counts", chart_counts(touched))
 
     return _start(stream, handle, checkpoint, once)
 
@@ -89,12 +83,10 @@ def fact_upsert_stream(spark: SparkSession, source: str, store: Warehouse, gold:
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pairs = upsert_observations(store, batch, by_country=False)
-        days: list[dt.date] = sorted({d for _, d in pairs if d is not None})
-        if not days:
-            return
-        current = read_daily_store(store).filter(F.col("ingestion_date").isin(days))
-        load_gold_batch(gold, current, dates=days)
+        days = upsert_observations(store, batch, "observations_by_day")
+        if days:
+            current = store.read("observations_by_day").filter(F.col("ingestion_date").isin(days))
+            load_gold_batch(gold, current, dates=days)
 
     return _start(stream, handle, checkpoint, once)
 

@@ -1,88 +1,45 @@
-"""Upserting arriving observations into a stored, deduplicated Silver layout.
+"""Upserting arriving observations into a stored, deduplicated table.
 
-A micro-batch touches some (country_code, ingestion_date) partitions.  Their
-stored rows are read (partition pruning keeps the read to those folders),
-unioned with the arrivals, deduplicated by the Silver rule and written back
-with dynamic partition overwrite.  Because the rule is a total order, the
-result does not depend on arrival order or batch boundaries, and replaying
-a batch changes nothing.
+A micro-batch touches some partitions.  Their stored rows are read (partition
+pruning keeps the read to them), joined by the arrivals, deduplicated by the
+Silver rule and stored in their place, all partitions at once.  Because the rule
+is a total order, the result does not depend on arrival order or batch
+boundaries, and a batch that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.operators.dedup import dedup_observations
-from trendhouse.schemas import SILVER_COLUMNS, SILVER_SCHEMA
-from trendhouse.sources.store import Warehouse, read_or_empty, remove_own_folder
+from trendhouse.schemas import SILVER_COLUMNS
+from trendhouse.sources.store import TABLES, Warehouse
 
 
-def partition_filter(pairs: list[tuple]) -> F.Column:
-    """A predicate the Parquet scan can prune with: the days and countries of ``pairs``.
+def upsert_observations(wh: Warehouse, arrivals: DataFrame, table: str = "silver") -> list[dt.date]:
+    """Merge ``arrivals`` into a stored table of observations; return the days they touch.
 
-    It may select a few extra (country, day) folders; ``touched_rows``
-    narrows the rows to the exact pairs afterwards.
+    ``silver`` is stored by country and date, ``observations_by_day`` by date
+    only, which keeps the number of partitions small that a batch replaces when
+    its rows spread over many countries.  A micro-batch touches at most its
+    countries times its days, so their list is small.
     """
-    days = sorted({d for _, d in pairs if d is not None})
-    cond = F.col("ingestion_date").isin(days) if days else F.lit(False)
-    if any(d is None for _, d in pairs):
-        cond = cond | F.col("ingestion_date").isNull()
-    return cond & F.col("country_code").isin(sorted({c for c, _ in pairs}))
-
-
-def touched_rows(stored: DataFrame, pairs: list[tuple]) -> DataFrame:
-    """Stored rows of exactly the given (country_code, ingestion_date) pairs."""
-    spark = stored.sparkSession
-    keys = spark.createDataFrame(pairs, "k_country string, k_date date")
-    cond = ((stored["country_code"] == keys["k_country"])
-            & stored["ingestion_date"].eqNullSafe(keys["k_date"]))
-    return stored.filter(partition_filter(pairs)).join(F.broadcast(keys), cond, "left_semi")
-
-
-def upsert_observations(wh: Warehouse, arrivals: DataFrame, by_country: bool = True) -> list[tuple]:
-    """Merge ``arrivals`` into stored observations of ``wh``; return the touched partitions.
-
-    With ``by_country`` the store is the warehouse's Silver layout (country
-    and date folders); otherwise it is a store partitioned by date only,
-    which keeps the number of folders a batch rewrites small when arrivals
-    spread over many countries.  The touched (country, date) pairs are
-    bounded by the countries times the days in one micro-batch.
-    """
-    spark = wh.spark
+    columns = TABLES[table].partitions
     rows = arrivals.select(*SILVER_COLUMNS)
-    pairs = [(r[0], r[1]) for r in rows.select("country_code", "ingestion_date").distinct().collect()]
-    if not pairs:
+    places = rows.select(*columns).distinct().collect()
+    if not places:
         return []
-    current = wh.scan_silver() if by_country else read_daily_store(wh)
-    if by_country:
-        stored = touched_rows(current, pairs)
-    else:
-        days = sorted({d for _, d in pairs if d is not None})
-        day_cond = F.col("ingestion_date").isin(days) if days else F.lit(False)
-        if any(d is None for _, d in pairs):
-            day_cond = day_cond | F.col("ingestion_date").isNull()
-        stored = current.filter(day_cond)
-    merged = dedup_observations(stored.unionByName(rows))
-    staging = f"{wh.root}/_staging/observations-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(SILVER_SCHEMA).parquet(staging)
-    if by_country:
-        wh.write_silver(staged)
-    else:
-        (staged.hint("rebalance", F.col("ingestion_date")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date")
-         .parquet(daily_store_path(wh)))
-    remove_own_folder(spark, staging)
-    return pairs
-
-
-def daily_store_path(wh: Warehouse) -> str:
-    return f"{wh.root}/observations_by_day"
-
-
-def read_daily_store(wh: Warehouse) -> DataFrame:
-    """Deduplicated observations stored by date only."""
-    return read_or_empty(wh.spark, daily_store_path(wh), SILVER_SCHEMA).select(*SILVER_COLUMNS)
+    stored = wh.read(table).select(*SILVER_COLUMNS)
+    touched = F.lit(True)
+    for column in columns:  # a filter on each column, which the scan can prune by
+        values = {place[column] for place in places}
+        found = F.col(column).isin(sorted(values - {None}))
+        touched &= found | F.col(column).isNull() if None in values else found
+    keys = wh.spark.createDataFrame(places, stored.select(*columns).schema)
+    same = [stored[c].eqNullSafe(keys[c]) for c in columns]
+    current = stored.filter(touched).join(F.broadcast(keys), same, "left_semi")
+    wh.write(table, dedup_observations(current.unionByName(rows)))
+    return sorted({place.ingestion_date for place in places} - {None})
