@@ -51,6 +51,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
                .agg(F.collect_set("position").alias("dropped")))
 
     split = F.split("text", "\n", -1)
+    # Inside a transform, the text is split once and not for every line that stays.
     stays = F.array_except(F.sequence(F.lit(0), F.size(split) - 1),
                            F.coalesce("dropped", F.array().cast("array<int>")))
     return (row.join(dropped, F.col("doc_id").eqNullSafe(F.col("of_doc"))
@@ -58,5 +59,6 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -
             .select("doc_id", F.size(split).cast("long").alias("n_lines"),
                     F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
                     F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
-                        F.array_join(F.transform(stays, lambda i: F.get(split, i)), "\n"))
+                        F.transform(F.array(split), lambda lines: F.array_join(
+                            F.transform(stays, lambda i: F.get(lines, i)), "\n"))[0])
                     .alias("text")))
