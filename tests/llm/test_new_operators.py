@@ -5,8 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
-from trendhouse.llm import conversations, filter_audit, passages
+from trendhouse.llm import conversations, filter_audit, passages, token_counts
+from trendhouse.llm.jobs import vocabulary
 
 
 @pytest.mark.parametrize("shard_cells", [64, 1 << 20])
@@ -146,3 +148,18 @@ def test_conversation_repair(spark):
     assert found[3][1:8] == (0, 1, 0, 0, 1, 6, "DD") and found[3].repaired == []
     assert found[4][1:8] == (0, 0, 0, 0, 0, 3, "D") and found[None].audit == "D"
     assert conversations.repair_conversations(turns.limit(0)).count() == 0
+
+
+def test_tokens_of_accents_and_long_words_match_the_library():
+    definition = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_str(definition.decode())
+    random.seed(8)
+    accents = "IiAa\u0307\u0327\u0301 \u0130\u00c9"
+    texts = ["I\u0307\u0327", *("".join(random.choices(accents, k=12)) for _ in range(300)),
+             *("".join(random.choices("theaning", k=k)) for k in (511, 513, 5000)),
+             "a" * 2000, "word " + "hello" * 300 + " end"]
+    found = token_counts.word_bpe(definition).encode_texts([t.encode() for t in texts])
+    assert [ids.tolist() for ids in found] == [
+        library.encode(t, add_special_tokens=False).ids for t in texts]
+    million = b"".join(random.choices([b"th", b"e", b"an"], k=600_000))
+    assert len(token_counts.word_bpe(definition).encode_texts([million])[0]) > 100_000

@@ -8,6 +8,7 @@ rank, until no rule applies.  The symbols that survive are the tokens.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,8 +28,10 @@ from trendhouse.llm.bpe import DOCS_AT_ONCE, NO_MERGE, PairTable, PieceIds, gath
 _GAP = "\ue000"
 _GAP_BYTES = _GAP.encode()
 #: Added tokens of the vocabulary start with it.  Pieces that hold it are left to the
-#: vocabulary's library; all other texts may be lower-cased early.
+#: vocabulary's library.
 _ADDED = b"<|"
+#: A round of merging costs a word's length, so longer words are merged one by one with a heap.
+_LONGEST_TOGETHER = 512
 
 
 class WordBpe:
@@ -51,6 +54,7 @@ class WordBpe:
         self._last = np.array([vocab[c + suffix] for c in letters], np.int32)
         pairs = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in merges])
         self._joined = pairs[:, 2].astype(np.int32)
+        self._rules = {(a, b): (i, ab) for i, (a, b, ab) in enumerate(pairs.tolist())}
         ranks = np.arange(len(pairs), dtype=np.int32)
         self._pairs = PairTable(pairs[:, 0], pairs[:, 1], ranks)
         made = dict(zip(pairs[::-1, 2].tolist(), ranks[::-1].tolist()))
@@ -62,7 +66,9 @@ class WordBpe:
 
     def encode_texts(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each UTF-8 text, without begin or end tokens."""
-        return self._cache.encode((t if _ADDED in t else t.lower()).split() for t in texts)
+        # Beyond ASCII, case is folded only after accents have joined their letters.
+        return self._cache.encode((t.lower() if t.isascii() and _ADDED not in t else t).split()
+                                  for t in texts)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, and the number of ids of each."""
@@ -78,7 +84,7 @@ class WordBpe:
         words["\n"]
         found = self._words(text)
         flat = np.fromiter(map(words.__getitem__, found), np.int64, len(found))
-        ids, lengths = self._merge([w.encode() for w in words])
+        ids, lengths = self._merge_words([w.encode() for w in words])
         lengths[0] = 0  # the line end only marks where a piece ends
         starts = np.cumsum(np.r_[1, lengths[1:]]) - np.r_[1, lengths[1:]]
         totals = np.cumsum(lengths[flat])[flat == 0]
@@ -91,6 +97,47 @@ class WordBpe:
         back = np.argsort(np.array(plain + accented + rare, np.int64))
         return gather(flat_ids, (np.cumsum(sizes) - sizes)[back], sizes[back]), sizes[back]
 
+    def _merge_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and the number of ids of each."""
+        long = [i for i, word in enumerate(words) if len(word) > _LONGEST_TOGETHER]
+        if not long:
+            return self._merge(words)
+        alone = set(long)
+        ids, lengths = self._merge([b"" if i in alone else w for i, w in enumerate(words)])
+        parts = np.split(ids, np.cumsum(lengths)[:-1])
+        for i in long:
+            parts[i] = self._merge_long(words[i])
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Byte-pair merging of one long word, always the leftmost pair of lowest rank."""
+        raw = np.frombuffer(word, np.uint8)
+        symbols = [*self._inner[raw[:-1]].tolist(), int(self._last[raw[-1]])]
+        size = len(symbols)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        heap: list[tuple[int, int]] = []
+
+        def offer(at: int) -> None:
+            if at >= 0 and after[at] < size:
+                rule = self._rules.get((symbols[at], symbols[after[at]]))
+                if rule:
+                    heapq.heappush(heap, (rule[0], at))
+
+        for at in range(size - 1):
+            offer(at)
+        while heap:
+            rank, at = heapq.heappop(heap)
+            gone = after[at]
+            rule = self._rules.get((symbols[at], symbols[gone])) if gone < size else None
+            if symbols[at] < 0 or not rule or rule[0] != rank:
+                continue  # one of the two has been joined to another symbol since
+            symbols[at], symbols[gone], after[at] = rule[1], -1, after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            offer(before[at])
+            offer(at)
+        return np.array([s for s in symbols if s >= 0], np.int32)
+
     def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Byte-pair merging of all words at once."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
