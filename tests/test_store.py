@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.test_edge_cases import obs_row, silver, warehouse
 from trendhouse.operators import dimensions as dims
+from trendhouse.plans.erase import erase_channel
 from trendhouse.plans.gold import load_gold_batch
 from trendhouse.sources.store import Warehouse
 from trendhouse.streaming.upsert import upsert_observations
@@ -92,3 +93,22 @@ def test_one_day_lists_the_files_of_that_day(spark):
     one = wh.scan_silver().filter(F.col("ingestion_date") == F.lit(days[2]))
     assert one.count() == 1
     assert len(one.inputFiles()) == 1
+
+
+def test_an_erased_channel_stays_away_and_its_keys_are_not_given_again(spark):
+    wh = warehouse(spark)
+    first = [obs_row(video_id="a", channel_id="x"), obs_row(video_id="b", channel_id="y"),
+             obs_row(video_id="a", channel_id=None, country_code="MA"), obs_row(video_id="c", channel_id="y")]
+    wh.write("silver", silver(spark, first))
+    load_gold_batch(wh, wh.scan_silver())
+    keys = {r.video_id: r.video_key for r in wh.read("dim_video").collect()}
+    lost = {r.table_name: (r.rows_before, r.rows_after) for r in erase_channel(wh, "y").collect()}
+    assert lost["silver"] == (4, 2) and lost["dim_video"] == (3, 1) and lost["dim_channel"] == (2, 1)
+    assert lost["fact_video_trending"] == (3, 1) and lost["dim_country"][0] == lost["dim_country"][1]
+    again = erase_channel(wh, "y").collect()
+    assert all(r.rows_before == r.rows_after == lost[r.table_name][1] for r in again)
+    load_gold_batch(wh, silver(spark, [obs_row(video_id="n", channel_id="z",
+                                               ingestion_date=dt.date(2024, 1, 9))]))
+    assert {r.video_id: r.video_key for r in wh.read("dim_video").collect()} == {
+        "a": keys["a"], "n": 4}
+    assert {r.channel_id: r.channel_key for r in wh.read("dim_channel").collect()} == {"x": 1, "z": 3}

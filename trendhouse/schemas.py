@@ -50,6 +50,7 @@ QUARANTINE_SCHEMA = _struct([
     ("run_id", LongType()), ("country_code", StringType()), ("response_id", LongType()),
     ("http_status", IntegerType()), ("reason", StringType()),
 ])
+DAMAGED_FILE_SCHEMA = _struct([("path", StringType()), ("reason", StringType())])
 RUN_SUMMARY_SCHEMA = _struct([
     ("run_id", LongType()), ("status", StringType()), ("ingestion_timestamp", TimestampType()),
     ("ingestion_date", DateType()), ("countries_requested", IntegerType()),

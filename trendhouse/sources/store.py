@@ -66,6 +66,7 @@ TABLES = {
                                 StructField("country", StringType()), StructField("date", DateType())]),
                     ["country", "date"], "json"),
     "quarantine": Table(schemas.QUARANTINE_SCHEMA, ["run_id"]),
+    "damaged_files": _by_load(schemas.DAMAGED_FILE_SCHEMA),
     "run_summary": Table(schemas.RUN_SUMMARY_SCHEMA, ["run_id"]),
     "silver": Table(StructType([*schemas.SILVER_SCHEMA.fields, *schemas.RAW_FIELDS_SCHEMA.fields]),
                     schemas.SILVER_PARTITIONS),
@@ -109,11 +110,14 @@ class Warehouse:
     # -- reading -----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """A stored table; before its first load, an empty one."""
-        stored = TABLES[table]
-        columns = [c for c in stored.schema.names if c != "load"]
+        rows = self.read_stored(table)
+        return rows.select(*[c for c in rows.columns if c != "load"])
+
+    def read_stored(self, table: str) -> DataFrame:
+        """The same with all partition columns, ``load`` included."""
         if not self._refresh(table):
-            return self.spark.createDataFrame([], stored.schema).select(*columns)
-        return self.spark.table(self.name(table)).select(*columns)
+            return self.spark.createDataFrame([], TABLES[table].schema)
+        return self.spark.table(self.name(table))
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -174,6 +178,19 @@ class Warehouse:
         """Add rows to a table that is stored by load."""
         self.write(table, rows.withColumn("load", F.lit(uuid.uuid4().hex)))
 
+    def drop_rows(self, table: str, marked: DataFrame) -> None:
+        """Remove the rows marked ``gone``; only partitions that hold any are written again.
+
+        ``marked``: ``read_stored`` of the table, with the column ``gone``.
+        """
+        columns = TABLES[table].partitions
+        places = [tuple(r) for r in marked.where("gone").select(*columns).distinct().collect()]
+        if places:
+            touched = self.spark.createDataFrame(places, marked.select(*columns).schema)
+            same = [marked[c].eqNullSafe(touched[c]) for c in columns]
+            self.write(table, marked.where("not gone").join(F.broadcast(touched), same, "left_semi"),
+                       places)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table that is stored by load."""
         self.publish(table, self.stage_whole(table, rows))
