@@ -150,12 +150,17 @@ def drop_unknown_languages(docs: DataFrame, tail: float = 0.001) -> DataFrame:
     """``docs`` without those in none of the languages that ``lang`` names.
 
     A document stays if its score is one that labelled documents of that
-    language have, all but the lowest share ``tail`` of them.  Documents are scored once
-    and stored with their score.
+    language have, all but the lowest share ``tail`` of them.  Without any labelled
+    text nothing is known about languages, and all stay.  Null texts and those without a
+    letter go otherwise; repeated rows share their fate.  Documents are scored once and
+    stored with their score.
     """
     spark = docs.sparkSession
+    model = train_language_filter(docs)
+    if not model.languages:
+        return docs
     folder = new_run_folder(spark, "language")
-    identify_languages(docs, train_language_filter(docs)).write.parquet(folder)
+    identify_languages(docs, model).write.parquet(folder)
     found = spark.read.parquet(folder).where("lang_pred != 'und'")
     # The sketch needs bounded memory and misses a rank by a hundredth of the tail at most.
     least = (found.where("row.lang = lang_pred").groupBy(F.col("lang_pred").alias("of_lang"))
