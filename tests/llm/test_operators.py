@@ -194,6 +194,63 @@ def test_corpus_scores(docs):
         assert r.held_out == (r.doc_id in (14, None)) and -1e6 < r.score <= 0
 
 
+def interpolated_score(words, n, types, total):
+    """Score of a text by plain counts ``n`` of word tuples and their continuations."""
+    def cut(count):
+        return (0, 0.75, 1, 1.25)[min(count, 3)]
+
+    score = 0
+    for i, word in enumerate(words):
+        chance = (n[word,] + 0.1) / (total + 0.1 * (types + 1))
+        contexts = [(words[i - 1] if i else b"",)]
+        if i:
+            contexts.append((words[i - 2] if i > 1 else b"", words[i - 1]))
+        for context in contexts:
+            after = [c for c in (n[g] for g in n.after[context])]
+            if sum(after):
+                seen = n[*context, word]
+                chance = (seen - cut(seen) + sum(map(cut, after)) * chance) / sum(after)
+        score += np.log10(chance)
+    return score
+
+
+class GramCounts(Counter):
+    def __init__(self, texts):
+        super().__init__()
+        self.after = defaultdict(set)
+        for words in texts:
+            for i, word in enumerate(words):
+                before = [b"", *words[:i]][-2:]
+                grams = [(word,), (before[-1], word)] + ([(*before, word)] if i else [])
+                self.update(grams)
+                for gram in grams[1:]:
+                    self.after[gram[:-1]].add(gram)
+
+
+def test_corpus_scores_match_plain_counts_however_the_work_is_split(spark, docs):
+    random.seed(8)
+    texts = [" ".join(random.choices("a b c d e f g h".split(), range(1, 9), k=random.randint(0, 30)))
+             for _ in range(120)]
+    rows = spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    table = rows.union(docs.select("doc_id", "text").where("doc_id is not null"))
+    words = {i: [*t.encode().lower().split(), b""] for i, t in plain(table)}
+    n = GramCounts([[*t.encode().lower().split(), b""] for i, t in plain(table) if i % 7])
+    ones = [c for g, c in n.items() if len(g) == 1]
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for shards, parts in ((1, 1), (3, 5), (40, 2)):
+            spark.conf.set("spark.sql.shuffle.partitions", shards)
+            result = lm_scoring.score_documents(table.repartition(parts), F.col("doc_id") % 7 != 0)
+            found.append({r.doc_id: r.score for r in result.collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == pytest.approx(found[1]) and found[0] == pytest.approx(found[2])
+    for i, score in found[0].items():  # each probability is kept to half of 0.03 decades
+        want = interpolated_score(words[i], n, len(ones), sum(ones))
+        assert score == pytest.approx(want, abs=0.03 * len(words[i]))
+
+
 def test_elias_fano_gives_back_its_numbers():
     random.seed(1)
     for size, top in ((1, 0), (5, 3), (1000, 10), (1000, 10**6)):

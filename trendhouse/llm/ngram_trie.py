@@ -1,23 +1,25 @@
-"""A compact trie of word pairs with Elias-Fano pointers and quantised counts."""
+"""A compact trie of word sequences with Elias-Fano pointers and quantised probabilities."""
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Smoothed counts are kept as one byte: their base-10 logarithm in steps of 0.04 from -1.3.
-_STEP, _LOWEST = 0.04, -1.3
+#: Taken off a count of 0, 1, 2 and 3 or more for words not seen yet.  Quarters add up exactly.
+DISCOUNTS = np.array([0, 0.75, 1.0, 1.25])
+#: Probabilities are kept as one byte: their base-10 logarithm in steps of 0.03 down from 0.
+_STEP = 0.03
 
 
 def quantise(values: np.ndarray) -> np.ndarray:
-    """One byte for each value; 0 stands for 0."""
-    logs = np.log10(np.maximum(values, 10 ** _LOWEST))
-    codes = np.clip(np.rint((logs - _LOWEST) / _STEP) + 1, 1, 255)
+    """One byte for each probability; 0 stands for 0."""
+    logs = np.log10(np.where(values > 0, values, 1))
+    codes = np.clip(np.rint(-logs / _STEP) + 1, 1, 255)
     return np.where(values > 0, codes, 0).astype(np.uint8)
 
 
 def restore(codes: np.ndarray) -> np.ndarray:
-    """The values that bytes of ``quantise`` stand for."""
-    table = 10 ** (_LOWEST + _STEP * (np.arange(256) - 1))
+    """The probabilities that bytes of ``quantise`` stand for."""
+    table = 10 ** (-_STEP * (np.arange(256) - 1))
     table[0] = 0
     return table[codes]
 
@@ -50,50 +52,37 @@ class EliasFano:
         return high << self._low_bits | self._low[at].astype(np.int64)
 
 
-class PairTrie:
-    """Contexts, the words that follow each, and their smoothed counts.
+class TrieLevel:
+    """The words that follow each entry of the level above, with discounted probabilities.
 
-    ``contexts`` and ``words`` are hashes, in rising order of (context, word).
-    Counts are lowered by the discounts of modified Kneser-Ney smoothing; what
-    a context loses in total is its reserve for unseen words.
+    ``parents`` (rising) is the position of the entry above each word, ``words``
+    are hashes in rising order below each parent, and ``totals`` are the counts
+    of all entries above.  ``reserves`` is what the discounts leave of them.
     """
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
-        first = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]][:len(contexts)])
-        self.contexts, self.words = contexts[first], words
-        self.children = EliasFano(np.append(first, len(words)))
-        cuts = self._discounts(counts)[np.minimum(counts, 3)]
-        self.codes = quantise(counts - cuts)
-        reserve = np.add.reduceat(cuts, first) if len(first) else np.empty(0)
-        self.reserves = quantise(reserve)
-
-    @staticmethod
-    def _discounts(counts: np.ndarray) -> np.ndarray:
-        """What to take off a count of 0, 1, 2 and 3 or more."""
-        n = np.bincount(np.minimum(counts, 5), minlength=6).astype(float)
-        if not n[1:5].all():
-            return np.array([0, 0.5, 0.75, 1.0])
-        y = n[1] / (n[1] + 2 * n[2])
-        found = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
-        return np.array([0, *(np.clip(d, 0.1, k - 0.05) for k, d in enumerate(found, 1))])
-
-    def find(self, contexts: np.ndarray, words: np.ndarray,
-             sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes for counts of pairs and reserves of contexts.
-
-        ``sizes``: how many of the words are asked of each context.
-        """
-        if not len(self.contexts):
-            return np.zeros(len(words), np.uint8), np.zeros(len(contexts), np.uint8)
-        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
-        known = self.contexts[at] == contexts
-        low = np.repeat(self.children[at], sizes)
-        end = np.repeat(np.where(known, self.children[at + 1], self.children[at]), sizes)
+    def __init__(self, parents: np.ndarray, words: np.ndarray, counts: np.ndarray,
+                 totals: np.ndarray) -> None:
+        self._words = words
+        sizes = np.bincount(parents, minlength=len(totals))
+        self._children = EliasFano(np.append(0, np.cumsum(sizes)))
+        cuts = DISCOUNTS[np.minimum(counts, 3)]
+        self._codes = np.append(quantise((counts - cuts) / totals[parents]), np.uint8(0))
+        self.reserves = np.bincount(parents, cuts, len(totals))
+
+    def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Positions of words below their parents; -1 for words or parents not there."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        low = self._children[np.maximum(parents, 0)]
+        end = np.where(parents < 0, low, self._children[np.maximum(parents, 0) + 1])
         high = end.copy()
-        while (open_ := low < high).any():  # search within each context's own words
+        while (open_ := low < high).any():  # search among the parent's own words
             middle = (low + high) >> 1
-            less = open_ & (self.words[np.minimum(middle, len(self.words) - 1)] < words)
+            less = open_ & (self._words[np.minimum(middle, len(self._words) - 1)] < words)
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        place = np.minimum(low, len(self.words) - 1)
-        found = (low < end) & (self.words[place] == words)
-        return np.where(found, self.codes[place], 0), np.where(known, self.reserves[at], 0)
+        found = (low < end) & (self._words[np.minimum(low, len(self._words) - 1)] == words)
+        return np.where(found, low, -1)
+
+    def codes(self, places: np.ndarray) -> np.ndarray:
+        """Quantised probabilities at positions given by ``find``."""
+        return self._codes[places]
