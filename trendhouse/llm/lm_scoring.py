@@ -13,24 +13,39 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendhouse.llm.ngram_trie import TrieLevel, quantise, restore
 from trendhouse.session import ensure_checkpoint_dir
 
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 1_500_000
 #: A word with this share of the tokens or more has its pairs spread over several shards.
 _BUSY = 0.001
 #: The end of a text; it also stands before the first word.
 _END = b""
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed whole numbers; equal bytes of all numbers stand together."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``_pack`` has packed."""
+    if not size:
+        return np.empty(0, np.int64)
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
+
+
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents as token numbers and a table of the block's words."""
     def block(ids: list, trains: list, texts: list[np.ndarray], words: dict) -> pa.RecordBatch:
@@ -40,8 +55,7 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         busy = np.flatnonzero(counts >= _BUSY * len(tokens))
         values = [[ids], [trains], [sizes],
-                  [pa.compress(tokens.tobytes(), "zstd", asbytes=True)],
-                  [hashes.tobytes()], [counts.tobytes()],
+                  [_pack(tokens)], [hashes.tobytes()], [_pack(counts)],
                   [int(counts.sum())], [hashes[busy].view(np.int64)], [counts[busy]]]
         return pa.RecordBatch.from_arrays(
             [pa.array(v, t) for v, t in zip(values, _BLOCK.types)], _BLOCK.names)
@@ -77,20 +91,6 @@ _BLOCK_DDL = ("doc_ids array<long>, trains array<boolean>, sizes array<long>, to
               "busy_counts array<long>")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed whole numbers; equal bytes of all numbers stand together."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, size: int) -> np.ndarray:
-    """The ``size`` numbers that ``_pack`` has packed."""
-    if not size:
-        return np.empty(0, np.int64)
-    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
-
-
 def _shorten(hashes: np.ndarray, width: int) -> bytes:
     """The low bytes of each hash: enough to tell the followers of one context apart."""
     return hashes.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
@@ -124,8 +124,7 @@ class _Grams:
     def __init__(self, row: dict, shards: int, spread: dict[int, int]) -> None:
         self.words, self.sizes = np.frombuffer(row["words"], np.uint64), np.array(row["sizes"])
         size = len(self.words)
-        raw = pa.decompress(row["tokens"], 4 * int(self.sizes.sum()), "zstd", asbytes=True)
-        self.tokens = np.frombuffer(raw, np.uint32).astype(np.int64)
+        self.tokens = _unpack(row["tokens"], int(self.sizes.sum()))
         trained = np.repeat(row["trains"], self.sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
 
@@ -181,7 +180,8 @@ def _ask(shards: int, spread: dict[int, int]):
     """Messages of a block to the shards."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            grams, counts = _Grams(row, shards, spread), np.frombuffer(row["counts"], np.int64)
+            grams = _Grams(row, shards, spread)
+            counts = _unpack(row["counts"], len(grams.words))
             for shard, words, pairs, triples in grams.parts():
                 contexts = grams.contexts[words]
                 parts = [grams.words[contexts].tobytes(), _pack(counts[contexts]),
@@ -229,7 +229,7 @@ def _answer(shards: int):
                                       all_("pair_counts"), _SECOND, totals)
         for row in rows:
             row["context"] = np.searchsorted(known, row["contexts"])
-            row["pair"] = seconds.find(np.repeat(row["context"], row["pairs"]), row["seconds"])
+            row["pair"] = seconds.find(row["context"], row["pairs"], row["seconds"])
         thirds, _ = _level(np.repeat(all_("pair"), all_("triples")), all_("thirds"),
                            all_("triple_counts"), _THIRD, pair_totals)
         # A pair that was never seen leaves everything to the shorter context.
@@ -243,8 +243,8 @@ def _answer(shards: int):
             [_pack(4 * seconds.reserves[row["context"]]) for row in rows],
             [packed(seconds.codes(row["pair"])) for row in rows],
             [packed(left[row["pair"]]) for row in rows],
-            [packed(thirds.codes(thirds.find(np.repeat(row["pair"], row["triples"]),
-                                             row["thirds"]))) for row in rows]]
+            [packed(thirds.codes(thirds.find(row["pair"], row["triples"], row["thirds"])))
+             for row in rows]]
         own = _home(known, shards) == rows[0]["shard"]
         return pa.table({
             "shard": messages.column("shard"), "block": messages.column("block"),
@@ -296,6 +296,18 @@ def _score(shards: int, spread: dict[int, int], train_tokens: int, types: int):
                    "base_score double, score double")
 
 
+@contextmanager
+def _free_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this, shuffle files are deleted as soon as the result they serve is stored."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def score_documents(docs: DataFrame, trains: Column) -> DataFrame:
     """Base-10 log probabilities of whole texts under a model of the rows chosen by ``trains``.
 
@@ -304,8 +316,9 @@ def score_documents(docs: DataFrame, trains: Column) -> DataFrame:
     (not trained on), n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (the words alone, add-0.1 smoothed) and score
     (triples interpolated with pairs, and pairs with words, by the discounts of
-    ``ngram_trie``; the first word of a text has no triple).  A null text is an empty one,
-    a null ``trains`` is false; repeated rows count and are scored each time.
+    ``ngram_trie``; the first word of a text has no triple).  A null text is an
+    empty one, a null ``trains`` is false; repeated rows count and are scored
+    each time.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -324,9 +337,10 @@ def score_documents(docs: DataFrame, trains: Column) -> DataFrame:
 
     ask, message = _ask(shards, spread)
     answer, reply = _answer(shards)
-    answers = (blocks.select("block", "tokens", "sizes", "trains", "words", "counts")
-               .mapInArrow(ask, message).groupBy("shard").applyInArrow(answer, reply)
-               .checkpoint())
+    with _free_shuffles(spark):
+        answers = (blocks.select("block", "tokens", "sizes", "trains", "words", "counts")
+                   .mapInArrow(ask, message).groupBy("shard").applyInArrow(answer, reply)
+                   .checkpoint())
     types = answers.agg(F.sum("types")).first()[0] or 0
     score, result = _score(shards, spread, tokens, types)
     replies = answers.groupBy("block").agg(F.collect_list(

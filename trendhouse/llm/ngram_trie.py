@@ -69,17 +69,26 @@ class TrieLevel:
         self._codes = np.append(quantise((counts - cuts) / totals[parents]), np.uint8(0))
         self.reserves = np.bincount(parents, cuts, len(totals))
 
-    def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Positions of words below their parents; -1 for words or parents not there."""
+    def find(self, parents: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Positions of words below their parents; -1 for words or parents not there.
+
+        ``sizes``: how many of the words are asked of each parent.
+        """
         if not len(self._words):
             return np.full(len(words), -1)
-        low = self._children[np.maximum(parents, 0)]
-        end = np.where(parents < 0, low, self._children[np.maximum(parents, 0) + 1])
+        known = np.flatnonzero((parents >= 0) & (sizes > 0))
+        first, end = np.zeros((2, len(parents)), np.int64)
+        first[known] = self._children[parents[known]]
+        end[known] = self._children[parents[known] + 1]
+        low, end = np.repeat(first, sizes), np.repeat(end, sizes)
         high = end.copy()
-        while (open_ := low < high).any():  # search among the parent's own words
-            middle = (low + high) >> 1
-            less = open_ & (self._words[np.minimum(middle, len(self._words) - 1)] < words)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        open_ = np.flatnonzero(low < high)
+        while len(open_):  # search among the parent's own words
+            middle = (low[open_] + high[open_]) >> 1
+            less = self._words[middle] < words[open_]
+            low[open_[less]] = middle[less] + 1
+            high[open_[~less]] = middle[~less]
+            open_ = open_[low[open_] < high[open_]]
         found = (low < end) & (self._words[np.minimum(low, len(self._words) - 1)] == words)
         return np.where(found, low, -1)
 
