@@ -123,11 +123,14 @@ class _Grams:
 
     def __init__(self, row: dict, shards: int, spread: dict[int, int]) -> None:
         self.words, self.sizes = np.frombuffer(row["words"], np.uint64), np.array(row["sizes"])
-        size = len(self.words)
         self.tokens = _unpack(row["tokens"], int(self.sizes.sum()))
-        trained = np.repeat(row["trains"], self.sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
+        trained = np.repeat(row["trains"], self.sizes)
+        self._number_pairs(trained, shards, spread)
+        self._number_triples(trained)
 
+    def _number_pairs(self, trained: np.ndarray, shards: int, spread: dict[int, int]) -> None:
+        size = len(self.words)
         home, ways = _home(self.words, shards), np.ones(size, np.int64)
         places = [home * size + np.arange(size)]
         for i in np.flatnonzero(np.isin(self.words, np.array(list(spread), np.uint64))).tolist():
@@ -136,8 +139,10 @@ class _Grams:
         places = np.unique(np.concatenate(places))
         self.shard, self.contexts = np.divmod(places, size)
 
-        before = np.roll(self.tokens, 1)  # the end of one text stands before the next
-        codes, of_token = np.unique(before * size + self.tokens, return_inverse=True)
+        codes = np.roll(self.tokens, 1)  # the end of one text stands before the next
+        codes *= size
+        codes += self.tokens
+        codes, of_token = np.unique(codes, return_inverse=True)
         context, second = np.divmod(codes, size)
         part = (self.words[second] >> np.uint64(40)).astype(np.int64) % ways[context]
         place = (home[context] + part) % shards * size + context
@@ -148,13 +153,16 @@ class _Grams:
         self.pair_counts = np.bincount(self.pair_at, trained, len(order))
         self.pairs = np.bincount(np.searchsorted(places, place), minlength=len(places))
 
+    def _number_triples(self, trained: np.ndarray) -> None:
         # The first word of a text has only the end of another before it.
         self.later = np.delete(np.arange(len(self.tokens)), self.starts)
-        codes, self.triple_at = np.unique(
-            self.pair_at[self.later - 1] * size + self.tokens[self.later], return_inverse=True)
-        pair, self.thirds = np.divmod(codes, size)
+        codes = self.pair_at[self.later - 1]
+        codes *= len(self.words)
+        codes += self.tokens[self.later]
+        codes, self.triple_at = np.unique(codes, return_inverse=True)
+        pair, self.thirds = np.divmod(codes, len(self.words))
         self.triple_counts = np.bincount(self.triple_at, trained[self.later], len(codes))
-        self.triples = np.bincount(pair, minlength=len(order))
+        self.triples = np.bincount(pair, minlength=len(self.seconds))
 
     def parts(self) -> Iterator[tuple[int, slice, slice, slice]]:
         """For each shard, its contexts, pairs and triples."""
