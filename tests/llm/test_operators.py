@@ -158,6 +158,30 @@ def test_near_duplicates(docs):
     assert kept.count() == len({r.component_id for r in rows})
 
 
+def test_fingerprints_are_majorities_over_all_shingles(spark):
+    random.seed(4)
+    texts = [" ".join(random.choices(["Red", "fox", "é", "runs", "a,"], k=k)) for k in range(60)]
+    texts += [f"{t}\x0bfox" for t in texts[40:]]
+
+    def fingerprint(text):
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles if s]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    want = [fingerprint(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(want):
+        for j, b in enumerate(want[:i]):
+            if (a ^ b).bit_count() <= 3 and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    rows = simhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)),
+                                                         "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.fingerprint, r.component_id) for r in rows) == [
+        (i, f"{f:016x}", g) for i, (f, g) in enumerate(zip(want, group))]
+
+
 def test_unrelated_texts_stay_whatever_their_ids(spark):
     texts = ["a red fox runs over the hill", "seven ships sail north at dawn",
              "bread needs flour water and salt", "the old clock stopped at noon"]
