@@ -94,6 +94,30 @@ def test_shared_lines_stay_in_the_last_document_only(docs):
     assert line_dedup.drop_shared_lines(docs).count() == docs.count()
 
 
+def test_shared_lines_match_brute_force(spark):
+    random.seed(6)
+    pool = [f"line {i} that many documents have" for i in range(12)]
+    pool += [f"\t{pool[0].upper()}\r", "short", "x" * 19, "é" * 20, "", "  "]
+    texts = {i: "\n".join(random.choices(pool, k=random.randint(0, 6))) for i in range(25)}
+
+    def key(line):
+        return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            holders[key(line)].add(i)
+    want = []
+    for i, text in texts.items():
+        lines = text.split("\n")
+        stay = [x for x in lines if len(key(x)) < 20 or len(holders[key(x)]) < 3
+                or max(holders[key(x)]) == i]
+        want.append((i, len(lines), len(lines) - len(stay), "\n".join(stay)))
+    rows = line_dedup.drop_shared_lines(spark.createDataFrame(list(texts.items()),
+                                                              "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in rows.collect()) == want
+
+
 def test_exact_copies(docs):
     for share in (2, 1000):  # with hardly any text, and with every text, among the frequent ones
         rows = exact_dedup.find_copies(docs, share).collect()
