@@ -10,7 +10,7 @@ prose, and repetition far more.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,36 +22,51 @@ from trendhouse.llm.hashtable import HashTable
 from trendhouse.llm.sampling import sample_per_group, share
 from trendhouse.session import ensure_checkpoint_dir, new_run_folder
 
-#: Characters have 12-bit codes, so an n-gram of up to 5 fits in one number.
-_BITS, _ALPHABET = 12, 1 << 12
+#: All code points: what the shortest context leaves over is spread evenly over them.
+_ALPHABET = 0x110000
 _CHARS_AT_ONCE = 1 << 20
 #: Perplexity quantiles are kept for texts of similar length: short ones vary more.
 _LENGTH_STEPS = (100, 400, 1600)
+_BASE = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _codes(text: str) -> np.ndarray:
-    """A code from 1 to 4095 for every character; beyond U+0FFE several share one."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-    return np.where(points < _ALPHABET - 1, points + 1, 1 + points % (_ALPHABET - 1))
+def _points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
 
 
-def _grams(codes: np.ndarray, order: int) -> np.ndarray:
-    """The n-grams that end at each code from position ``order - 1`` on."""
-    out = np.zeros(len(codes) - order + 1, np.int64)
-    for i in range(order):
-        out = out << _BITS | codes[i:len(out) + i]
+def _hash(size: int, characters: Iterable[np.ndarray]) -> np.ndarray:
+    """64-bit hashes of ``size`` n-grams, given their first characters, second ones and so on."""
+    out = np.zeros(size, np.uint64)
+    for column in characters:
+        out = out * _BASE + column
     return out
 
 
-def _lower(gram, order: int):
-    """The n-gram without its first character, for a column or an array."""
-    mask = (1 << _BITS * (order - 1)) - 1
-    return gram & mask if isinstance(gram, np.ndarray) else gram.bitwiseAND(F.lit(mask))
+def _hash_up_to(points: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the ``n`` characters up to each position in ``ends``."""
+    return _hash(len(ends), (points[ends - back] for back in range(n - 1, -1, -1)))
+
+
+def _hash_column(grams: pa.ChunkedArray, n: int) -> np.ndarray:
+    """Hashes of n-grams held as bytes, four for each character."""
+    points = np.frombuffer(b"".join(grams.to_pylist()), "<u4").reshape(len(grams), n)
+    return _hash(len(grams), points.T)
+
+
+def _without_first(gram: str, n: int) -> Column:
+    return F.substring(gram, 5, 4 * (n - 1))
+
+
+def _without_last(gram: str, n: int) -> Column:
+    return F.substring(gram, 1, 4 * (n - 1))
 
 
 @dataclass
 class CharacterModel:
-    """For each order from 1: n-grams with their log probability, contexts with their weight."""
+    """For each order from 1: hashes of n-grams with log probabilities, of contexts with weights.
+
+    Texts start as if after characters U+0000.
+    """
 
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -71,23 +86,21 @@ class CharacterModel:
             self._tables = [(HashTable(g, p, np.nan), HashTable(c, w, 0.0))
                             for g, p, c, w in self.levels]
         order = len(self.levels)
-        tail = np.zeros(order - 1, np.int64)
+        points = np.zeros(order - 1, "<u4")
         for at in range(0, len(text), _CHARS_AT_ONCE):
-            codes = np.concatenate([tail, _codes(text[at:at + _CHARS_AT_ONCE])])
-            tail = codes[len(codes) - order + 1:]
-            grams = _grams(codes, order)
-            out = np.zeros(len(grams))
-            todo = np.arange(len(grams))
+            before = points[len(points) - order + 1:]
+            points = np.concatenate([before, _points(text[at:at + _CHARS_AT_ONCE])])
+            out = np.zeros(len(points))
+            todo = np.arange(order - 1, len(points))
             for n in range(order, 0, -1):
                 seen, weights = self._tables[n - 1]
-                found = seen.get(grams.view(np.uint64))
+                found = seen.get(_hash_up_to(points, todo, n))
                 known = ~np.isnan(found)
                 out[todo[known]] += found[known]
-                todo, grams = todo[~known], grams[~known]
-                out[todo] += weights.get((grams >> _BITS).view(np.uint64))
-                grams = _lower(grams, n)
+                todo = todo[~known]
+                out[todo] += weights.get(_hash_up_to(points, todo - 1, n - 1))
             out[todo] -= math.log(_ALPHABET)
-            yield out
+            yield out[order - 1:]
 
     def perplexity(self, text: str) -> float | None:
         """Per-character perplexity; None for an empty text."""
@@ -100,17 +113,22 @@ def train_character_model(texts: DataFrame, order: int = 5) -> CharacterModel:
     """Estimate the model from the column text (no nulls) of a bounded sample."""
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = np.zeros(order - 1, np.int64)
-            parts = [_grams(np.concatenate([start, _codes(t.as_py())]), order)
-                     for t in batch.column(0)]
-            grams, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n.astype(np.int64))],
-                                             ["gram", "n"])
-
-    counts = [texts.select("text").mapInArrow(count_grams, "gram long, n long")
+            start = np.zeros(order - 1, "<u4")
+            parts = [np.concatenate([start, _points(t.as_py())]) for t in batch.column(0)]
+            ends = np.flatnonzero(np.concatenate([np.arange(len(p)) >= order - 1 for p in parts]))
+            points = np.concatenate(parts)
+            _, first, n = np.unique(_hash_up_to(points, ends, order),
+                                    return_index=True, return_counts=True)
+            grams = points[ends[first][:, None] + np.arange(1 - order, 1)]
+            packed = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(4 * order), len(grams), [None, pa.py_buffer(grams.tobytes())])
+            yield pa.RecordBatch.from_arrays([packed.cast(pa.binary()),
+                                              pa.array(n.astype(np.int64))], ["gram", "n"])
+
+    counts = [texts.select("text").mapInArrow(count_grams, "gram binary, n long")
               .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()]
     for n in range(order, 1, -1):  # lower orders count the n-grams that continue into them
-        counts.insert(0, counts[0].groupBy(_lower(F.col("gram"), n).alias("gram"))
+        counts.insert(0, counts[0].groupBy(_without_first("gram", n).alias("gram"))
                       .agg(F.count("*").alias("n")).checkpoint())
     levels, lower = [], None
     for n, table in enumerate(counts, 1):
@@ -120,21 +138,21 @@ def train_character_model(texts: DataFrame, order: int = 5) -> CharacterModel:
         cuts = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) if a and b else 0.5 * k
                 for k, a, b in ((1, once, twice), (2, twice, thrice), (3, thrice, more))]
         cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-        shards = table.withColumn("context", F.shiftright("gram", _BITS)).withColumn("cut", cut)
+        shards = table.withColumn("context", _without_last("gram", n)).withColumn("cut", cut)
         contexts = shards.groupBy("context").agg(F.sum("n").alias("total"),
                                                  (F.sum("cut") / F.sum("n")).alias("weight"))
         shards = shards.join(contexts, "context")
         if lower is None:
             below = F.lit(1 / _ALPHABET)
         else:
-            shards = shards.withColumn("lower", _lower(F.col("gram"), n)).join(lower, "lower")
+            shards = shards.withColumn("lower", _without_first("gram", n)).join(lower, "lower")
             below = F.col("p_lower")
         shards = shards.select("gram", ((F.col("n") - F.col("cut")) / F.col("total")
                                         + F.col("weight") * below).alias("p")).checkpoint()
         lower = shards.select(F.col("gram").alias("lower"), F.col("p").alias("p_lower"))
         seen, context = shards.toArrow(), contexts.select("context", "weight").toArrow()
-        levels.append((seen.column(0).to_numpy().view(np.uint64), np.log(seen.column(1).to_numpy()),
-                       context.column(0).to_numpy().view(np.uint64),
+        levels.append((_hash_column(seen.column(0), n), np.log(seen.column(1).to_numpy()),
+                       _hash_column(context.column(0), n - 1),
                        np.log(context.column(1).to_numpy())))
     return CharacterModel(levels)
 
@@ -168,24 +186,39 @@ def train_trusted_models(docs: DataFrame, labels: DataFrame,
     return [train_character_model(sample.where(half)) for half in ("first", "not first")]
 
 
-def accepted_ranges(scores: DataFrame, labels: DataFrame, tail: float = 0.001,
-                    least: int = 200) -> DataFrame:
+def accepted_ranges(scores: DataFrame, labels: DataFrame, tail: float = 0.001) -> DataFrame:
     """The perplexities from quantile ``tail`` to ``1 - tail`` of all trusted documents.
 
     ``scores`` has doc_id, lang, step (of length) and perplexity of every document.
-    Returns of_lang, of_step, low and high for each language with at least
-    ``least`` trusted documents of that length, and with of_lang null for all
-    languages together.
+    Returns of_lang, of_step, low and high for each language and length with
+    trusted documents, and with of_lang null for all languages together.
+
+    Few documents show their median, but not yet such quantiles.  So a language's
+    own quantiles count by its number of documents, beside those that it would
+    have if its documents lay around their median as those of all languages do;
+    these count as ``1 / tail`` documents.
     """
     trusted = (scores.where("perplexity is not null")
-               .join(_trusted(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi"))
-    # The sketch needs bounded memory and misses a rank by a hundredth of the tail at most.
-    ends = F.percentile_approx("perplexity", [tail, 1 - tail], round(100 / tail))
-    return (trusted.select("step", F.coalesce("lang", F.lit("")).alias("lang"), "perplexity")
-            .rollup("step", "lang").agg(ends.alias("ends"), F.count("*").alias("n"))
-            .where(F.col("step").isNotNull() & (F.col("lang").isNull() | (F.col("n") >= least)))
-            .select(F.col("lang").alias("of_lang"), F.col("step").alias("of_step"),
-                    F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high")))
+               .join(_trusted(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi")
+               .select(F.col("step").alias("of_step"), F.coalesce("lang", F.lit("")).alias("of_lang"),
+                       F.log("perplexity").alias("log")).checkpoint())
+
+    def quantiles(value: Column, *shares: float) -> Column:
+        # The sketch needs bounded memory and misses a rank by a hundredth of the tail at most.
+        return F.percentile_approx(value, [*shares], round(100 / tail))
+
+    own = trusted.groupBy("of_lang", "of_step").agg(
+        quantiles(F.col("log"), tail, 0.5, 1 - tail).alias("own"), F.count("*").alias("n"))
+    around = (trusted.join(F.broadcast(own), ["of_lang", "of_step"]).groupBy("of_step")
+              .agg(quantiles(F.col("log") - F.col("own")[1], tail, 1 - tail).alias("around")))
+    low, high = (F.exp((F.col("n") * F.col("own")[i] + (F.col("own")[1] + F.col("around")[j]) / tail)
+                       / (F.col("n") + 1 / tail)) for i, j in ((0, 0), (2, 1)))
+    every = trusted.groupBy("of_step").agg(quantiles(F.col("log"), tail, 1 - tail).alias("ends"))
+    return (own.join(around, "of_step")
+            .select("of_lang", "of_step", low.alias("low"), high.alias("high"))
+            .unionByName(every.select(F.lit(None).cast("string").alias("of_lang"), "of_step",
+                                      F.exp(F.col("ends")[0]).alias("low"),
+                                      F.exp(F.col("ends")[1]).alias("high"))))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame,
@@ -193,8 +226,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame,
     """``columns`` of ``docs`` in a struct named row, with perplexity and accepted.
 
     ``labels`` (doc_id, quality) tells which documents are trusted.  Each
-    language has a range for texts of similar length; where it has few trusted
-    documents, the range of all languages holds.  Without trusted documents to
+    language has a range for texts of similar length; where it has no trusted
+    document, the range of all languages holds.  Repeated rows are judged alike.
+    Without trusted documents to
     learn from and others to compare with, every text that is not empty is
     accepted.  Null and empty texts have no perplexity and are not accepted.
     Documents are scored once and stored with their perplexity, so ``columns``
