@@ -10,7 +10,7 @@ prose, and repetition far more.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -196,29 +196,36 @@ def accepted_ranges(scores: DataFrame, labels: DataFrame, tail: float = 0.001) -
     Few documents show their median, but not yet such quantiles.  So a language's
     own quantiles count by its number of documents, beside those that it would
     have if its documents lay around their median as those of all languages do;
-    these count as ``1 / tail`` documents.
+    these count as ``1 / tail`` documents.  The range always holds that between a
+    language's own quantiles.
     """
     trusted = (scores.where("perplexity is not null")
                .join(_trusted(labels), F.col("doc_id") == F.col("trusted_id"), "left_semi")
                .select(F.col("step").alias("of_step"), F.coalesce("lang", F.lit("")).alias("of_lang"),
-                       F.log("perplexity").alias("log")).checkpoint())
+                       "perplexity").checkpoint())
 
     def quantiles(value: Column, *shares: float) -> Column:
         # The sketch needs bounded memory and misses a rank by a hundredth of the tail at most.
         return F.percentile_approx(value, [*shares], round(100 / tail))
 
     own = trusted.groupBy("of_lang", "of_step").agg(
-        quantiles(F.col("log"), tail, 0.5, 1 - tail).alias("own"), F.count("*").alias("n"))
+        quantiles(F.col("perplexity"), tail, 0.5, 1 - tail).alias("own"), F.count("*").alias("n"))
     around = (trusted.join(F.broadcast(own), ["of_lang", "of_step"]).groupBy("of_step")
-              .agg(quantiles(F.col("log") - F.col("own")[1], tail, 1 - tail).alias("around")))
-    low, high = (F.exp((F.col("n") * F.col("own")[i] + (F.col("own")[1] + F.col("around")[j]) / tail)
-                       / (F.col("n") + 1 / tail)) for i, j in ((0, 0), (2, 1)))
-    every = trusted.groupBy("of_step").agg(quantiles(F.col("log"), tail, 1 - tail).alias("ends"))
+              .agg(quantiles(F.col("perplexity") / F.col("own")[1], tail, 1 - tail).alias("around")))
+
+    def end(i: int, j: int, wider: Callable[..., Column]) -> Column:
+        ours, expected = F.col("own")[i], F.col("own")[1] * F.col("around")[j]
+        both = (F.col("n") * F.log(ours) + F.log(expected) / tail) / (F.col("n") + 1 / tail)
+        return wider(ours, F.exp(both))
+
+    every = trusted.groupBy("of_step").agg(
+        quantiles(F.col("perplexity"), tail, 1 - tail).alias("ends"))
     return (own.join(around, "of_step")
-            .select("of_lang", "of_step", low.alias("low"), high.alias("high"))
+            .select("of_lang", "of_step", end(0, 0, F.least).alias("low"),
+                    end(2, 1, F.greatest).alias("high"))
             .unionByName(every.select(F.lit(None).cast("string").alias("of_lang"), "of_step",
-                                      F.exp(F.col("ends")[0]).alias("low"),
-                                      F.exp(F.col("ends")[1]).alias("high"))))
+                                      F.col("ends")[0].alias("low"),
+                                      F.col("ends")[1].alias("high"))))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame,
