@@ -1,6 +1,6 @@
 """Insert-only dimensions: video, category, country and date.
 
-Members come from deduplicated Silver.  A member's attributes are taken
+Members come from deduplicated Silver, videos from Silver as stored.  A member's attributes are taken
 from its first row in a fixed order, so reruns pick the same values.
 Members already stored are never changed; unseen members are appended with
 keys continuing after the stored maximum, in natural-key order.
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendhouse.functions.columns import calendar_columns, nulls_last
+from trendhouse.functions.columns import calendar_columns, newest_first, nulls_last
 from trendhouse.operators.keys import assign_dense_keys
+from trendhouse.schemas import SILVER_COLUMNS
 
 VIDEO_ATTRIBUTES = ["title", "description", "published_at", "duration_seconds",
                     "definition", "caption"]
@@ -32,9 +33,19 @@ def first_row_members(silver: DataFrame, key: str, attributes: list[str],
 
 
 def video_members(silver: DataFrame) -> DataFrame:
-    """Videos with attributes of their first row by (date NULLs last, country, rank)."""
-    return first_row_members(silver, "video_id", VIDEO_ATTRIBUTES,
-                             nulls_last("ingestion_date", "country_code", "rank"))
+    """Videos with attributes of their first row by (date NULLs last, country).
+
+    Repeats of that row are told apart by the order of ``dedup_observations``, so
+    ``silver`` needn't be deduplicated.  Each row with its long texts moves once,
+    and is not sorted before.
+    """
+    texts = SILVER_COLUMNS[SILVER_COLUMNS.index("channel_id"):SILVER_COLUMNS.index("caption") + 1]
+    order = [*nulls_last("ingestion_date", "country_code"), newest_first("ingestion_timestamp"),
+             *nulls_last("rank")]
+    first = F.min(F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], *texts))
+    return (silver.filter(F.col("video_id").isNotNull()).repartition("video_id")
+            .groupBy("video_id").agg(first.alias("_m"))
+            .select("video_id", *[F.col(f"_m.{a}").alias(a) for a in VIDEO_ATTRIBUTES]))
 
 
 def category_members(silver: DataFrame) -> DataFrame:

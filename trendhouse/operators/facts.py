@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.functions.columns import date_key
-from trendhouse.operators.scd2 import channel_days, day_version_keys
+from trendhouse.operators.scd2 import day_version_keys
 from trendhouse.schemas import FACT_COLUMNS
 
 
@@ -32,7 +32,7 @@ def build_fact_rows(silver_dedup: DataFrame, dim_video: DataFrame, dim_category:
     """
     rows = resolvable(silver_dedup)
     if days is None:
-        days = channel_days(rows)
+        days = rows.select("channel_id", F.col("ingestion_date").alias("day")).distinct()
     version_keys = day_version_keys(days.select("channel_id", "day"), history).select(
         "channel_id", F.col("day").alias("ingestion_date"), "channel_key")
     return (rows

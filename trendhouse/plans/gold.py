@@ -37,7 +37,7 @@ from trendhouse.operators.facts import build_fact_rows, fact_with_natural_keys
 from trendhouse.operators.scd2 import (
     DAY_COLUMNS, channel_days, day_version_keys, merge_channel_history,
 )
-from trendhouse.schemas import FACT_COLUMNS
+from trendhouse.schemas import FACT_COLUMNS, SILVER_KEY
 from trendhouse.sources.store import DIMENSIONS, FACT_TABLE, Staged, Warehouse
 
 # Region label stamped on every country of the country dimension.
@@ -45,6 +45,10 @@ DEFAULT_REGION = "MENA"
 
 
 INSERT_ONLY = ("dim_video", "dim_category", "dim_country", "dim_date")
+#: The Silver columns that Gold needs of each row; all others belong to the video.
+FACT_INPUT = ["channel_id", "category_id", "view_count", "like_count", "comment_count", "rank",
+              "ingestion_timestamp"]
+BATCH_COLUMNS = [*FACT_INPUT, "channel_name", "category_name", "country_name"]
 
 
 def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGION,
@@ -93,7 +97,7 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     stored_days = wh.read("channel_days")
     given_keys = wh.read_channel_keys()
     dates_df = spark.createDataFrame([(d,) for d in dates], "day date")
-    new_days_batch = channel_days(batch)
+    new_days_batch = channel_days(batch).persist()
     merged, touched, cached = merge_channel_history(
         stored_history, stored_days, new_days_batch, dates_df, min(dates), given_keys)
     staged = wh.stage_whole("dim_channel", merged)
@@ -101,7 +105,7 @@ def stage_channel_history(wh: Warehouse, batch: DataFrame, dates: list[dt.date])
     for df in cached:
         if df is not touched:
             df.unpersist()
-    # The batch's channel days are computed from the cached batch, never from
+    # The batch's channel days are cached and computed from the batch, never from
     # the stored table they later replace, so they need no staged copy.
     all_days = (stored_days.join(dates_df, "day", "left_anti").select(*DAY_COLUMNS)
                 .unionByName(new_days_batch.select(*DAY_COLUMNS)))
@@ -139,6 +143,7 @@ def finish_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.dat
     wh.publish("dim_channel", staged.staged)
     wh.write("channel_days", staged.new_days_batch, [(d,) for d in staged.dates])
     staged.touched.unpersist()
+    staged.new_days_batch.unpersist()
 
 
 def load_channels_and_fact(wh: Warehouse, batch: DataFrame, dates: list[dt.date],
@@ -174,23 +179,29 @@ def reresolve_channel_keys(wh: Warehouse, new_history: DataFrame, days: DataFram
 
 
 def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGION,
-                    dates: list[dt.date] | None = None) -> list[dt.date]:
+                    dates: list[dt.date] | None = None,
+                    arrived: DataFrame | None = None) -> list[dt.date]:
     """Load one Silver batch into Gold; returns the fact dates it replaced.
 
+    If the other rows of ``silver`` were loaded before, ``arrived`` can give
+    those that were not; only they are searched for unseen videos.
+
     ``dates`` defaults to every distinct non-NULL date of the batch; a listed
     date without rows is cleared.  The four insert-only dimensions and the staging of the channel history do
     not depend on each other, so they run as concurrent Spark jobs; the
     fact is loaded once all of them are stored.
     """
     require_columns(silver)
-    batch = dedup_observations(silver).persist()
+    load_dates = dates or batch_dates(silver)
+    if not load_dates:
+        raise ValueError("Silver has no row with a non-null ingestion_date")
+    videos = silver if arrived is None else arrived
+    # The videos' long texts stay out of the batch, which is used many times.
+    batch = dedup_observations(silver, BATCH_COLUMNS, reread=True).persist()
     try:
-        present = batch_dates(batch)
-        if not (present or dates):
-            raise ValueError("Silver has no row with a non-null ingestion_date")
-        load_dates = dates if dates is not None else present
         with ThreadPoolExecutor(max_workers=len(INSERT_ONLY) + 1) as pool:
-            loads = [pool.submit(load_dimensions, wh, batch, region, (t,)) for t in INSERT_ONLY]
+            loads = [pool.submit(load_dimensions, wh, videos if t == "dim_video" else batch, region, (t,))
+                     for t in INSERT_ONLY]
             history = pool.submit(stage_channel_history, wh, batch, load_dates)
             for job in loads:
                 job.result()
@@ -208,14 +219,15 @@ def load_fact(wh: Warehouse, silver: DataFrame, dates: list[dt.date] | None = No
     rows of the listed dates are resolved; a listed date that resolves to no
     row is cleared, and every other stored date is left untouched.
     """
-    batch = dedup_observations(silver)
-    load_dates = dates if dates is not None else batch_dates(batch)
-    spark = wh.spark
-    dates_df = spark.createDataFrame([(d,) for d in load_dates], "ingestion_date date")
+    load_dates = dates if dates is not None else batch_dates(silver)
+    listed = wh.spark.createDataFrame([(d,) for d in load_dates], "ingestion_date date")
+    # Dealt by video once, for the deduplication and the join with the video dimension.
+    found = (silver.join(F.broadcast(listed), "ingestion_date", "left_semi")
+             .dropna(subset=SILVER_KEY))  # rows without a whole key can't enter the fact
+    days = found.select("channel_id", F.col("ingestion_date").alias("day")).distinct()
     rows = build_fact_rows(
-        batch.join(F.broadcast(dates_df), "ingestion_date", "left_semi"),
-        wh.read("dim_video"), wh.read("dim_category"), wh.read("dim_country"),
-        wh.read("dim_channel"))
+        dedup_observations(found, FACT_INPUT, reread=True, dealt_by="video_id"), wh.read("dim_video"),
+        wh.read("dim_category"), wh.read("dim_country"), wh.read("dim_channel"), days)
     wh.write(FACT_TABLE, rows, [(d,) for d in load_dates])
     return load_dates
 
