@@ -112,3 +112,21 @@ def test_an_erased_channel_stays_away_and_its_keys_are_not_given_again(spark):
     assert {r.video_id: r.video_key for r in wh.read("dim_video").collect()} == {
         "a": keys["a"], "n": 4}
     assert {r.channel_id: r.channel_key for r in wh.read("dim_channel").collect()} == {"x": 1, "z": 3}
+
+
+def test_erasing_does_not_shuffle_silver(spark, monkeypatch):
+    wh = warehouse(spark)
+    wh.write("silver", silver(spark, [obs_row(), obs_row(video_id="b", channel_id="y"),
+                                      obs_row(channel_id=None, country_code="MA")]))
+    load_gold_batch(wh, wh.scan_silver())
+    plans, stage = [], type(wh).stage
+
+    def seen(self, table, rows, covers=(), gathered=False):
+        plans.append((table, gathered))
+        return stage(self, table, rows, covers, gathered)
+
+    monkeypatch.setattr(type(wh), "stage", seen)
+    erase_channel(wh, "UCchan")
+    assert ("silver", True) in plans
+    assert [r.video_id for r in wh.scan_silver().collect()] == ["b"]
+    assert [r.channel_id for r in wh.read("dim_channel").collect()] == ["y"]

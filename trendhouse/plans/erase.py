@@ -28,8 +28,11 @@ def erase_channel(wh: Warehouse, channel_id: str) -> DataFrame:
     silver = wh.read_stored("silver")
     videos = silver.where(own & F.col("video_id").isNotNull()).select(
         "video_id", F.lit(True).alias("shared")).distinct()
-    wh.drop_rows("silver", silver.join(videos, "video_id", "left").withColumn(
-        "gone", own | (F.col("channel_id").isNull() & F.col("shared").isNotNull())))
+    # Only the few rows without a channel have to meet the channel's videos.
+    unnamed = silver.where("channel_id IS NULL").join(videos, "video_id", "left").withColumn(
+        "gone", F.col("shared").isNotNull())
+    named = silver.where("channel_id IS NOT NULL").withColumn("gone", own)
+    wh.drop_rows("silver", named.unionByName(unnamed.drop("shared")), gathered=True)
 
     versions = wh.read_channel_keys().where(own).select("channel_key", F.lit(True).alias("erased"))
     wh.drop_rows(FACT_TABLE, wh.read_stored(FACT_TABLE).join(F.broadcast(versions), "channel_key", "left")
