@@ -5,8 +5,9 @@ import tempfile
 
 from tests.test_edge_cases import obs_row, silver, warehouse
 from tests.test_moved_data import tied
+from trendhouse.plans.gold import gold_natural_view
 from trendhouse.streaming import upsert
-from trendhouse.streaming.jobs import chart_counts_stream
+from trendhouse.streaming.jobs import chart_counts_stream, fact_upsert_stream
 
 
 def test_a_day_of_many_loads_is_merged(spark, monkeypatch):
@@ -27,3 +28,14 @@ def test_counting_stores_no_texts(spark):
     chart_counts_stream(spark, f"{root}/in", wh, f"{root}/progress").awaitTermination()
     assert [(r.entries, r.distinct_videos) for r in wh.read("chart_counts").collect()] == [(3, 2)]
     assert "description" not in wh.read("entries_by_day").columns
+
+
+def test_later_arrivals_replace_and_join_stored_ones(spark):
+    root = tempfile.mkdtemp(prefix="trendhouse-test-")
+    gold, store = warehouse(spark), warehouse(spark)
+    for rows in ([obs_row(description="b", view_count=1), obs_row(video_id="w", rank=2)],
+                 [obs_row(description="a", view_count=2), obs_row(video_id="x", rank=3)]):
+        silver(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        fact_upsert_stream(spark, f"{root}/in", store, gold, f"{root}/progress").awaitTermination()
+    assert sorted((r.video_id, r.view_count) for r in gold_natural_view(gold).collect()) == [
+        ("v1", 2), ("w", 100), ("x", 100)]
