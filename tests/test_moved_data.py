@@ -23,6 +23,13 @@ def test_ties_are_decided_by_texts_that_are_not_returned(spark):
             assert found.exceptAll(dedup_observations(rows, columns)).isEmpty()
 
 
+def test_ties_that_differ_in_where_a_number_is_missing(spark):
+    rows = silver(spark, [obs_row(description="b", like_count=None, comment_count=5),
+                          obs_row(description="a", like_count=5, comment_count=None)])
+    found, = dedup_observations(rows, FACT_INPUT, reread=True).collect()
+    assert (found.like_count, found.comment_count) == (5, None)  # of description "a"
+
+
 def test_video_attributes_need_no_deduplicated_rows(spark, odd):
     rows = spark.read.parquet(f"{odd}/observations.parquet")
     raw, clean = dims.video_members(rows), dims.video_members(dedup_observations(rows))

@@ -197,7 +197,9 @@ def load_gold_batch(wh: Warehouse, silver: DataFrame, region: str = DEFAULT_REGI
         raise ValueError("Silver has no row with a non-null ingestion_date")
     videos = silver if arrived is None else arrived
     # The videos' long texts stay out of the batch, which is used many times.
-    batch = dedup_observations(silver, BATCH_COLUMNS, reread=True).persist()
+    # It is dealt like the stored videos, which the fact joins without moving it again.
+    batch = dedup_observations(silver, BATCH_COLUMNS, reread=True, dealt_by="video_id",
+                               parts=wh.buckets("dim_video")).persist()
     try:
         with ThreadPoolExecutor(max_workers=len(INSERT_ONLY) + 1) as pool:
             loads = [pool.submit(load_dimensions, wh, videos if t == "dim_video" else batch, region, (t,))
