@@ -1,5 +1,7 @@
 """Gold loads give the same rows without moving the long texts of every row."""
 
+import datetime as dt
+
 from tests.test_edge_cases import obs_row, silver, warehouse
 from trendhouse.operators import dimensions as dims
 from trendhouse.operators.dedup import dedup_observations
@@ -30,6 +32,16 @@ def test_ties_that_differ_in_where_a_number_is_missing(spark):
     assert (found.like_count, found.comment_count) == (5, None)  # of description "a"
 
 
+def test_only_first_days_of_unseen_videos_are_read_whole(spark):
+    day = dt.date(2025, 1, 1)
+    rows = silver(spark, [obs_row(video_id=v, ingestion_date=d)
+                          for v in ("new", "stored", None)
+                          for d in (None, day + dt.timedelta(1), day, day + dt.timedelta(2))]
+                  + [obs_row(video_id="undated", ingestion_date=None)])
+    found = dims.first_day_rows(rows, spark.createDataFrame([("stored",)], "video_id string"))
+    assert {(r.video_id, r.ingestion_date) for r in found.collect()} == {("new", day), ("undated", None)}
+
+
 def test_video_attributes_need_no_deduplicated_rows(spark, odd):
     rows = spark.read.parquet(f"{odd}/observations.parquet")
     raw, clean = dims.video_members(rows), dims.video_members(dedup_observations(rows))

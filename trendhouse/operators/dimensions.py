@@ -17,6 +17,8 @@ from trendhouse.schemas import SILVER_COLUMNS
 
 VIDEO_ATTRIBUTES = ["title", "description", "published_at", "duration_seconds",
                     "definition", "caption"]
+#: Rows to look at are marked by single bits in so many words, a table of bounded size.
+MARK_WORDS = 2**20
 
 
 def first_row_members(silver: DataFrame, key: str, attributes: list[str],
@@ -32,6 +34,24 @@ def first_row_members(silver: DataFrame, key: str, attributes: list[str],
             .select(key, *[F.col(f"_m.{a}").alias(a) for a in attributes]))
 
 
+def first_day_rows(silver: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each unseen video's rows of its first day, which hold its attributes, and few others.
+
+    The videos' first days are found without their long texts and marked by their
+    hash, so that all other rows are dropped where they are read.  Rows that share a
+    mark stay; the more videos are new, the more these are.
+    """
+    days = (silver.filter(F.col("video_id").isNotNull())
+            .groupBy("video_id").agg(F.min("ingestion_date").alias("ingestion_date"))
+            .join(stored.select("video_id"), "video_id", "left_anti"))
+    mark = F.xxhash64("video_id", "ingestion_date")
+    word, bit = mark.bitwiseAND(F.lit(MARK_WORDS - 1)), F.shiftrightunsigned(mark, 58).cast("int")
+    marks = (days.select(word.alias("_word"), bit.alias("_bit"))
+             .groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits")))
+    return silver.join(F.broadcast(marks), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1),
+                       "left_semi")
+
+
 def video_members(silver: DataFrame) -> DataFrame:
     """Videos with attributes of their first row by (date NULLs last, country).
 

@@ -55,16 +55,17 @@ def load_dimensions(wh: Warehouse, batch: DataFrame, region: str = DEFAULT_REGIO
                     tables: tuple[str, ...] = INSERT_ONLY) -> None:
     """Add the batch's unseen members to the insert-only dimensions; stored ones aren't rewritten."""
     members = {
-        "dim_video": lambda: (dims.video_members(batch), "video_id", "video_key"),
-        "dim_category": lambda: (dims.category_members(batch), "category_id", "category_key"),
-        "dim_country": lambda: (dims.country_members(batch, region), "country_code", "country_key"),
+        "dim_video": lambda stored: (dims.video_members(dims.first_day_rows(batch, stored)),
+                                     "video_id", "video_key"),
+        "dim_category": lambda _: (dims.category_members(batch), "category_id", "category_key"),
+        "dim_country": lambda _: (dims.country_members(batch, region), "country_code", "country_key"),
     }
     for table in tables:
         stored = wh.read(table)
         if table == "dim_date":
             new = dims.date_members(batch).join(stored.select("full_date"), "full_date", "left_anti")
         else:
-            new = dims.new_members(stored, *members[table](), wh.highest_key(table))
+            new = dims.new_members(stored, *members[table](stored), wh.highest_key(table))
         wh.add(table, new)
 
 
