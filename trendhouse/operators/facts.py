@@ -25,9 +25,9 @@ def build_fact_rows(silver_dedup: DataFrame, dim_video: DataFrame, dim_category:
     The channel version valid on each row's date is found once per
     (channel, day) on the compact channel-day table and then joined on
     (channel_id, date).  That equi-join spreads a very frequent channel
-    over all its days instead of sending its rows to one task.  Category
-    and country are small and are broadcast by Spark's size check
-    (``autoBroadcastJoinThreshold``); video is joined by key.  Rows whose
+    over all its days instead of sending its rows to one task.  Categories
+    and countries are few and are broadcast, since a shuffle by them would
+    gather all rows in a few tasks; video is joined by key.  Rows whose
     ids are missing or unmatched stay out, as in the inner star join.
     """
     rows = resolvable(silver_dedup)
@@ -37,8 +37,8 @@ def build_fact_rows(silver_dedup: DataFrame, dim_video: DataFrame, dim_category:
         "channel_id", F.col("day").alias("ingestion_date"), "channel_key")
     return (rows
             .join(dim_video.select("video_id", "video_key"), "video_id")
-            .join(dim_category.select("category_id", "category_key"), "category_id")
-            .join(dim_country.select("country_code", "country_key"), "country_code")
+            .join(F.broadcast(dim_category.select("category_id", "category_key")), "category_id")
+            .join(F.broadcast(dim_country.select("country_code", "country_key")), "country_code")
             .join(version_keys, ["channel_id", "ingestion_date"])
             .withColumn("date_key", date_key("ingestion_date"))
             .select(*FACT_COLUMNS))
