@@ -36,6 +36,15 @@ def test_a_write_replaces_its_partitions_alone(spark):
     assert rows(Warehouse(spark, wh.root, "another_catalog")) == want
 
 
+def test_stored_texts_are_compressed_with_zstd(spark):
+    wh = warehouse(spark)
+    wh.write("silver", silver(spark, [obs_row()]))
+    load_gold_batch(wh, wh.scan_silver())
+    for table in ("silver", "dim_video", "fact_video_trending"):
+        files = wh.read(table).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 @pytest.mark.parametrize("step", ["stage", "publish", "_refresh"])
 def test_a_stopped_upsert_loses_nothing(spark, monkeypatch, step):
     wh = warehouse(spark)
